@@ -1,0 +1,15 @@
+"""Submitting independent steps at the same time, so that the small ones do not leave the cluster idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run the steps under the caller's job group and scratch scope, wait for all and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
