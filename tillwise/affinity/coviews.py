@@ -60,7 +60,8 @@ def random_baseline(baskets: Baskets, best_pairs: DataFrame) -> DataFrame:
 def lift_of_pairs(baskets: Baskets, min_sessions: int) -> DataFrame:
     """How many times more often a pair is viewed than its products' popularity explains, and the log of that."""
     pairs = baskets.with_supports(baskets.pair_counts(min_sessions))
-    lift = F.col("together").cast("double") * baskets.basket_count / (F.col("support_a").cast("double") * F.col("support_b"))
+    popularity = F.col("support_a").cast("double") * F.col("support_b")
+    lift = F.col("together").cast("double") * baskets.basket_count / popularity
     return pairs.select(
         "a",
         "b",

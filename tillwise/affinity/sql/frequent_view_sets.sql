@@ -1,5 +1,7 @@
 WITH RECURSIVE
-common AS MATERIALIZED (SELECT session_id, user_id, product_id FROM viewed JOIN viewers USING (product_id) WHERE sessions >= 10),
+common AS MATERIALIZED (
+    SELECT session_id, user_id, product_id FROM viewed JOIN viewers USING (product_id) WHERE sessions >= 10
+),
 subsets (session_id, user_id, products) AS (
     SELECT session_id, user_id, [product_id] FROM common
     UNION ALL

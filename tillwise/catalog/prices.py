@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import numbered_entries
 from tillwise.functions.money import amounts_as_doubles, exact
 from tillwise.functions.times import instant
 from tillwise.sales.orders import order_lines, read_completed_orders
@@ -26,7 +27,7 @@ def validity_periods(products: DataFrame) -> DataFrame:
     valid_to = F.get("changes", F.col("index") + 1)["since"]
     return (
         products.select("product_id", _price_changes())
-        .select("*", F.posexplode("changes").alias("index", "change"))
+        .select("*", numbered_entries("changes").alias("index", "change"))
         .where(~valid_to.eqNullSafe(F.col("change.since")))
         .select(
             "product_id",

@@ -31,13 +31,13 @@ def allocate(lines: DataFrame, products: DataFrame, lines_per_chunk: int = LINES
     """
     chunks = materialize(_first_chunks(lines, products, lines_per_chunk))
     is_reached = F.col("ahead") <= F.greatest("stock", F.lit(0))
+    runs_short = F.col("ahead") + _chunk_demand() > F.greatest("stock", F.lit(0))
     settled = []
     while True:
-        reached = chunks.where(is_reached).withColumn("stock", (F.col("stock") - F.col("ahead")).cast("int"))
-        waiting, found = materialize_measured(
-            _with_stock_left(chunks.where(~is_reached), reached), stocked=F.count_if(F.col("stock") > 0)
-        )
-        settled += [reached, waiting.where(F.col("stock") == 0)]
+        reached = chunks.where(is_reached)
+        waiting = chunks.where(~is_reached).drop("stock").join(_stock_left(reached.where(runs_short)), "product_id")
+        waiting, found = materialize_measured(waiting, stocked=F.count_if(F.col("stock") > 0))
+        settled += [reached.withColumn("stock", _opening_stock()), waiting.where(F.col("stock") == 0)]
         if not found["stocked"]:
             return _replay(stack(settled))
         chunks = materialize(_requeued(waiting.where(F.col("stock") > 0)))
@@ -62,11 +62,15 @@ def _first_chunks(lines: DataFrame, products: DataFrame, lines_per_chunk: int) -
     )
 
 
-def _with_stock_left(waiting: DataFrame, reached: DataFrame) -> DataFrame:
-    """Give the waiting chunks the stock that remains after their product's last reached chunk."""
-    closing = F.aggregate("lines", F.col("stock"), lambda left, line: left - _taken(line["quantity"], left))
-    contested = reached.where(_chunk_demand() > F.col("stock"))
-    return waiting.drop("stock").join(contested.select("product_id", closing.alias("stock")), "product_id")
+def _opening_stock() -> Column:
+    """What a reached chunk finds in stock."""
+    return (F.col("stock") - F.col("ahead")).cast("int")
+
+
+def _stock_left(chunks: DataFrame) -> DataFrame:
+    """The ``stock`` that remains of a product after a reached chunk."""
+    closing = F.aggregate("lines", _opening_stock(), lambda left, line: left - _taken(line["quantity"], left))
+    return chunks.select("product_id", closing.alias("stock"))
 
 
 def _chunk_demand() -> Column:

@@ -28,10 +28,8 @@ _LONG_MAX = 2**63 - 1
 
 
 def reversed_time(time: Column) -> Column:
-    """Text that sorts later instants first. Before 1970 it exceeds 64 bits, hence the decimal branch."""
-    millis = F.unix_millis(time)
-    wide = F.lit(_LONG_MAX).cast("decimal(20,0)") - millis
-    return F.when(millis >= 0, (_LONG_MAX - millis).cast("string")).otherwise(wide.cast("string"))
+    """Text that sorts later instants first. It is computed as a decimal, since before 1970 it exceeds 64 bits."""
+    return (F.lit(_LONG_MAX).cast("decimal(20,0)") - F.unix_millis(time)).cast("string")
 
 
 def view_qualifier(time: Column, page_type: Column, position: Column) -> Column:

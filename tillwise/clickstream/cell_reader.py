@@ -21,7 +21,7 @@ from tillwise.clickstream.cell_layout import (
     key_user,
 )
 from tillwise.clickstream.sessions import SESSION_KEY
-from tillwise.functions.columns import length_of, or_else, or_empty, whole_number
+from tillwise.functions.columns import length_of, or_else, whole_number
 from tillwise.functions.strict_json import parse_object
 from tillwise.functions.times import instant
 from tillwise.operators.joins import salted_join
@@ -122,19 +122,26 @@ def stored_journeys(orders: DataFrame, cells: DataFrame) -> DataFrame:
     """The page types and cart products behind each order whose session is in the store."""
     rows = _session_rows(cells).join(orders.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
     # Everything needed is in the qualifiers, so rewrites are mere repeats and no value is read.
-    activity = cells.where(is_view_cell() | is_cart_cell()).select(*CELL_KEY).withColumn("view", decoded_view())
+    # The session id's cell comes along so that a row without activity survives an inner join.
+    names = cells.where(is_view_cell() | is_cart_cell() | is_cell("session", "session_id")).select(*CELL_KEY)
     oldest_first = F.struct(F.bitwise_not("view.reversed_ts"), "view.sequence", "qualifier", "view.page_type")
-    paths = activity.groupBy("row_key").agg(
-        F.sort_array(F.collect_set(F.when(is_view_cell(), oldest_first)))["page_type"].alias("page_path"),
-        F.sort_array(F.collect_set(F.when(is_cart_cell(), cart_product()))).alias("cart_products"),
+    paths = (
+        names.join(rows, "row_key")
+        .withColumn("view", decoded_view())
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.min("row_key").alias("row_key"),
+            F.sort_array(F.collect_set(F.when(is_view_cell(), oldest_first)))["page_type"].alias("page_path"),
+            F.sort_array(F.collect_set(F.when(is_cart_cell(), cart_product()))).alias("cart_products"),
+        )
     )
-    return salted_join(orders, rows.join(paths, "row_key", "left"), SESSION_KEY, ["transaction_id"]).select(
+    return salted_join(orders, paths, SESSION_KEY, ["transaction_id"]).select(
         "transaction_id",
         "row_key",
         F.col("total").alias("transaction_total"),
         length_of("items").alias("items_purchased"),
-        or_empty("page_path").alias("page_path"),
-        or_empty("cart_products").alias("cart_products"),
+        "page_path",
+        "cart_products",
     )
 
 

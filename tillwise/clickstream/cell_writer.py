@@ -15,9 +15,10 @@ from tillwise.clickstream.cell_layout import (
     view_qualifier,
 )
 from tillwise.clickstream.sessions import cart_items, unique_sessions
-from tillwise.functions.columns import or_else, or_empty
+from tillwise.functions.columns import or_else, or_empty, sum_or_zero
 from tillwise.functions.money import exact
 from tillwise.functions.times import instant
+from tillwise.sources.scratch import materialize_measured
 from tillwise.sources.tables import read_table
 from tillwise.sources.warehouse import Warehouse
 
@@ -26,21 +27,52 @@ log = logging.getLogger(__name__)
 SESSION_STORE = "user_sessions"
 
 
+def _row_key() -> Column:
+    """A session's row key; null if its start is unreadable."""
+    return F.concat("user_id", F.lit(KEY_SEPARATOR), reversed_time(instant("start_time"))).alias("row_key")
+
+
 def sessions_to_cells(raw: DataFrame) -> DataFrame:
-    """The cells of all sessions with a readable start.
+    """The cells of all sessions with a readable start, laid out in ranges of row keys for prefix scans.
 
-    Sessions that one user starts in the same millisecond share a row. Where they write the same cell, the
-    greater session id wins.
+    Sessions that one user starts in the same millisecond share a row, and where they write the same cell the
+    greater session id wins. Only those rare rows are merged cell by cell. Every other session is shuffled and
+    sorted as one nested row, and fans out into its two dozen cells on its way to the file.
     """
-    row_key = F.concat("user_id", F.lit(KEY_SEPARATOR), reversed_time(instant("start_time")))
-    cells = F.concat(_fixed_cells(), _view_cells(), _cart_cells())
-    return (
-        raw.withColumn("row_key", row_key)
-        .select("row_key", "session_id", F.inline(cells))
-        .dropna()
-        .groupBy(*CELL_KEY)
+    shared_keys = _shared_row_keys(raw)
+    keyed = raw.select(_row_key(), "*").dropna(subset=["row_key"]).drop("user_id", "viewed_products")
+    sessions = keyed.dropDuplicates(["row_key", "session_id"])
+
+    lone = sessions.join(shared_keys, "row_key", "left_anti").repartitionByRange("row_key")
+    # Grouping by a struct spreads a crowded row over tasks instead of keeping the join's partitioning.
+    merged = (
+        _written_cells(sessions.join(shared_keys, "row_key", "left_semi"))
+        .groupBy(F.struct(*CELL_KEY).alias("cell"))
         .agg(F.max_by("cell_value", "session_id").alias("cell_value"))
+        .select("cell.*", "cell_value")
     )
+    return _written_cells(lone.sortWithinPartitions("row_key")).drop("session_id").unionByName(merged)
+
+
+def _shared_row_keys(raw: DataFrame) -> DataFrame:
+    """The row keys of more than one session. The same narrow pass counts what is loaded and rejected."""
+    is_loaded = F.col("row_key").isNotNull()
+    counts = unique_sessions(raw, _row_key()).groupBy("row_key").count()
+    # All lone sessions fold into one row and all rejected ones into another, so little is written.
+    groups = counts.groupBy(F.when(F.col("count") > 1, F.col("row_key")).alias("row_key"), is_loaded.alias("is_loaded"))
+    groups, totals = materialize_measured(
+        groups.agg(F.sum("count").alias("sessions")),
+        loaded=sum_or_zero(F.when(F.col("is_loaded"), F.col("sessions"))),
+        rejected=sum_or_zero(F.when(~F.col("is_loaded"), F.col("sessions"))),
+    )
+    log.info("Loading %(loaded)d sessions; rejected %(rejected)d without a readable start", totals)
+    return groups.select("row_key").dropna()
+
+
+def _written_cells(sessions: DataFrame) -> DataFrame:
+    """What each session writes. A null qualifier or value means that there is no such cell."""
+    cells = sessions.withColumn("cells", F.concat(_view_cells(), _cart_cells(), _fixed_cells()))
+    return cells.select("row_key", "session_id", F.inline_outer("cells")).dropna()
 
 
 def _cell(family: str, qualifier: Column, value: Column) -> Column:
@@ -81,16 +113,11 @@ def _cart_cells() -> Column:
 def store_session_cells(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the session store, check that it reads back complete, and return it."""
     written = Observation()
-    stored = warehouse.write(
-        SESSION_STORE, sessions_to_cells(raw).observe(written, F.count("*").alias("cells")), sort_by=CELL_KEY
-    )
+    stored = warehouse.write(SESSION_STORE, sessions_to_cells(raw).observe(written, F.count("*").alias("cells")))
     expected, found = written.get["cells"], stored.count()
     if found != expected:
         raise RuntimeError(f"The session store holds {found} of the {expected} cells written to it")
-
-    starts = unique_sessions(raw, instant("start_time").isNotNull().alias("is_readable"))
-    loaded, rejected = starts.agg(F.count_if("is_readable"), F.count_if(~F.col("is_readable"))).first()
-    log.info("Loaded %d sessions as %d cells; rejected %d without a readable start", loaded, found, rejected)
+    log.info("Read back all %d cells of the session store", found)
     return stored
 
 

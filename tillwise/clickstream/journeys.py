@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.clickstream.sessions import SESSION_KEY, UNKNOWN, cart_items, in_time_order, referrer, unique_sessions
-from tillwise.functions.columns import is_filled, length_of, or_else, sum_or_zero
+from tillwise.functions.columns import is_filled, length_of, numbered_entries, or_else, sum_or_zero
 from tillwise.functions.money import amounts_as_doubles, exact
 from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import top
@@ -78,7 +78,7 @@ def number_steps(journeys: DataFrame) -> DataFrame:
         .when(page_type.isin(_CART_PAGES), F.concat(F.lit("cart=["), "cart", F.lit("]")))
         .otherwise("-")
     )
-    views = journeys.withColumn("cart", cart).select("*", F.posexplode("journey").alias("index", "view"))
+    views = journeys.withColumn("cart", cart).select("*", numbered_entries("journey").alias("index", "view"))
     return views.select(
         "transaction_id",
         (F.col("index") + 1).alias("step"),

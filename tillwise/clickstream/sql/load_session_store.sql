@@ -23,7 +23,8 @@ WITH written (session_id, user_id, started, family, qualifier, cell_value) AS (
             || ',"price":' || coalesce(CAST(cents(price) AS VARCHAR), 'null') || '}'
     FROM cart_lines
 )
-SELECT user_id || '|' || (CAST(9223372036854775807 AS HUGEINT) - epoch_ms(date_trunc('millisecond', started))) AS row_key,
+SELECT user_id || '|' || (CAST(9223372036854775807 AS HUGEINT) - epoch_ms(date_trunc('millisecond', started)))
+        AS row_key,
     family, qualifier, arg_max(cell_value, session_id) AS cell_value
 FROM written
 WHERE started IS NOT NULL AND cell_value IS NOT NULL

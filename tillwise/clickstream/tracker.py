@@ -55,11 +55,11 @@ def _final_carts(events: DataFrame) -> DataFrame:
         .where(F.col("quantity") > 0)
     )
     cart = F.sort_array(F.collect_list(F.struct("product_id", "quantity", "price")))
-    return lines.groupBy(*SESSION_KEY).agg(cart.alias("cart"))
+    return lines.groupBy(*SESSION_KEY).agg(cart.alias("cart"), F.count("*").alias("cart_lines"))
 
 
 def _session_facts(events: DataFrame, **facts: Column) -> DataFrame:
-    """Per session, the final ``cart`` and the given aggregates, which must be indifferent to copies.
+    """Per session, the final ``cart``, its number of ``cart_lines`` and aggregates that ignore copies.
 
     Only cart updates, a small part of the events, then need a shuffle to remove copies.
     """
@@ -89,7 +89,7 @@ def assemble(events: DataFrame) -> DataFrame:
 def classify(events: DataFrame) -> DataFrame:
     """Label each session: converted takes a cart, a checkout page and a payment; abandoned takes a cart."""
     sessions = _session_facts(events, saw_checkout=F.bool_or(is_checkout_view()), paid=F.bool_or(is_payment()))
-    has_cart = F.col("cart").isNotNull()
+    has_cart = F.col("cart_lines").isNotNull()
     reached_checkout = has_cart & F.col("saw_checkout")
     status = F.when(reached_checkout & F.col("paid"), "converted").when(has_cart, "abandoned").otherwise("browsed")
     return sessions.select(

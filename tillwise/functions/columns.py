@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_ALL_ENTRIES = 2**31 - 16
+
 
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -21,6 +23,14 @@ def or_empty(entries: ColumnOrName) -> Column:
     return F.coalesce(entries, F.array())
 
 
+def numbered_entries(entries: ColumnOrName) -> Column:
+    """``posexplode`` for a list that is costly to compute.
+
+    For a bare column Spark infers a non-empty filter and pushes it down, computing the list three times.
+    """
+    return F.posexplode(F.slice(entries, 1, _ALL_ENTRIES))
+
+
 def length_of(entries: ColumnOrName) -> Column:
     """The size of a list or map; 0 for null, with or without ANSI mode."""
     return F.greatest(F.size(entries), F.lit(0))

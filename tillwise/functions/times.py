@@ -52,11 +52,6 @@ def utc_day(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_number(time, timedelta(days=1)).cast("int"))
 
 
-def utc_hour(time: ColumnOrName) -> Column:
-    """The start of the UTC hour that holds an instant."""
-    return F.timestamp_seconds(slot_number(time, timedelta(hours=1)) * 3600)
-
-
 def day_literal(day: date) -> Column:
     """A constant date that is the same whatever the zone of the machine."""
     return F.lit(day.isoformat()).cast("date")

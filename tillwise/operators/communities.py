@@ -1,35 +1,54 @@
-"""Modularity communities by parallel local moves and graph contraction (Blondel et al., 2008)."""
+"""Modularity communities by parallel local moves and graph contraction.
+
+This is the Louvain method (Blondel et al., 2008) with all nodes moving at once (Lu et al., 2015).
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import sum_or_zero
 from tillwise.operators.components import both_ways
 from tillwise.sources.scratch import materialize, materialize_measured
 
-# A level ends once at most this share of its nodes would still gain from a move.
-_SETTLED_SHARE = 0.05
-
 
 def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, max_levels: int = 5, max_sweeps: int = 8
-) -> DataFrame:
-    """``(node, community)`` for the ends of undirected edges ``(a, b, weight)``.
+    edges: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01
+) -> tuple[DataFrame, float]:
+    """``(node, community)`` for the ends of undirected edges ``(a, b, weight)``, and the modularity reached.
 
-    Nodes move to the neighbouring community that adds most to modularity. Each community then becomes one
-    node of a smaller graph, on which the moves are repeated until no merge pays. A higher ``resolution``
-    gives smaller communities. With integer weights the outcome does not depend on partitioning.
+    In each sweep, nodes move to the neighbouring community that adds most to modularity. Each community then
+    becomes one node of a smaller graph, and so on until a level gains less than ``min_gain``. A level that loses
+    is discarded. The first level gets twice the sweeps, because what it joins is never parted again.
+    A higher ``resolution`` gives smaller communities.
     """
     arcs, total = materialize_measured(both_ways(edges), weight=F.sum("weight"))
-    penalty = resolution / (total["weight"] or 1)
-    labels = None
-    for level in range(1, max_levels + 1):
-        members, merged = _local_moves(arcs, penalty, max_sweeps)
-        labels = members if labels is None else _relabelled(labels, "community", members)
-        if not merged or level == max_levels:
-            break
+    total_weight = total["weight"] or 1
+    nodes, modularity = _singletons(arcs, resolution, total_weight)
+    labels = nodes.select("node", "community")
+    level_sweeps = 2 * sweeps
+    while True:
+        for _ in range(level_sweeps):
+            nodes = materialize(_moved(arcs, nodes, resolution / total_weight))
+        members = nodes.select("node", "community")
         contracted = _relabelled(_relabelled(arcs, "node", members), "neighbour", members)
         arcs = materialize(contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    return labels.select("node", "community")
+        nodes, reached = _singletons(arcs, resolution, total_weight)
+
+        gain = reached - modularity
+        if gain > 0:
+            labels, modularity = _relabelled(labels, "community", members), reached
+        if gain <= min_gain:
+            return labels, modularity
+        level_sweeps = sweeps
+
+
+def _singletons(arcs: DataFrame, resolution: float, total_weight: float) -> tuple[DataFrame, float]:
+    """Every node, with its degree, as a community of its own, and the modularity of that division."""
+    loops = F.when(F.col("node") == F.col("neighbour"), F.col("weight"))
+    nodes = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), sum_or_zero(loops).alias("inside"))
+    share = F.col("inside") / total_weight - resolution * (F.col("degree") / total_weight) ** 2
+    nodes, measured = materialize_measured(nodes.withColumn("community", F.col("node")), modularity=sum_or_zero(share))
+    return nodes.drop("inside"), measured["modularity"]
 
 
 def _relabelled(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
@@ -37,33 +56,10 @@ def _relabelled(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
     return rows.join(members.toDF(name, "label"), name).drop(name).withColumnRenamed("label", name)
 
 
-def _local_moves(arcs: DataFrame, penalty: float, max_sweeps: int) -> tuple[DataFrame, bool]:
-    """``(node, community)`` after the moves of one level, and whether any node had a reason to move."""
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members = materialize(degrees.withColumn("community", F.col("node")))
-    merged = False
-    for sweep in range(max_sweeps):
-        # Two nodes that move at once could swap places forever, so moves go one way along a random order
-        # of the communities in one sweep and the other way in the next.
-        seed = F.lit(sweep // 2)
-        has_turn = (F.xxhash64("best", seed) < F.xxhash64("community", seed)) == (sweep % 2 == 0)
-        moved = _best_communities(arcs, members, penalty).select(
-            "node",
-            "degree",
-            (F.col("best") != F.col("community")).alias("restless"),
-            F.when(has_turn, F.col("best")).otherwise(F.col("community")).alias("community"),
-        )
-        members, tally = materialize_measured(moved, nodes=F.count("*"), restless=F.count_if("restless"))
-        merged = merged or tally["restless"] > 0
-        if not tally["restless"] or (sweep > 0 and tally["restless"] <= _SETTLED_SHARE * tally["nodes"]):
-            break
-    return members.select("node", "community"), merged
-
-
-def _best_communities(arcs: DataFrame, members: DataFrame, penalty: float) -> DataFrame:
-    """Each member with the ``best`` community for it, which is its own unless another is strictly better."""
-    located = members.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
-    staying = members.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
+def _moved(arcs: DataFrame, nodes: DataFrame, penalty: float) -> DataFrame:
+    """The nodes after one sweep. A node stays unless another community is strictly better for it."""
+    located = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
+    staying = nodes.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
     ties = (
         arcs.where(F.col("node") != F.col("neighbour"))
         .join(located, "neighbour")
@@ -73,11 +69,17 @@ def _best_communities(arcs: DataFrame, members: DataFrame, penalty: float) -> Da
         .agg(F.sum("weight").alias("tie"))
     )
     # The rebalance keeps the aggregate out of the join's stage, so that a giant community can be split.
-    volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    options = ties.join(volumes.hint("rebalance"), "option").join(members, "node")
+    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
+    options = ties.join(nodes, "node").join(volumes.hint("rebalance"), "option")
 
     is_own = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("tie") - F.col("degree") * penalty * others
-    best = F.max(F.struct(gain, is_own, "option"))["option"]
-    return options.groupBy("node", "degree", "community").agg(best.alias("best"))
+    choices = options.groupBy("node", "degree", "community").agg(
+        F.max(F.struct(gain, is_own, "option", "volume")).alias("best"),
+        F.bool_or(is_own & (others == 0)).alias("is_alone"),
+    )
+    # Two lone nodes that chose each other would only swap places, so a lone node waits for lighter ones to come.
+    waits = F.col("is_alone") & (F.struct("best.volume", "best.option") < F.struct("degree", "community"))
+    community = F.when(waits, F.col("community")).otherwise(F.col("best.option"))
+    return choices.select("node", "degree", community.alias("community"))

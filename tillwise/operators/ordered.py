@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize_measured
 
 _BLOCK = "_block"
 _CARRY = "_carry"
@@ -27,39 +27,49 @@ def ordered_scan(
 
     Rows are cut into blocks of even size by range, so a hot key spans many blocks. Blocks are scanned in
     parallel and then corrected by what the key's other blocks hold. They are written down first, because
-    range boundaries come from a sample and would differ if a lost stage ran again.
+    range boundaries come from a sample and every pass must see the same blocks.
     """
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    # Only the first and the last key of a block can span blocks: at most two carry rows per block.
-    carry = F.broadcast(_carry(blocks, keys, order, totals))
-    joined = blocks.join(carry, F.struct(_BLOCK, *keys) == F.col(f"{_CARRY}.part"), "left")
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    blocks, found = materialize_measured(ranged, blocks=or_else(F.max(_BLOCK), 0) + 1)
 
     in_block = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {
-        name: F.sum(amount).over(so_far) + or_else(f"{_CARRY}.before.{name}", 0)
-        for name, amount in totals.items()
-    }
+    local = {name: F.sum(amount).over(so_far) for name, amount in totals.items()}
+    corrected = {name: F.col(name) + or_else(f"{_CARRY}.before.{name}", 0) for name in totals}
     if next_row:
-        added[next_row] = F.coalesce(F.lead(F.struct(*order)).over(in_block), f"{_CARRY}.following")
-    return joined.withColumns(added).drop(_BLOCK, _CARRY)
+        local[next_row] = F.lead(F.struct(*order)).over(in_block)
+        corrected[next_row] = F.coalesce(next_row, f"{_CARRY}.following")
 
+    scanned = blocks.repartitionById(found["blocks"], _BLOCK).withColumns(local)
+    if found["blocks"] == 1:
+        return scanned.drop(_BLOCK)
+    carry = F.broadcast(_carry(blocks, keys, order, totals))
+    joined = scanned.join(carry, F.struct(_BLOCK, *keys) == F.col(f"{_CARRY}.part"), "left")
+    return joined.withColumns(corrected).drop(_BLOCK, _CARRY)
 
-def _carry(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
-) -> DataFrame:
-    """For each block of a key that spans several: the totals before it and the row after it."""
-    parts = blocks.groupBy(_BLOCK, *keys).agg(
-        F.struct(*[F.sum(amount).alias(name) for name, amount in totals.items()]).alias("sums"),
-        F.min(F.struct(*order)).alias("first_row"),
+
+def _carry(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    """For the first and the last key of each block: its totals before the block and its row after it.
+
+    No other key can span blocks, so this has at most two rows per block.
+    """
+    part = F.struct(_BLOCK, *keys)
+    ends = blocks.groupBy(_BLOCK).agg(F.array(F.min(part), F.max(part)).alias("parts"))
+    edges = F.broadcast(ends.select(F.explode("parts").alias("part")))
+    parts = (
+        blocks.withColumn("part", part)
+        .join(edges, "part", "left_semi")
+        .groupBy("part")
+        .agg(
+            F.struct(*[F.sum(amount).alias(name) for name, amount in totals.items()]).alias("sums"),
+            F.min(F.struct(*order)).alias("first_row"),
+        )
     )
-    across = Window.partitionBy(*keys).orderBy(_BLOCK)
+    across = Window.partitionBy(*[f"part.{key}" for key in keys]).orderBy(f"part.{_BLOCK}")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        F.struct(_BLOCK, *keys).alias("part"),
+    carried = parts.select(
+        "part",
         F.struct(*[F.sum(f"sums.{name}").over(earlier).alias(name) for name in totals]).alias("before"),
         F.lead("first_row").over(across).alias("following"),
     )
-    neighbour = F.coalesce(F.lag(_BLOCK).over(across), F.lead(_BLOCK).over(across))
-    spanning = parts.select(carry.alias(_CARRY), neighbour.alias("neighbour")).dropna(subset=["neighbour"])
-    return spanning.select(_CARRY)
+    return carried.select(F.struct("*").alias(_CARRY))

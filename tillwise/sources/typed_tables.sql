@@ -89,7 +89,8 @@ cart_lines AS (
 product_days AS (
     SELECT product_id, CAST(started AS DATE) AS metric_date, CAST(sum(viewed) AS BIGINT) AS views,
         CAST(sum(carted) AS BIGINT) AS carts, CAST(sum(bought) AS BIGINT) AS purchases,
-        coalesce(sign(purchases) * ((20000 * abs(purchases) + views) // nullif(2 * views, 0)), 0) / 100 AS conversion_rate
+        coalesce(sign(purchases) * ((20000 * abs(purchases) + views) // nullif(2 * views, 0)), 0)
+            / 100 AS conversion_rate
     FROM (
         SELECT product_id, started, 1 AS viewed, 0 AS carted, 0 AS bought FROM views WHERE product_id <> ''
         UNION ALL
@@ -129,8 +130,9 @@ view_cells AS (
 ),
 cart_cells AS (SELECT * FROM cells WHERE family = 'activity' AND starts_with(qualifier, 'cart_')),
 tracked AS (
-    SELECT DISTINCT ON (event_id) *
-        REPLACE (make_timestamp(epoch_us(event_time)) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at)
+    SELECT DISTINCT ON (event_id) * REPLACE (
+        make_timestamp(epoch_us(event_time)) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at
+    )
     FROM page_events WHERE event_time IS NOT NULL
 ),
 on_time AS (SELECT * FROM tracked WHERE received_at <= event_time + INTERVAL 1 HOUR),

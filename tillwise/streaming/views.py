@@ -53,7 +53,8 @@ def apply_purchases(batch: MicroBatch, orders: DataFrame) -> None:
     fresh = batch.first_seen(f"{LIVE_USERS}_orders", orders, ["transaction_id"], "day")
     buyers = batch.stored(LIVE_USERS, among=fresh.select("user_id"))
     so_far = F.col("lifetime_summary")
-    spent, purchases = so_far["total_spent"] + F.col("total_spent"), so_far["total_purchases"] + F.col("total_purchases")
+    spent = so_far["total_spent"] + F.col("total_spent")
+    purchases = so_far["total_purchases"] + F.col("total_purchases")
     updates = buyers.join(lifetime_values(fresh), "user_id").select(
         "user_id",
         spent.alias("total_spent"),
