@@ -73,8 +73,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, data_dir, statement: str) -> None:
-    """The result has the statement's columns and rows."""
+    """The result has the statement's columns and rows, of which there is at least one."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
+    assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), _sorted_rows(expected))

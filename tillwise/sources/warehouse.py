@@ -103,6 +103,13 @@ class Warehouse:
         """Every output that was ever published here."""
         return [entry.path.split("/")[-2] for entry in files.matching(self.spark, f"{self.root}/*/_versions")]
 
+    def register_views(self) -> None:
+        """Open every table and result to ``spark.sql`` under its own name."""
+        for name in self.names():
+            version = self.current(name)
+            if version and version.schema:
+                version.visible(self.scan(name, version)).createOrReplaceTempView(name)
+
     def locations(self, name: str) -> list[str]:
         """The folders that hold an output's current files, for tools that read them directly."""
         version = self.current(name)
