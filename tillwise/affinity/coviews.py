@@ -5,7 +5,7 @@ A session views each of its distinct non-null ``viewed_products`` once. Long ses
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.catalog.products import is_sellable
@@ -15,6 +15,7 @@ from tillwise.functions.money import ratio
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.components import both_ways
 from tillwise.operators.joins import side_by_side
+from tillwise.operators.ordered import ordered_scan
 from tillwise.operators.ranking import top_per_key
 from tillwise.sources.tables import read_table
 
@@ -97,11 +98,11 @@ def compare_with_chance(baskets: Baskets) -> DataFrame:
     count = F.col("co_occurrence_count")
     log_expected = F.ln(pairs) - mean + count * F.ln(mean) - _log_factorial(count)
     histogram = baskets.pair_counts().groupBy(F.col("together").alias("co_occurrence_count")).count()
-    # T pair instances allow fewer than sqrt(2T) different counts, so one window can hold the histogram.
-    return histogram.select(
+    descending = histogram.withColumn("negated", -count)
+    return ordered_scan(descending, [], ["negated"], {"observed_at_least": F.col("count")}).select(
         count,
         F.col("count").alias("observed_pairs"),
-        F.sum("count").over(Window.orderBy(count.desc())).alias("observed_at_least"),
+        "observed_at_least",
         (log_expected / math.log(10)).alias("log10_expected_pairs"),
     )
 

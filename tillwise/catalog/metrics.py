@@ -131,9 +131,9 @@ def load_product_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def product_metric_series(spark: SparkSession, data_dir: str, product_id: str = "prod_00123") -> DataFrame:
     """Give one product's metrics for each day on which it was viewed or carted, oldest first."""
-    daily = product_metrics(read_table(spark, data_dir, "shop_sessions"), ["metric_date"], product_id)
+    daily = product_metrics(read_table(spark, data_dir, "shop_sessions"), METRIC_KEY, product_id)
     # The window sees one row per calendar day.
-    day_number = F.row_number().over(Window.orderBy("metric_date")).alias("day_number")
+    day_number = F.row_number().over(Window.partitionBy("product_id").orderBy("metric_date")).alias("day_number")
     return daily.select("metric_date", day_number, *COUNTS, "conversion_rate")
 
 

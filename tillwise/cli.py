@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs import JOBS, Job
@@ -81,4 +82,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     with build_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf)) as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except AnalysisException as error:
+            parser.exit(1, f"{parser.prog}: {error.getMessage()}\n")
+        except (FileNotFoundError, ValueError) as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")

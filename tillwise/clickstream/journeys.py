@@ -153,4 +153,4 @@ def order_session_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_purchase_paths(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Find the most common sequences of page types behind completed orders."""
     paths = purchase_paths(read_completed_orders(spark, data_dir), read_table(spark, data_dir, "shop_sessions"))
-    return amounts_as_doubles(top(paths, count, [F.desc("orders"), "path"], "path_rank"))
+    return amounts_as_doubles(top(paths, count, "orders", ["path"], "path_rank"))

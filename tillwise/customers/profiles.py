@@ -105,7 +105,7 @@ def segment_sizes(profiles: DataFrame) -> DataFrame:
     )
     labels = F.map_from_arrays(F.lit(list(TAGS)), F.lit([tag.replace("_", " ").title() for tag in TAGS]))
     labelled = sizes.withColumn("label", labels[F.col("segment")])
-    return top(labelled, len(TAGS), [F.desc("user_count"), "segment"], "size_rank")
+    return top(labelled, len(TAGS), "user_count", ["segment"], "size_rank")
 
 
 def report_segments(warehouse: Warehouse) -> DataFrame:

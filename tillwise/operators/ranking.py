@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import ColumnOrName
 
 
-def top(rows: DataFrame, count: int, order: Sequence[ColumnOrName], rank: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1 in a leading column. Only they reach the window."""
-    leaders = rows.orderBy(*order).limit(count)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+def top(rows: DataFrame, count: int, measure: str, ties: Sequence[ColumnOrName], rank: str) -> DataFrame:
+    """The ``count`` rows with the highest non-null ``measure``, numbered from 1 in a leading column."""
+    order = [-F.col(measure), *ties]
+    leaders = rows.orderBy(*order).limit(count).select(F.struct(*order, F.struct("*").alias("row")).alias("leader"))
+    placed = leaders.agg(F.posexplode(F.sort_array(F.collect_list("leader"))).alias("index", "leader"))
+    return placed.select((F.col("index") + 1).alias(rank), "leader.row.*")
 
 
 def top_per_key(

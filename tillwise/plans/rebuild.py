@@ -174,7 +174,7 @@ def _account_for(number: int, warehouse: Warehouse) -> DataFrame:
 def full_rebuild(
     spark: SparkSession, delivery_dir: str, output_dir: str | None = None, stage: int | None = None
 ) -> DataFrame:
-    """Run every load, analysis and report on a delivery, or only one ``stage``, and account for each output."""
+    """Run every load, analysis and report on a delivery, or only one stage, and account for each output."""
     delivery, warehouse = Delivery(spark, delivery_dir), Warehouse(spark, output_dir)
     if stage is not None:
         if stage not in STAGES:

@@ -1,10 +1,10 @@
 """Completed revenue by the buyer's state, and whether a state leads by spending or merely by size."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.customers.profiles import typed_users
-from tillwise.functions.money import amounts_as_doubles, exact
+from tillwise.functions.money import amounts_as_doubles, exact, percent
 from tillwise.operators.ranking import top
 from tillwise.sales.orders import read_completed_orders, read_orders
 from tillwise.sources.charts import Chart
@@ -48,7 +48,7 @@ def _mean_in_cents(total: Column, count: Column) -> Column:
 def top_states(users: DataFrame, completed: DataFrame, count: int = 10, min_revenue: float = 10_000) -> DataFrame:
     """The states with most revenue, of those strictly above ``min_revenue``."""
     above = state_revenue(users, completed).where(F.col("total_revenue") > min_revenue)
-    return top(above, count, [F.desc("total_revenue"), F.asc_nulls_last("state")], "revenue_rank")
+    return top(above, count, "total_revenue", [F.isnull("state"), "state"], "revenue_rank")
 
 
 def store_top_states(warehouse: Warehouse, users: DataFrame, completed: DataFrame) -> DataFrame:
@@ -62,22 +62,15 @@ def with_spreads(leaders: DataFrame) -> DataFrame:
     If revenue spreads as widely as the buyers do while revenue per buyer is flat, the ranking only
     reflects head count.
     """
-
-    def spread(name: str) -> Column:
-        highest, lowest = F.max(name).over(Window.partitionBy()), F.min(name).over(Window.partitionBy())
-        return F.try_divide(highest - lowest, lowest) * 100
-
-    per_user = F.col("total_revenue") / F.col("total_users")
+    measures = {"revenue_spread": "total_revenue", "user_spread": "total_users", "per_user_spread": "revenue_per_user"}
+    spreads = [
+        percent(F.max(measure) - F.min(measure), F.min(measure)).alias(name) for name, measure in measures.items()
+    ]
     return (
         amounts_as_doubles(leaders)
-        .withColumn("revenue_per_user", per_user)
-        .withColumns(
-            {
-                "revenue_spread": spread("total_revenue"),
-                "user_spread": spread("total_users"),
-                "per_user_spread": spread("revenue_per_user"),
-            }
-        )
+        .withColumn("revenue_per_user", F.col("total_revenue") / F.col("total_users"))
+        .agg(F.collect_list(F.struct("*")).alias("leaders"), *spreads)
+        .select(F.inline("leaders"), *measures)
     )
 
 
