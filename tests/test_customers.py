@@ -2,9 +2,15 @@
 
 import pytest
 
-from tests.builders import at, order, session, user
+from tests.builders import at, line, order, session, user
 from tests.compare import rows_of
-from tillwise.customers.profiles import USERS, load_customer_profiles, segment_summary, user_activity
+from tillwise.customers.profiles import (
+    USERS,
+    load_customer_profiles,
+    preferred_category,
+    segment_summary,
+    user_activity,
+)
 from tillwise.customers.segments import high_value_customers, segment_thresholds
 
 
@@ -38,11 +44,14 @@ def test_any_tag_selects_an_audience(spark, ten_buyers):
 def test_each_merge_fills_its_own_fields_and_adds_no_user(spark, data_dir, warehouse):
     folder = data_dir(
         shop_users=[user("idle"), user("u1")],
-        shop_transactions=[order("t1", "u1"), order("t2", "stranger")],
+        shop_transactions=[order("t1", "u1", items=[line("p")]), order("t2", "stranger", items=[line("p")])],
+        shop_products=[{"product_id": "p"}],
         shop_sessions=[session("old"), session("new", start_time=at(hours=1)), session("other", "stranger")],
     )
     load_customer_profiles(spark, folder, warehouse.root)
+    preferred_category(spark, folder, warehouse.root)
     user_activity(spark, folder, warehouse.root)
+    assert rows_of(warehouse.read(USERS), "lifetime_summary.preferred_category") == [(None,), ("Unknown",)]
     fields = ["lifetime_summary.total_spent", "segmentation_tags", "lifetime_summary.total_sessions", "recent_sessions"]
     assert rows_of(warehouse.read(USERS), "user_id", *fields) == [
         ("idle", 0, [], 0, []),

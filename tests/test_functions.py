@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -18,8 +19,18 @@ def check(spark, data_type, function, cases: dict):
     assert dict(zip(cases, (result for _, result in results))) == cases
 
 
-def test_only_iso_dates_with_a_time_are_readable(spark):
+@pytest.fixture(params=["UTC", "America/Los_Angeles", "Europe/London", "Africa/Abidjan"])
+def in_any_zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_only_iso_dates_with_a_time_are_readable(spark, in_any_zone):
     readable = {
+        "1905-07-01T00:00:00": datetime(1905, 7, 1),
+        "2026-07-01T00:00:00": datetime(2026, 7, 1),
         "2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30),
         "2026-01-01T00:00:00.1234569Z": datetime(2026, 1, 1, 0, 0, 0, 123456),
         "2026-01-01T01:00:00+02:00": datetime(2025, 12, 31, 23),

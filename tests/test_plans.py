@@ -13,8 +13,8 @@ from tillwise.clickstream.funnels import FUNNEL_CHART
 from tillwise.clickstream.journeys import JOURNEYS
 from tillwise.customers.profiles import SEGMENT_CHART
 from tillwise.functions.money import amounts_as_doubles
-from tillwise.jobs import JOBS
-from tillwise.plans import rebuild
+from tillwise.jobs import JOBS, LOOKUPS
+from tillwise.plans import lookups, rebuild
 from tillwise.plans.batch_analysis import batch_analytics_run
 from tillwise.plans.document_store import load_document_store
 from tillwise.plans.rebuild import FUNNEL, STAGES, Stage, full_rebuild
@@ -46,6 +46,27 @@ def assert_stored(warehouse, data_dir, outputs: dict[str, str]):
         assert_matches_sql(amounts_as_doubles(warehouse.read(name)), data_dir, plain_sql.statement(job))
 
 
+def assert_lookups_work(spark, warehouse, data_dir):
+    def expected(job: str, condition: str, columns: str = "*") -> list[tuple]:
+        rows = sql_rows(data_dir, f"SELECT DISTINCT {columns} FROM ({plain_sql.statement(job)}) WHERE {condition}")
+        assert rows
+        return rows
+
+    def found(lookup, key: str, *columns: str) -> list[tuple]:
+        return rows_of(lookup(spark, warehouse.root, key), *columns)
+
+    tags = expected("load_customer_profiles", "user_id = 'ü'", "segmentation_tags")
+    assert found(lookups.look_up_profile, "ü", "segmentation_tags") == tags
+    orders = expected("load_enriched_orders", "user_id = 'ü'", "transaction_id")
+    assert found(lookups.look_up_orders, "ü", "transaction_id") == orders
+    row_keys = expected("load_session_store", "row_key LIKE 'ü|%'", "row_key")
+    assert found(lookups.look_up_sessions, "ü", "row_key") == row_keys
+    assert found(lookups.look_up_product_metrics, "p|1") == expected("load_product_metrics", "product_id = 'p|1'")
+    assert found(lookups.look_up_product_metrics, "p") == []
+    ((order_id,),) = expected("journey_steps", "step = 3", "min(transaction_id)")
+    assert found(lookups.look_up_journey, order_id) == expected("journey_steps", f"transaction_id = '{order_id}'")
+
+
 def test_a_rebuild_stores_what_the_single_jobs_return_and_replaces_it(
     spark, delivery_dir, odd_dir, warehouse, tmp_path
 ):
@@ -65,6 +86,7 @@ def test_a_rebuild_stores_what_the_single_jobs_return_and_replaces_it(
         SEGMENT_CHART.name: "segment_summary",
     }
     assert_stored(warehouse, odd_dir, outputs)
+    assert_lookups_work(spark, warehouse, odd_dir)
 
     emptied = full_rebuild(spark, write_delivery(tmp_path / "empty", {}), warehouse.root)
     assert rows_of(emptied.where("row_count > 0")) == [("batch_analytics_run", 3, 5)]
@@ -138,7 +160,7 @@ def test_the_command_line_imports_runs_and_queries(spark, delivery_dir, tmp_path
 def test_every_job_can_be_started_from_the_command_line():
     parser = cli.build_parser()
     for name, job in JOBS.items():
-        folders = ["in", "out"] if name == "import_delivery" else ["in"]
-        assert parser.parse_args([name, *folders]).job is job
+        second = ["key"] if name in LOOKUPS else ["out"] if name == "import_delivery" else []
+        assert parser.parse_args([name, "in", *second]).job is job
     assert parser.parse_args(["conversion_model", "in", "--cutoff", "2026-02-01"]).cutoff.month == 2
     assert parser.parse_args(["user_device_history", "in", "--families", "geo", "device"]).families == ["geo", "device"]

@@ -80,6 +80,18 @@ def test_a_table_survives_a_delivery(spark, odd_dir, tmp_path, table):
     assert_same_rows(rows_of(delivery.read(table)), rows_of(rows))
 
 
+def test_a_delivery_may_mix_arrays_and_lines_and_hold_wrong_types(spark, tmp_path):
+    # The wrongly typed values are made up for the test.
+    records = [{"session_id": "a", "duration_seconds": "long", "more": [1]}, {"session_id": "b", "duration_seconds": 5}]
+    (tmp_path / "sessions_0.json").write_text(json.dumps(records))
+    (tmp_path / "sessions_1.jsonl").write_text("\n".join(map(json.dumps, records)))
+    delivery = Delivery(spark, tmp_path)
+    sessions = rows_of(delivery.read("shop_sessions"), "session_id", "duration_seconds")
+    assert sessions == [("a", None), ("a", None), ("b", 5), ("b", 5)]
+    with pytest.raises(FileNotFoundError, match="users.json"):
+        delivery.read("shop_users")
+
+
 def test_the_session_export_loses_nothing_and_limits_file_size(spark, odd_dir, warehouse):
     for records_per_file in (100, 50):
         export_session_chunks(spark, odd_dir, warehouse.root, records_per_file)

@@ -13,7 +13,7 @@ from tillwise.clickstream.sessions import unique_sessions
 from tillwise.functions.columns import length_of, or_else
 from tillwise.functions.money import ratio
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.components import both_ways
+from tillwise.operators.graphs import both_ways
 from tillwise.operators.joins import side_by_side
 from tillwise.operators.ordered import ordered_scan
 from tillwise.operators.ranking import top_per_key
@@ -115,33 +115,51 @@ def _log_factorial(count: Column) -> Column:
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the full co-view matrix: the number of sessions that view each pair of products."""
+    """Count for every two products the sessions that looked at both, the raw material of cross-selling.
+
+    Each pair appears once, smaller id first, and only if it shares a session.
+    """
     return read_view_baskets(spark, data_dir, min_size=2).pair_counts().withColumnsRenamed(PAIR_NAMES)
 
 
 def affinity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the co-view count expected under uniform random viewing, beside the highest one observed."""
+    """Put co-view counts in perspective: what a pair would get by luck, and what the best pair has.
+
+    Returns one row, of zeros if no session views two products.
+    """
     baskets = read_view_baskets(spark, data_dir, min_size=2)
     return random_baseline(baskets, most_viewed_pairs(baskets, 1))
 
 
 def affinity_lift(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
-    """Correct co-view counts for popularity with lift and pointwise mutual information."""
+    """Find the pairs that belong together, as opposed to those that are merely both popular.
+
+    A lift of 1, or a ``pmi`` of 0, means that the two are viewed independently.
+    """
     return lift_of_pairs(read_view_baskets(spark, data_dir), min_sessions)
 
 
 def also_viewed(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Recommend for every product the sellable products that its viewers also viewed most."""
+    """Fill the 'others also looked at' box of each product page, with nothing that is out of stock.
+
+    ``share`` is the part of the product's sessions that also viewed the suggestion.
+    """
     return best_companions(read_view_baskets(spark, data_dir), read_table(spark, data_dir, "shop_products"), count)
 
 
 def affinity_chance_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether high co-view counts could be chance."""
+    """Check whether the strongest co-views exceed what random browsing would produce.
+
+    Returns a row per count that occurs, with the pairs observed and the pairs expected.
+    """
     return compare_with_chance(read_view_baskets(spark, data_dir, min_size=2))
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str, one_in: int = 10_000) -> DataFrame:
-    """Find the pairs that hold at least 1 in ``one_in`` of all co-views, without a count for every pair."""
+    """Pick out the dominant co-viewed pairs in bounded memory, when the full matrix is too costly.
+
+    Returns the pairs with at least 1 in ``one_in`` of all co-views. A second pass makes their counts exact.
+    """
     baskets = read_view_baskets(spark, data_dir, min_size=2)
     heavy = baskets.heavy_pairs(one_in).toDF("product_a", "product_b", "approx_count")
     return heavy.withColumn("total_pair_instances", F.lit(baskets.pair_instances).cast("long"))

@@ -62,7 +62,10 @@ def report_affinity(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 
 
 def affinity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the five most co-viewed pairs and chart them by name, annotated with the random baseline."""
+    """Chart the five strongest product pairs under their names, with what luck alone would give.
+
+    The stored pair and baseline results are refreshed first. Returns the chart's data.
+    """
     warehouse = Warehouse(spark, output_dir)
     store_top_pairs(warehouse, read_table(spark, data_dir, "shop_sessions"))
     return report_affinity(warehouse, read_optional_table(spark, data_dir, "shop_products"))

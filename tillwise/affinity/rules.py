@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.affinity.coviews import read_view_baskets
 from tillwise.functions.columns import or_else
 from tillwise.operators.baskets import Baskets
-from tillwise.operators.components import both_ways
+from tillwise.operators.graphs import both_ways
 from tillwise.sales.orders import read_completed_orders
 from tillwise.sources.scratch import materialize
 
@@ -32,7 +32,10 @@ def purchase_rules(completed: DataFrame, views: Baskets, min_orders: int) -> Dat
 
 
 def frequent_view_sets(spark: SparkSession, data_dir: str, min_sessions: int = 10, max_size: int = 4) -> DataFrame:
-    """Find the groups of two to four products that are often viewed in one session."""
+    """Mine small sets of products that many visitors look at together, as candidates for bundles.
+
+    ``support`` is a set's share of the sessions that viewed anything.
+    """
     baskets = read_view_baskets(spark, data_dir)
     return baskets.frequent_sets(min_sessions, max_size).select(
         F.col("items").alias("products"),
@@ -43,6 +46,9 @@ def frequent_view_sets(spark: SparkSession, data_dir: str, min_sessions: int = 1
 
 
 def co_purchase_rules(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Derive co-purchase rules from completed orders and show how often each pair is also viewed together."""
+    """Show what buyers of one product add to the same order, and whether browsing foretells it.
+
+    Returns a rule in each direction for the pairs found in enough completed orders.
+    """
     views = read_view_baskets(spark, data_dir, min_size=2)
     return purchase_rules(read_completed_orders(spark, data_dir), views, min_orders)

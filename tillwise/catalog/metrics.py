@@ -124,13 +124,20 @@ def merge_performance(catalog: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def load_product_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every product's daily metrics as wide-column cells and return them decoded again."""
+    """Build the wide-column table of how each product did on each day.
+
+    A day's figures come from the sessions that started on it. Returns the stored cells as one row per product and
+    day.
+    """
     sessions = read_table(spark, data_dir, "shop_sessions")
     return cells_to_metrics(store_product_metrics(Warehouse(spark, output_dir), sessions))
 
 
 def product_metric_series(spark: SparkSession, data_dir: str, product_id: str = "prod_00123") -> DataFrame:
-    """Give one product's metrics for each day on which it was viewed or carted, oldest first."""
+    """Trace one product's interest and sales from day to day.
+
+    Days without a view or a cart entry are absent; ``day_number`` counts the others from the oldest.
+    """
     daily = product_metrics(read_table(spark, data_dir, "shop_sessions"), METRIC_KEY, product_id)
     # The window sees one row per calendar day.
     day_number = F.row_number().over(Window.partitionBy("product_id").orderBy("metric_date")).alias("day_number")
@@ -138,7 +145,10 @@ def product_metric_series(spark: SparkSession, data_dir: str, product_id: str =
 
 
 def product_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge lifetime metrics into the stored product table, which is loaded first if there is none."""
+    """Write each product's all-time views, cart entries and units bought into its catalog record.
+
+    The catalog is loaded first if none is stored. Returns these figures, with zeros for products nobody looked at.
+    """
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.has(PRODUCTS):
         categories = read_optional_table(spark, data_dir, "shop_categories")

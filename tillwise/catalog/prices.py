@@ -51,12 +51,18 @@ def with_list_price(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn price histories into validity periods, marking the current one."""
+    """List from when to when each price of each product applied.
+
+    A period ends where the next begins, and the one without an end is current. Reports can join on them by time.
+    """
     return amounts_as_doubles(validity_periods(read_table(spark, data_dir, "shop_products")))
 
 
 def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each product's latest price beside its listed price, and flag listings that have gone stale."""
+    """Find listed prices that no longer match the latest entry of the price history.
+
+    Returns every product with both prices; ``is_stale`` marks the listings to correct.
+    """
     latest = F.try_element_at("changes", F.lit(-1))
     products = read_table(spark, data_dir, "shop_products").select("product_id", "base_price", _price_changes())
     return products.select(
@@ -69,7 +75,10 @@ def current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the price paid on every completed line with the catalog price at that moment."""
+    """Show where buyers paid more or less than the catalog asked at the time.
+
+    Returns every completed line with that ``list_price`` and the difference, both null if no price was in force.
+    """
     lines = order_lines(read_completed_orders(spark, data_dir))
     checked = with_list_price(lines, read_table(spark, data_dir, "shop_products")).select(
         "transaction_id",

@@ -86,7 +86,10 @@ def is_sellable() -> Column:
 
 
 def load_product_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the catalog with categories and margins embedded, and return one flat row per product."""
+    """Refresh the product table, so that a product's category and margin can be read without a join.
+
+    Returns the stored products with the nested category flattened.
+    """
     stored = store_catalog(Warehouse(spark, output_dir), read_catalog(spark, data_dir))
     return stored.select(
         "*",
@@ -99,6 +102,9 @@ def load_product_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def available_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products that can be sold."""
+    """Select what the shop can offer right now.
+
+    A product must be active and have stock; if either is unknown it is left out.
+    """
     sellable = read_table(spark, data_dir, "shop_products").where(is_sellable())
     return sellable.select("product_id", "name", "category_id", "base_price", "current_stock")

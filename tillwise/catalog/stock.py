@@ -106,5 +106,8 @@ def _replay(chunks: DataFrame) -> DataFrame:
 
 
 def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allocate each product's stock to the lines of all orders in time order."""
+    """Decide which order lines the stock on hand can fill, earliest order first.
+
+    Returns every line of every order with the decision and the units left after it.
+    """
     return allocate(order_lines(read_orders(spark, data_dir)), read_table(spark, data_dir, "shop_products"))

@@ -131,13 +131,19 @@ def cart_recovery(sessions: DataFrame, completed: DataFrame, grace: timedelta) -
 
 
 def referrer_attribution(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
-    """Credit completed revenue to the referrers of the buyer's sessions in the preceding week."""
+    """Show which traffic sources earn the revenue, under three rules for sharing the credit.
+
+    Each of the three columns adds up to all completed revenue.
+    """
     completed, sessions = read_completed_orders(spark, data_dir), read_table(spark, data_dir, "shop_sessions")
     return amounts_as_doubles(attribute_revenue(completed, sessions, timedelta(hours=hours)))
 
 
 def abandoned_cart_recovery(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
-    """Show per product what is left in abandoned carts and how much the same user buys within a week."""
+    """Tell lost sales from postponed ones among the products left behind in carts.
+
+    Returns per product the abandoned lines and their value, and the part that the same user went on to buy.
+    """
     completed = typed_orders(read_table(spark, data_dir, "shop_transactions")).where(is_completed())
     sessions = read_table(spark, data_dir, "shop_sessions")
     return amounts_as_doubles(cart_recovery(sessions, completed, timedelta(hours=hours)))

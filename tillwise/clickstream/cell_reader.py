@@ -88,8 +88,9 @@ def decode_sessions(cells: DataFrame) -> DataFrame:
 
 def first_rows(cells: DataFrame, count: int) -> DataFrame:
     """The session id and number of cells of the rows with the smallest keys."""
-    keys = cells.select("row_key").distinct().orderBy("row_key").limit(count)
-    shown = current_cells(cells.join(F.broadcast(keys), "row_key", "left_semi"))
+    keys = cells.select("row_key").distinct().orderBy("row_key").take(count)
+    # A constant bound reaches the files, so values are read only where these keys can lie.
+    shown = current_cells(cells.where(F.col("row_key") <= (keys[-1].row_key if keys else None)))
     return shown.groupBy("row_key").agg(
         or_else(_value_of("session", "session_id"), "N/A").alias("session_id"), F.count("*").alias("cells")
     )
@@ -162,27 +163,42 @@ def _session_rows(cells: DataFrame) -> DataFrame:
 
 
 def cells_to_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the store's sparse activity cells into typed page-view and cart rows."""
+    """Make the page views and cart entries in the session store available as ordinary typed rows.
+
+    ``kind`` tells the two apart; the columns of the other kind are null.
+    """
     return decode_activity(read_table(spark, data_dir, "session_cells"))
 
 
 def cells_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the whole store back into one typed row per stored session."""
+    """Condense each row of the session store into a session summary that SQL can filter and count.
+
+    Rows with malformed keys are kept, so nothing in the store is hidden.
+    """
     return decode_sessions(read_table(spark, data_dir, "session_cells"))
 
 
 def store_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Spot-check a load by showing the store's first rows."""
+    """Peek at the start of the session store to see that a load looks right.
+
+    Returns the first row keys, each with its session id and its number of cells.
+    """
     return first_rows(read_table(spark, data_dir, "session_cells"), count)
 
 
 def user_device_history(
     spark: SparkSession, data_dir: str, user_id: str = "user_000042", families: Sequence[str] = ("device",)
 ) -> DataFrame:
-    """Scan one user's stored sessions, newest first, reading only the given column families."""
+    """Show which devices, or other stored details, one user's sessions had, from the latest back.
+
+    ``scan_position`` numbers the user's rows in key order.
+    """
     return scan_user(read_table(spark, data_dir, "session_cells"), user_id, families)
 
 
 def stored_purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each order's click path from the wide-column store."""
+    """Find the pages and cart behind each order when the session store is the only record of them.
+
+    Returns the orders whose session is in the store.
+    """
     return stored_journeys(read_linked_orders(spark, data_dir), read_table(spark, data_dir, "session_cells"))

@@ -122,5 +122,8 @@ def store_session_cells(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def load_session_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all sessions into a sparse table keyed by user and reversed start time."""
+    """Build the wide-column session store, in which a user's latest sessions are one short scan away.
+
+    Returns the stored cells. Sessions whose start cannot be read have no key and are only counted.
+    """
     return store_session_cells(Warehouse(spark, output_dir), read_table(spark, data_dir, "shop_sessions"))

@@ -71,16 +71,22 @@ def dwell_quantiles(sessions: DataFrame) -> DataFrame:
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different users have viewed each product."""
+    """Size each product's audience in people rather than views, with a sketch instead of a list of users."""
     return product_reach(read_table(spark, data_dir, "shop_sessions"))
 
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store daily visitor sketches per category and estimate daily and seven-day visitors from them."""
+    """Follow each category's audience per day and per trailing week without rescanning the sessions.
+
+    The daily sketches are stored, and the weekly figure is their union, so a returning user counts once.
+    """
     sketches = daily_visitor_sketches(read_table(spark, data_dir, "shop_sessions"))
     return rolling_visitors(Warehouse(spark, output_dir).write(VISITOR_SKETCHES, sketches))
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of time on page for each page type and device."""
+    """Show how long visitors usually, and at the extreme, stay on each kind of page on each kind of device.
+
+    Returns the exact number of views with the estimated 50th, 90th and 99th percentile in seconds.
+    """
     return dwell_quantiles(read_table(spark, data_dir, "shop_sessions"))

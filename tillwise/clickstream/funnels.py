@@ -87,11 +87,17 @@ def matched_funnel(sessions: DataFrame, completed: DataFrame) -> DataFrame:
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count sessions, sessions with a cart and completed orders, with the rates between them."""
+    """Give the shop's headline funnel from visits to carts to purchases, and write its chart data.
+
+    Returns one row of counts and percentages, or none if there are no sessions.
+    """
     sessions = read_table(spark, data_dir, "shop_sessions")
     return report_funnel(Warehouse(spark, output_dir), sessions, read_completed_orders(spark, data_dir))
 
 
 def attributed_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the true funnel, overall and by referrer and device, by matching orders to their sessions."""
+    """Show where carts really turn into orders, for each traffic source, each device and their pairs.
+
+    Only an order placed from the session itself counts, so no rate exceeds 100.
+    """
     return matched_funnel(read_table(spark, data_dir, "shop_sessions"), read_completed_orders(spark, data_dir))

@@ -93,5 +93,8 @@ def ingest_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def ingest_session_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the landed session files, carrying on past broken ones, and report on each."""
+    """Turn landed session files into a typed table, without letting a damaged file stop the load.
+
+    What cannot be used is quarantined. Returns a line per file with its status and record counts.
+    """
     return ingest_files(Warehouse(spark, output_dir), read_table(spark, data_dir, "session_files"))

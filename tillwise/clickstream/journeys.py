@@ -28,6 +28,14 @@ JOURNEYS = "purchase_journeys"
 _CART_PAGES = ["CART", "CHECKOUT", "CONFIRMATION"]
 
 
+def _sessions_of(orders: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
+    """Wide columns of the few sessions that have an order.
+
+    While the orders' keys are small enough to broadcast, Spark moves this filter ahead of the sessions' shuffle.
+    """
+    return unique_sessions(sessions, *columns).join(orders.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
+
+
 def attach_journeys(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each order that has its session, with all the session's views in order and its final cart.
 
@@ -43,17 +51,19 @@ def attach_journeys(orders: DataFrame, sessions: DataFrame) -> DataFrame:
             view["category_id"].alias("category_id"),
         ),
     )
-    heads = orders.select("transaction_id", *SESSION_KEY, "total", length_of("items").alias("items_purchased"))
-    visits = unique_sessions(sessions, "page_views", "cart_contents")
-    return salted_join(heads, visits, SESSION_KEY, ["transaction_id"]).select(
+    visits = _sessions_of(orders, sessions, "page_views", "cart_contents").select(
+        *SESSION_KEY,
+        in_time_order(steps, "page_views.timestamp", whole_millis=True).alias("journey"),
+        cart_items().alias("cart_items"),
+    )
+    heads = orders.select(
         "transaction_id",
         "user_id",
         "session_id",
         F.col("total").alias("transaction_total"),
-        "items_purchased",
-        in_time_order(steps, "page_views.timestamp", whole_millis=True).alias("journey"),
-        cart_items().alias("cart_items"),
+        length_of("items").alias("items_purchased"),
     )
+    return salted_join(heads, visits, SESSION_KEY, ["transaction_id"]).select(*heads.columns, "journey", "cart_items")
 
 
 def store_journeys(warehouse: Warehouse, orders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -108,7 +118,7 @@ def purchase_paths(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     sales = orders.groupBy(*SESSION_KEY).agg(
         F.count("*").alias("orders"), sum_or_zero(exact("total")).alias("revenue")
     )
-    visits = unique_sessions(sessions, "page_views.page_type", "page_views.timestamp")
+    visits = _sessions_of(orders, sessions, "page_views.page_type", "page_views.timestamp")
     types = F.transform("page_type", lambda page_type: or_else(page_type, UNKNOWN))
     changes = F.filter("pages", lambda page, index: ~page.eqNullSafe(F.get("pages", index - 1)))
     return (
@@ -121,19 +131,25 @@ def purchase_paths(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def purchase_journeys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store with every order the click path and cart of the session that led to it."""
+    """Store how each order came about: the pages seen in its session and the cart at the end.
+
+    Returns the orders of any status whose session is known.
+    """
     sessions = read_table(spark, data_dir, "shop_sessions")
     return store_journeys(Warehouse(spark, output_dir), read_orders(spark, data_dir), sessions)
 
 
 def journey_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the numbered steps of every path to purchase."""
+    """Spell out every journey as readable steps, one row per page, for people studying how buyers behave."""
     sessions = read_table(spark, data_dir, "shop_sessions")
     return number_steps(attach_journeys(read_linked_orders(spark, data_dir), sessions))
 
 
 def order_journey(spark: SparkSession, data_dir: str, transaction_id: str | None = None) -> DataFrame:
-    """List the steps behind one order, by default the first completed order that has its session."""
+    """Spell out how one particular order came about.
+
+    Without a ``transaction_id``, the first completed order whose session is known serves as an example.
+    """
     raw, sessions = read_table(spark, data_dir, "shop_transactions"), read_table(spark, data_dir, "shop_sessions")
     if transaction_id is None:
         firsts = raw.where(is_completed()).groupBy(*SESSION_KEY).agg(F.min("transaction_id").alias("first"))
@@ -146,11 +162,17 @@ def order_journey(spark: SparkSession, data_dir: str, transaction_id: str | None
 
 
 def order_session_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the referrer, device and length of its session to every order."""
+    """Tell for each order where the buyer came from and what they browsed on, to slice sales by either.
+
+    Every order is returned; ``has_session`` is false where nothing is known.
+    """
     return session_context(read_orders(spark, data_dir), read_table(spark, data_dir, "shop_sessions"))
 
 
 def top_purchase_paths(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Find the most common sequences of page types behind completed orders."""
+    """Rank the routes through the site that buyers take most often, with the revenue of each.
+
+    A route reads like ``home>product_detail>cart``.
+    """
     paths = purchase_paths(read_completed_orders(spark, data_dir), read_table(spark, data_dir, "shop_sessions"))
     return amounts_as_doubles(top(paths, count, "orders", ["path"], "path_rank"))

@@ -47,10 +47,16 @@ def conversion_odds(sessions: DataFrame) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure where sessions begin and how likely each page type is to follow another."""
+    """Map the traffic between page types, to show where visitors enter and where each page sends them.
+
+    The probabilities out of each ``from_page`` add up to 1.
+    """
     return transition_probabilities(read_table(spark, data_dir, "shop_sessions"))
 
 
 def page_conversion_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every referrer and page type the chance that a visitor goes on to confirm an order."""
+    """Value each page type by how likely a purchase is from there, separately for each traffic source.
+
+    Returns how often the type was seen before any confirmation, and that probability.
+    """
     return conversion_odds(read_table(spark, data_dir, "shop_sessions"))

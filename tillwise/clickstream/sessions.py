@@ -125,7 +125,10 @@ def daily_control_totals(raw: DataFrame) -> DataFrame:
 
 
 def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one typed row per session with all nested columns, and return its main fields."""
+    """Store the sessions without copies, with real timestamps and with a referrer for each.
+
+    The table keeps all nested columns; the main fields are returned. No session is dropped.
+    """
     typed = typed_sessions(read_table(spark, data_dir, "shop_sessions")).dropDuplicates(SESSION_KEY)
     return store_sessions(Warehouse(spark, output_dir), CLEAN_SESSIONS, typed).select(
         *SESSION_KEY, "start_time", "end_time", "duration_seconds", "viewed_products", "conversion_status", "referrer"
@@ -133,17 +136,20 @@ def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def page_view_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all sessions into one row per page view."""
+    """Unnest the sessions' page views into a fact table for tools that cannot read lists."""
     return flatten_page_views(read_table(spark, data_dir, "shop_sessions"))
 
 
 def cart_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten all final carts into one priced row per session and product."""
+    """Unnest the sessions' final carts into a fact table that shows what each entry is worth."""
     return flatten_carts(read_table(spark, data_dir, "shop_sessions"))
 
 
 def recent_sessions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """List every user's newest sessions."""
+    """Pick out what each user did last, as an account page would show it.
+
+    ``recency_rank`` 1 is the latest session. Sessions whose start cannot be read are left out.
+    """
     details = ["duration_seconds", "conversion_status"]
     raw = read_table(spark, data_dir, "shop_sessions")
     newest = newest_sessions(unique_sessions(raw, instant("start_time").alias("start_time"), *details), count)
@@ -153,6 +159,9 @@ def recent_sessions(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
 def export_session_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, records_per_file: int = RECORDS_PER_FILE
 ) -> DataFrame:
-    """Export all session rows as JSON files of limited size and return control totals read back from them."""
+    """Hand the raw sessions to other systems as JSON Lines files of a manageable size.
+
+    Returns daily totals computed from the written files, which prove that nothing was lost.
+    """
     raw = read_table(spark, data_dir, "shop_sessions")
     return daily_control_totals(Warehouse(spark, output_dir).write_json("session_export", raw, records_per_file))

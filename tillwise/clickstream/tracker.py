@@ -170,22 +170,31 @@ def measure_dwell(events: DataFrame) -> DataFrame:
 
 
 def assemble_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble tracker events into session records with ordered views, viewed products and the final cart."""
+    """Rebuild whole sessions from the tracker's single events, so that they can be analysed as visits.
+
+    Returns each session's span, its views in order, the products seen and what was left in the cart.
+    """
     return assemble(read_table(spark, data_dir, "page_events"))
 
 
 def classify_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each tracked session converted, abandoned or browsed, and flag carts that reached checkout."""
+    """Work out from its events how far each session got on the way to a purchase.
+
+    ``reached_checkout`` separates the carts given up at the till from those given up earlier.
+    """
     return classify(read_table(spark, data_dir, "page_events"))
 
 
 def price_cart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the carts of converted sessions into priced, completed orders."""
+    """Derive the orders that the tracker saw being paid, with their lines, discount and total."""
     return price_carts(read_table(spark, data_dir, "page_events"))
 
 
 def combined_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store tracked and standalone orders, with their lines, as one table and list them."""
+    """Store one table of sales from both channels: paid carts, and orders that had no session.
+
+    The table holds the lines; the returned list gives their number.
+    """
     events, raw = read_table(spark, data_dir, "page_events"), read_table(spark, data_dir, "shop_transactions")
     stored = store_orders(Warehouse(spark, output_dir), ALL_ORDERS, combine_orders(events, raw))
     line_count = length_of("items").alias("line_count")
@@ -193,5 +202,8 @@ def combined_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out how long each page was viewed."""
+    """Measure time on page from the gaps between events, since the tracker does not report it.
+
+    Returns every page view with its place in the session and its seconds, which are never capped.
+    """
     return measure_dwell(read_table(spark, data_dir, "page_events"))

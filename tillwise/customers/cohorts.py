@@ -38,5 +38,8 @@ def weekly_cohorts(completed: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts of first-time buyers through the weeks after."""
+    """Show whether new buyers stay, by grouping them on the week of their first order.
+
+    Returns a row for each cohort and each later week in which it ordered.
+    """
     return amounts_as_doubles(weekly_cohorts(read_completed_orders(spark, data_dir)))

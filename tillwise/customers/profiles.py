@@ -11,6 +11,7 @@ from tillwise.operators.ranking import top
 from tillwise.sales.categories import read_sold_lines
 from tillwise.sales.orders import read_completed_orders
 from tillwise.sources.charts import Chart
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table
 from tillwise.sources.warehouse import Warehouse
 
@@ -119,13 +120,16 @@ def report_segments(warehouse: Warehouse) -> DataFrame:
 
 
 def clean_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn raw users into a flat, typed table."""
+    """Give users real timestamps and flat geography columns, for tools that cannot read nested data."""
     users = typed_users(read_table(spark, data_dir, "shop_users"))
     return users.select("user_id", "geo_data.*", "registration_date", "last_active")
 
 
 def load_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every user with their lifetime value and their value and frequency tags."""
+    """Refresh the user table, including what each customer is worth and which segments they fall in.
+
+    Returns every registered user; those who never bought have zeros and no tags.
+    """
     users, completed = read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir)
     stored = load_profiles(Warehouse(spark, output_dir), users, completed)
     purchases = [f"lifetime_summary.{name}" for name in PURCHASE_FIELDS]
@@ -134,14 +138,20 @@ def load_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def segment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the profiles and chart each segment's size and mean lifetime spend."""
+    """Chart how many customers carry each tag and what they have spent on average.
+
+    The user table is refreshed first. Returns the chart's data.
+    """
     warehouse = Warehouse(spark, output_dir)
     load_profiles(warehouse, read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir))
     return report_segments(warehouse)
 
 
 def user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge session counts and recent sessions into the stored user table, loading it first if there is none."""
+    """Note in each stored profile how often, and in which sessions lately, the user has browsed.
+
+    Blank profiles are loaded first if none are stored. Returns the browsing fields of every registered user.
+    """
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.has(USERS):
         store_profiles(warehouse, blank_profiles(read_table(spark, data_dir, "shop_users")))
@@ -152,6 +162,14 @@ def user_activity(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def preferred_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the category that each customer buys most often."""
-    return preferred_categories(read_sold_lines(spark, data_dir))
+def preferred_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name each buyer's favourite category, the one on most of their order lines, for targeting offers.
+
+    If a user table is stored, the favourites are also noted in it.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    favourites = preferred_categories(read_sold_lines(spark, data_dir))
+    if warehouse.has(USERS):
+        favourites = materialize(favourites)
+        store_profiles(warehouse, merge_into_profiles(warehouse.read(USERS), favourites))
+    return favourites

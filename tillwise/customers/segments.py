@@ -92,22 +92,34 @@ def has_tag(tag: str) -> Column:
 
 
 def customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the lifetime value of every buyer, including those who have no profile."""
+    """Sum up what every buyer has spent, how often and between which dates.
+
+    Unlike the user table, this includes buyers who have no profile.
+    """
     return amounts_as_doubles(lifetime_values(read_completed_orders(spark, data_dir)))
 
 
 def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the exact spend and order-count boundaries between segments."""
+    """Show what it takes, in money and in orders, to reach the middle and the top segments.
+
+    Returns one row with the 40th and 80th percentile of both measures, found exactly.
+    """
     return amounts_as_doubles(exact_thresholds(lifetime_values(read_completed_orders(spark, data_dir))))
 
 
 def approx_segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the segment boundaries without ranking the buyers."""
+    """Approximate the segment boundaries with a sketch, where a single pass matters more than exactness.
+
+    Each estimate is still some buyer's own value.
+    """
     return amounts_as_doubles(estimated_thresholds(lifetime_values(read_completed_orders(spark, data_dir))))
 
 
 def high_value_customers(spark: SparkSession, data_dir: str, tag: str = "high_value") -> DataFrame:
-    """Extract the audience of registered customers who carry a tag."""
+    """Pull a campaign list: the registered customers who have a given tag.
+
+    Returns each one's state, spend and number of orders.
+    """
     wanted = has_tag(tag)
     audience = tagged_buyers(read_completed_orders(spark, data_dir)).where(wanted)
     registered = audience.join(read_table(spark, data_dir, "shop_users"), "user_id")

@@ -10,6 +10,12 @@ from tillwise.functions.columns import ColumnOrName, column
 _DATE_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
+# Parsing a zone triples the cost of a cast, so "Z" is appended only where the session's own zone is not UTC.
+# No other zone has a zero offset on both of these dates, and the optimizer folds the test into a constant.
+_UTC_SUFFIX = """if(
+    TIMESTAMP '1800-01-01' = TIMESTAMP '1800-01-01T00:00:00Z'
+    AND TIMESTAMP '2020-07-01' = TIMESTAMP '2020-07-01T00:00:00Z', '', 'Z')"""
+
 
 def instant(text: ColumnOrName) -> Column:
     """Parse an ISO-8601 date and time, taken as UTC unless it names a zone; anything else is null.
@@ -19,7 +25,7 @@ def instant(text: ColumnOrName) -> Column:
     """
     text = column(text)
     zoneless, zoned = text.rlike(_DATE_AND_TIME + r"\z"), text.rlike(_DATE_AND_TIME + _ZONE + r"\z")
-    return F.when(zoneless, F.concat(text, F.lit("Z"))).when(zoned, text).try_cast("timestamp")
+    return F.when(zoneless, F.concat(text, F.expr(_UTC_SUFFIX))).when(zoned, text).try_cast("timestamp")
 
 
 def micros(span: timedelta) -> int:

@@ -20,7 +20,7 @@ from tillwise.clickstream import (
 )
 from tillwise.customers import cohorts, profiles, segments
 from tillwise.models import clusters, conversion, embeddings, forecast, recommendations, spend
-from tillwise.plans import batch_analysis, document_store, imports, rebuild
+from tillwise.plans import batch_analysis, document_store, imports, lookups, rebuild
 from tillwise.sales import audit, categories, orders, regions
 from tillwise.streaming import inactivity, matching, monitors, stores, views
 
@@ -137,4 +137,13 @@ TABLE_JOBS = _by_name(
     views.stream_customer_lifetime,
 )
 
-JOBS = {**FILE_JOBS, **TABLE_JOBS}
+# These read what a rebuild stored.
+LOOKUPS = _by_name(
+    lookups.look_up_profile,
+    lookups.look_up_orders,
+    lookups.look_up_sessions,
+    lookups.look_up_product_metrics,
+    lookups.look_up_journey,
+)
+
+JOBS = {**FILE_JOBS, **TABLE_JOBS, **LOOKUPS}

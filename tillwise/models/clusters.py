@@ -1,5 +1,7 @@
 """Customer segments learned by k-means from recency, frequency and spend."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.customers.segments import lifetime_values
 from tillwise.functions.times import utc_day
+from tillwise.parallel import in_parallel
 from tillwise.sales.orders import read_completed_orders
 from tillwise.sources.scratch import materialize_measured
 from tillwise.sources.warehouse import Warehouse
@@ -16,6 +19,9 @@ CLUSTER_CENTRES = "customer_cluster_centres"
 
 MEASURES = ["recency_days", "frequency", "spend"]
 
+# A single start sometimes spends a whole cluster on one outlier, so the best of several is kept.
+_STARTS = 3
+
 # Below this a standard deviation is only the floating-point noise of a constant measure.
 _NO_SPREAD = 1e-12
 
@@ -49,7 +55,9 @@ def cluster_buyers(warehouse: Warehouse, buyers: DataFrame, clusters: int, seed:
     if buyers.isEmpty():
         return buyers.withColumn("cluster", F.lit(0))
     points = buyers.withColumn("features", _standardised_point(buyers))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
+    kmeans = KMeans(k=clusters, maxIter=100, tol=0.005, predictionCol="cluster")
+    starts = [partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(_STARTS)]
+    model = min(in_parallel(warehouse.spark, *starts), key=lambda fitted: fitted.summary.trainingCost)
     warehouse.write_model(CLUSTER_MODEL, model)
 
     assigned = model.transform(points).drop("features")
@@ -64,6 +72,9 @@ def cluster_buyers(warehouse: Warehouse, buyers: DataFrame, clusters: int, seed:
 def customer_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5, seed: int = 1
 ) -> DataFrame:
-    """Learn customer segments from recency, frequency and spend, as an alternative to quantile tags."""
+    """Let the data draw the customer segments, where fixed percentiles would cut through similar buyers.
+
+    Returns every buyer with a dated order, with their three measures and their cluster.
+    """
     buyers = buyer_measures(read_completed_orders(spark, data_dir))
     return cluster_buyers(Warehouse(spark, output_dir), buyers, clusters, seed)

@@ -77,7 +77,10 @@ def score_sessions(model: LogisticRegressionModel, openings: DataFrame) -> DataF
 def conversion_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2026, 3, 15)
 ) -> DataFrame:
-    """Learn from the sessions before the cut-off, save the model and score the later sessions with it."""
+    """Train and save the early conversion predictor, and try it on the sessions from the cut-off on.
+
+    Returns those held-out sessions with the outcome and the predicted probability; the quality is logged.
+    """
     openings = materialize(session_openings(read_table(spark, data_dir, "shop_sessions")))
     is_history = F.col("start_day") < day_literal(cutoff)
     path = Warehouse(spark, output_dir).write_model(CONVERSION_MODEL, fit_conversion(openings.where(is_history)))

@@ -75,6 +75,9 @@ def forecast_revenue(trends: DataFrame, days: int) -> DataFrame:
 def category_sales_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = WEEK
 ) -> DataFrame:
-    """Fit and save each category's trend and weekly pattern, and forecast the next seven days."""
+    """Project each category's revenue over the coming days, for planning stock and staff.
+
+    The fitted coefficients are saved. With under two weeks of history there is no forecast.
+    """
     daily = category_days(read_completed_orders(spark, data_dir), read_table(spark, data_dir, "shop_products"))
     return forecast_revenue(Warehouse(spark, output_dir).write(FORECAST_MODEL, fit_trends(daily)), days)

@@ -102,7 +102,10 @@ def predict_spend(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
 def future_spend_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2026, 3, 1), days: int = 30
 ) -> DataFrame:
-    """Predict what each registered customer spends in the 30 days from the cut-off."""
+    """Estimate each customer's spend after the cut-off, so that effort can go where it will pay.
+
+    The model is saved. Returns every registered user with the prediction and what they really spent.
+    """
     users, sessions = read_table(spark, data_dir, "shop_users"), read_table(spark, data_dir, "shop_sessions")
     activity = activity_by_period(users, read_completed_orders(spark, data_dir), sessions, cutoff, days)
     return predict_spend(Warehouse(spark, output_dir), activity)

@@ -7,32 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero
-from tillwise.operators.components import both_ways
+from tillwise.operators.graphs import both_ways, with_ids
 from tillwise.sources.scratch import materialize, materialize_measured
 
 
 def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01
+    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01
 ) -> tuple[DataFrame, float]:
-    """``(node, community)`` for the ends of undirected edges ``(a, b, weight)``, and the modularity reached.
+    """``(node, community)`` for the ``nodes`` of undirected edges ``(a, b, weight)``, and the modularity reached.
 
     In each sweep, nodes move to the neighbouring community that adds most to modularity. Each community then
     becomes one node of a smaller graph, and so on until a level gains less than ``min_gain``. A level that loses
     is discarded. The first level gets twice the sweeps, because what it joins is never parted again.
     A higher ``resolution`` gives smaller communities.
     """
-    arcs, total = materialize_measured(both_ways(edges), weight=F.sum("weight"))
+    labels = with_ids(nodes).withColumnRenamed("id", "community")
+    arcs, total = materialize_measured(_between_communities(both_ways(edges), labels), weight=F.sum("weight"))
     total_weight = total["weight"] or 1
-    nodes, modularity = _singletons(arcs, resolution, total_weight)
-    labels = nodes.select("node", "community")
+    level, modularity = _singletons(arcs, resolution, total_weight)
     level_sweeps = 2 * sweeps
     while True:
         for _ in range(level_sweeps):
-            nodes = materialize(_moved(arcs, nodes, resolution / total_weight))
-        members = nodes.select("node", "community")
-        contracted = _relabelled(_relabelled(arcs, "node", members), "neighbour", members)
-        arcs = materialize(contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        nodes, reached = _singletons(arcs, resolution, total_weight)
+            level = materialize(_moved(arcs, level, resolution / total_weight))
+        members = level.select("node", "community")
+        parallel_arcs = _between_communities(arcs, members).groupBy("node", "neighbour")
+        arcs = materialize(parallel_arcs.agg(F.sum("weight").alias("weight")))
+        level, reached = _singletons(arcs, resolution, total_weight)
 
         gain = reached - modularity
         if gain > 0:
@@ -56,6 +56,10 @@ def _relabelled(rows: DataFrame, name: str, members: DataFrame) -> DataFrame:
     return rows.join(members.toDF(name, "label"), name).drop(name).withColumnRenamed("label", name)
 
 
+def _between_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
+    return _relabelled(_relabelled(arcs, "node", members), "neighbour", members)
+
+
 def _moved(arcs: DataFrame, nodes: DataFrame, penalty: float) -> DataFrame:
     """The nodes after one sweep. A node stays unless another community is strictly better for it."""
     located = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))

@@ -5,15 +5,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.graphs import both_ways
 from tillwise.sources.scratch import materialize, materialize_measured
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Each undirected edge ``(a, b)`` as two ``(node, neighbour)`` rows, keeping the other columns."""
-    directions = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")]
-    return edges.select("*", F.inline(F.array(*directions))).drop("a", "b")
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the ends of undirected edges ``(a, b)``. Some member names the component.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import or_else
+from tillwise.functions.columns import or_else, sum_or_zero
 from tillwise.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_LANE = 100_000
@@ -24,56 +24,58 @@ def pagerank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     links = _links(edges, nodes).persist()
 
     # A score is what the node received along edges plus an amount that is the same for every node.
-    received = nodes.select("node", "lanes", F.lit(0.0).alias("received")).limit(0)
+    received = nodes.select("id", "lanes", F.lit(0.0).alias("received")).limit(0)
     common = 1 / node_count
     try:
         for _ in range(iterations):
             handed_on = _hand_on(links, received, common, damping)
-            received, total = materialize_measured(handed_on, received=F.sum("received"))
-            common = (1 - (total["received"] or 0.0)) / node_count
+            received, total = materialize_measured(handed_on, received=sum_or_zero("received"))
+            common = (1 - total["received"]) / node_count
     finally:
         links.unpersist()
-    scored = nodes.join(received.drop("lanes"), "node", "left")
-    return scored.select("node", (or_else("received", 0.0) + common).alias("score"))
+    return nodes.join(received, "id", "left").select("node", (or_else("received", 0.0) + common).alias("score"))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
-    """Every node with its outgoing weight and the number of lanes that its edges need."""
+    """Every node with an integer id, its outgoing weight and the number of lanes that its edges need."""
     outgoing = F.when(F.col("target").isNotNull(), F.col("weight"))
     ends = edges.select(F.col("source").alias("node"), outgoing.alias("outgoing")).unionByName(
         edges.select(F.col("target").alias("node")).dropna(), allowMissingColumns=True
     )
-    return ends.groupBy("node").agg(
+    nodes = ends.groupBy("node").agg(
         F.sum("outgoing").alias("outgoing"),
         (F.floor(F.count("outgoing") / EDGES_PER_LANE) + 1).alias("lanes"),
     )
+    return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Edges with their share of the source's score, laid out for the join that every iteration repeats."""
-    targets = nodes.select(F.col("node").alias("target"), F.col("lanes").alias("target_lanes"))
+    targets = nodes.select("node", "id", "lanes").toDF("target", "target_id", "target_lanes")
     return (
-        edges.withColumnRenamed("source", "node")
-        .join(nodes, "node")
+        edges.join(nodes.withColumnRenamed("node", "source"), "source")
         .join(targets, "target")
         .select(
-            "node",
-            F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-            "target",
+            "id",
+            F.pmod(F.xxhash64("target_id"), "lanes").alias("lane"),
+            "target_id",
             "target_lanes",
             (F.col("weight") / F.col("outgoing")).alias("share"),
         )
-        .repartition("node", "lane")
-        .sortWithinPartitions("node", "lane")
+        .repartition("id", "lane")
+        .sortWithinPartitions("id", "lane")
     )
 
 
 def _hand_on(links: DataFrame, received: DataFrame, common: float, damping: float) -> DataFrame:
-    """What each node receives along its incoming edges in one update."""
+    """What each node receives along its incoming edges in one update.
+
+    The common amount is applied after summing, so the stage that scans the edges is compiled only once.
+    """
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-    score = or_else("received", 0.0) + common
+    incoming = sum_or_zero(F.col("received") * F.col("share")) + F.sum("share") * common
     return (
-        links.join(received.select("node", lane, "received"), ["node", "lane"], "left")
-        .groupBy(F.col("target").alias("node"), F.col("target_lanes").alias("lanes"))
-        .agg((F.sum(score * F.col("share")) * damping).alias("received"))
+        links.join(received.select("id", lane, "received"), ["id", "lane"], "left")
+        .groupBy(F.col("target_id").alias("id"), F.col("target_lanes").alias("lanes"))
+        .agg((incoming * damping).alias("received"))
     )

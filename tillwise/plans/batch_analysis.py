@@ -9,7 +9,7 @@ from tillwise.affinity.report import BASELINE, TOP_PAIRS, store_top_pairs
 from tillwise.clickstream.sessions import SESSION_KEY, typed_sessions
 from tillwise.customers.profiles import typed_users
 from tillwise.operators.joins import stack
-from tillwise.plans.parallel import in_parallel
+from tillwise.parallel import in_parallel
 from tillwise.sales.orders import clean_orders, is_completed
 from tillwise.sales.regions import STATE_REVENUE, store_top_states, with_spreads
 from tillwise.sources.delivery import Delivery
@@ -48,7 +48,10 @@ def stored_figures(warehouse: Warehouse) -> DataFrame:
 
 
 def batch_analytics_run(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Analyse a delivery straight from its JSON files and return the figures read back from the results."""
+    """Produce the affinity and regional revenue CSV results straight from a delivery's JSON files.
+
+    It needs no stored tables. Returns every figure, one per row, as read back from the CSV files.
+    """
     delivery, warehouse = Delivery(spark, delivery_dir), Warehouse(spark, output_dir)
     analyse(
         warehouse,

@@ -8,7 +8,7 @@ from tillwise.customers.profiles import USERS, load_profiles
 from tillwise.functions.columns import sum_or_zero
 from tillwise.functions.money import exact
 from tillwise.operators.joins import stack
-from tillwise.plans.parallel import in_parallel
+from tillwise.parallel import in_parallel
 from tillwise.sales.categories import DAILY_SALES, store_daily_sales
 from tillwise.sales.orders import (
     TRANSACTIONS,
@@ -64,7 +64,10 @@ def audit_documents(warehouse: Warehouse) -> DataFrame:
 
 
 def load_document_store(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a delivery's categories, products, users and orders into enriched tables, and audit the load."""
+    """Refresh the product, order and user tables and the daily sales view from a delivery.
+
+    Returns each stored table's row count and money total, to be checked against the shop's own figures.
+    """
     warehouse = Warehouse(spark, output_dir)
     load_documents(Delivery(spark, delivery_dir), warehouse)
     return audit_documents(warehouse)

@@ -21,9 +21,9 @@ from tillwise.clickstream.journeys import JOURNEYS, store_journeys
 from tillwise.clickstream.sessions import SESSION_KEY
 from tillwise.customers.profiles import SEGMENT_CHART, USERS, report_segments
 from tillwise.operators.joins import stack
+from tillwise.parallel import in_parallel
 from tillwise.plans.batch_analysis import analyse, stored_figures
 from tillwise.plans.document_store import load_documents
-from tillwise.plans.parallel import in_parallel
 from tillwise.sales.categories import DAILY_SALES, TREND_CHART, report_trend
 from tillwise.sales.orders import TRANSACTIONS, flatten_orders, is_completed
 from tillwise.sales.regions import STATE_CHART, report_states
@@ -174,7 +174,10 @@ def _account_for(number: int, warehouse: Warehouse) -> DataFrame:
 def full_rebuild(
     spark: SparkSession, delivery_dir: str, output_dir: str | None = None, stage: int | None = None
 ) -> DataFrame:
-    """Run every load, analysis and report on a delivery, or only one stage, and account for each output."""
+    """Bring every table, result and chart up to date with a delivery, or run a single stage.
+
+    This is the nightly run. It returns the thirteen outputs, each with its stage and the rows found in storage.
+    """
     delivery, warehouse = Delivery(spark, delivery_dir), Warehouse(spark, output_dir)
     if stage is not None:
         if stage not in STAGES:

@@ -77,7 +77,10 @@ def reconcile_revenue(orders: DataFrame) -> DataFrame:
 
 
 def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a delivery's control totals: raw rows, distinct sessions and orders, stock and revenue."""
+    """Sum up a delivery in one row, to see at a glance whether it arrived complete.
+
+    Raw row counts include copies, while ``sessions`` and ``orders`` do not. Revenue covers every status.
+    """
     tables = {
         "category_rows": "shop_categories",
         "product_rows": "shop_products",
@@ -98,11 +101,17 @@ def dataset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orders and products whose links, times or amounts the loads would lose or default."""
+    """Measure how dirty the orders and products are, since the loads would paper over it silently.
+
+    Returns eight checks of links, times and amounts, each with the records tested and those that failed.
+    """
     tables = ["shop_users", "shop_products", "shop_categories", "shop_sessions"]
     return audit_integrity(read_orders(spark, data_dir), *[read_table(spark, data_dir, name) for name in tables])
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain day by day why all orders, completed orders and completed lines give different revenues."""
+    """Bridge the revenue figures of the different reports, so that finance can see why they disagree.
+
+    Returns a row per order day. ``unexplained`` is 0 wherever the orders' own amounts add up.
+    """
     return amounts_as_doubles(reconcile_revenue(read_orders(spark, data_dir)))

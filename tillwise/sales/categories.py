@@ -137,29 +137,44 @@ def margin_rollup(lines: DataFrame) -> DataFrame:
 
 
 def daily_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored view of daily revenue, units and orders per category."""
+    """Refresh the small table of sales per day and category that the category charts read.
+
+    Returns it as stored. Undated orders and unknown products appear under null, so the rows add up to all sales.
+    """
     return amounts_as_doubles(store_daily_sales(Warehouse(spark, output_dir), read_sold_lines(spark, data_dir)))
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the revenue of every category name, the ranking from which the charts take their leaders."""
+    """Compare all category names by their revenue over the whole period.
+
+    This is the ranking from which the matrix and the trend chart take their leaders.
+    """
     return amounts_as_doubles(totals_by_name(daily_sales(read_sold_lines(spark, data_dir))))
 
 
 def category_pivot(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
-    """Lay out the leading categories' daily revenue as a date by category matrix."""
+    """Give the best-selling categories a column each and every selling day a row, as a spreadsheet would.
+
+    ``category_names`` says which category each ``revenue_<n>`` column stands for.
+    """
     return amounts_as_doubles(revenue_matrix(materialize(daily_sales(read_sold_lines(spark, data_dir))), top_n))
 
 
 def category_revenue_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top_n: int = 5, points: int = 7
 ) -> DataFrame:
-    """Refresh the daily view and chart the leading categories' revenue with a trailing mean."""
+    """Chart where the best-selling categories are heading, with the daily noise averaged out.
+
+    The daily view is refreshed first. Returns the chart's data: raw and smoothed revenue per day and category.
+    """
     warehouse = Warehouse(spark, output_dir)
     store_daily_sales(warehouse, read_sold_lines(spark, data_dir))
     return report_trend(warehouse, top_n, points)
 
 
 def category_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total revenue and profit by subcategory, by category and overall."""
+    """Show which parts of the catalog earn the profit, with subtotals and a grand total.
+
+    Profit is line revenue times the subcategory's margin. ``level`` tells the three kinds of row apart.
+    """
     return amounts_as_doubles(margin_rollup(read_sold_lines(spark, data_dir)))

@@ -144,7 +144,10 @@ def find_orders(orders: DataFrame, user_id: str | None = None, transaction_id: s
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one typed row per order and quarantine the rows that lack an id or a user."""
+    """Store the orders without copies and with real timestamps, as a base for other work.
+
+    Rows lacking an id or a user go to a quarantine table with the reason. Returns the stored orders.
+    """
     warehouse = Warehouse(spark, output_dir)
     raw = read_table(spark, data_dir, "shop_transactions")
     quarantine_orders(warehouse, raw)
@@ -152,7 +155,10 @@ def clean_transactions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def load_enriched_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store orders with product name, category and margin in every line, so that reports need no join."""
+    """Refresh the order table, whose lines carry product details so that reports need no join.
+
+    Returns the stored orders of every status, with their amounts at the top level.
+    """
     documents = enrich_orders(read_orders(spark, data_dir), read_catalog(spark, data_dir))
     return flatten_orders(store_orders(Warehouse(spark, output_dir), TRANSACTIONS, documents))
 
@@ -160,7 +166,10 @@ def load_enriched_orders(spark: SparkSession, data_dir: str, output_dir: str | N
 def user_order_lookup(
     spark: SparkSession, data_dir: str, user_id: str = "user_000042", transaction_id: str | None = None
 ) -> DataFrame:
-    """Look up one user's orders or, if ``transaction_id`` is given, that order whoever placed it."""
+    """Fetch a customer's order history, as support staff need it.
+
+    If ``transaction_id`` is given, that order is returned instead, whoever placed it.
+    """
     raw = read_table(spark, data_dir, "shop_transactions")
     found = find_orders(raw, user_id if transaction_id is None else None, transaction_id)
     return clean_orders(found).select(

@@ -90,14 +90,21 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def top_state_revenue(spark: SparkSession, data_dir: str, count: int = 10, min_revenue: float = 10_000) -> DataFrame:
-    """Rank the states by completed revenue, and leave users and orders registered as SQL views."""
+    """Show in which states completed orders bring in the most money.
+
+    Returns each leading state's buyers, revenue and mean order. ``users`` and ``transactions`` stay registered as
+    SQL views for follow-up questions.
+    """
     register_views(spark, data_dir)
     leaders = top_states(spark.table("users"), read_completed_orders(spark, data_dir), count, min_revenue)
     return amounts_as_doubles(leaders)
 
 
 def state_revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh the regional revenue result and chart it with region names and spreads."""
+    """Chart the leading states by name, with the figures that tell big spenders from big populations.
+
+    The regional revenue result is refreshed first. Returns the chart's data.
+    """
     warehouse = Warehouse(spark, output_dir)
     store_top_states(warehouse, read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir))
     return report_states(warehouse, read_optional_table(spark, data_dir, "region_names"))

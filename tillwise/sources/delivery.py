@@ -1,10 +1,15 @@
-"""A delivery: the shop's export as a folder of JSON files that each hold one array of records."""
+"""A delivery: the shop's export as a folder of JSON files.
+
+A ``.json`` file holds one array of records and is parsed by one task. The same name ending in ``.jsonl`` holds a
+record per line and can be split, so it is the better form for large exports.
+"""
 
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import stack
 from tillwise.sources import files, schemas
 
 # File name patterns by table. A match may also be a folder of such files.
@@ -32,15 +37,21 @@ class Delivery:
 
     def has(self, table: str) -> bool:
         """Whether the delivery holds a file of this table."""
-        return bool(files.matching(self.spark, self._pattern(table)))
+        return bool(self._matched_patterns(table))
 
     def read(self, table: str) -> DataFrame:
-        """A table under its declared schema, one task per file.
+        """A table under its declared schema.
 
-        Undeclared fields are ignored and values of the wrong type read as null. A file that is not valid
-        JSON reads as a single row of nulls.
+        Undeclared fields are ignored and values of the wrong type read as null. An array file or a line that
+        is not valid JSON reads as a single row of nulls.
         """
-        return self.spark.read.schema(schemas.BY_TABLE[table]).json(self._pattern(table), multiLine=True)
+        patterns = self._matched_patterns(table)
+        if not patterns:
+            raise FileNotFoundError(f"{self.folder} holds no {PATTERNS[table]}")
+        return stack(
+            self.spark.read.json(pattern, schemas.BY_TABLE[table], multiLine=pattern.endswith(".json"))
+            for pattern in patterns
+        )
 
     def write(self, table: str, rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
         """Add a table to the delivery as JSON array files. Fails rather than replace existing files."""
@@ -50,10 +61,15 @@ class Delivery:
 
     def fingerprint(self) -> str:
         """A digest of file names, sizes and times, which changes whenever the delivery does."""
-        patterns = [self._pattern(table) + inside for table in PATTERNS for inside in ("", "/*")]
-        entries = [entry for pattern in patterns for entry in files.matching(self.spark, pattern)]
+        patterns = [pattern for table in PATTERNS for pattern in self._matched_patterns(table)]
+        entries = [files.matching(self.spark, pattern + inside) for pattern in patterns for inside in ("", "/*")]
         return hashlib.sha256(repr(entries).encode()).hexdigest()
 
+    def _matched_patterns(self, table: str) -> list[str]:
+        arrays = self._pattern(table)
+        lines = arrays.removesuffix(".json") + ".jsonl"
+        return [pattern for pattern in (arrays, lines) if files.any_match(self.spark, pattern)]
+
     def _pattern(self, table: str) -> str:
         return f"{self.folder}/{PATTERNS[table]}"
 

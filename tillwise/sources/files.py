@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches anything."""
+    file_system, location = resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob pattern, sorted by path."""
     file_system, location = resolve(spark, pattern)

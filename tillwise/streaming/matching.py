@@ -61,7 +61,10 @@ def _on_days_near(rows: DataFrame, shift: int) -> Column:
 def stream_order_session_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Match completed orders to their sessions, with the time from the session's start to the purchase."""
+    """Pair arriving orders with arriving sessions, to see how soon and from where visitors buy.
+
+    Returns each completed order placed within a day of its session's start.
+    """
     orders = completed_order_stream(spark, data_dir, "session_id", "total")
     sessions = typed_sessions(stream_table(spark, data_dir, "shop_sessions")).select(
         *SESSION_KEY, "start_time", utc_day("start_time").alias("day"), "referrer"

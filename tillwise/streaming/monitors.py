@@ -66,7 +66,10 @@ def apply_product_views(batch: MicroBatch, views: DataFrame) -> None:
 def stream_hourly_funnel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Monitor how many sessions are active, fill a cart, check out and pay in each hour."""
+    """Maintain a live funnel per hour, in which a broken cart or checkout shows up quickly.
+
+    Returns per hour the sessions that were active, added to a cart, saw the checkout and paid.
+    """
     events = event_stream(spark, data_dir)
     return run_stream(events, Warehouse(spark, output_dir), LIVE_FUNNEL, apply_funnel_events, every).drop("hour")
 
@@ -74,7 +77,10 @@ def stream_hourly_funnel(
 def stream_trending_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track the five most viewed products over a six-hour window that moves every hour."""
+    """Maintain a live chart of what is being looked at most.
+
+    Returns the five leading products of each six-hour window; a window starts on every hour.
+    """
     counted = event_stream(spark, data_dir).where(is_on_time() & is_page_view() & is_filled("product_id"))
     views = counted.select("event_id", "hour", "product_id")
     ranking = run_stream(views, Warehouse(spark, output_dir), LIVE_TRENDING, apply_product_views, every)

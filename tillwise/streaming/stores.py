@@ -45,13 +45,19 @@ def ingest_file_stream(warehouse: Warehouse, files: DataFrame, every: str | None
 def stream_session_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Ingest session files as they land, into a table that holds each session once."""
+    """Load each session file on arrival, so that sessions can be queried without waiting for a rebuild.
+
+    Returns the stored sessions, each once, with the file that supplied it.
+    """
     return ingest_file_stream(Warehouse(spark, output_dir), stream_table(spark, data_dir, "session_files"), every)
 
 
 def stream_cell_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Apply a stream of cell writes to a stored wide-column table."""
+    """Mirror the wide-column store from its log of writes.
+
+    Returns every cell with its newest value.
+    """
     writes = stream_table(spark, data_dir, "session_cells").select(*CELL_KEY, "write_id", "cell_value")
     return run_stream(writes, Warehouse(spark, output_dir), LIVE_CELLS, apply_cell_writes, every)

@@ -69,7 +69,10 @@ def apply_purchases(batch: MicroBatch, orders: DataFrame) -> None:
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep the daily category sales view current from a stream of orders."""
+    """Maintain sales per day and category order by order, so that today's figures are always at hand.
+
+    Returns the same rows as a full rebuild of the daily view would.
+    """
     orders = completed_order_stream(spark, data_dir, "items")
     apply = partial(apply_sales, catalog=read_catalog(spark, data_dir))
     return amounts_as_doubles(run_stream(orders, Warehouse(spark, output_dir), LIVE_DAILY_SALES, apply, every))
@@ -78,7 +81,10 @@ def stream_daily_sales(
 def stream_product_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily product views, carts and purchases current from a stream of finished sessions."""
+    """Maintain each product's daily figures session by session.
+
+    Returns the same figures as a full load of the product metrics would.
+    """
     activity = session_activity(stream_table(spark, data_dir, "shop_sessions"))
     metrics = run_stream(activity, Warehouse(spark, output_dir), LIVE_PRODUCT_METRICS, apply_product_activity, every)
     return metrics.select(*METRIC_KEY, *COUNTS, "conversion_rate")
@@ -87,7 +93,10 @@ def stream_product_metrics(
 def stream_customer_lifetime(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Start from blank profiles and merge arriving completed orders into their lifetime summaries."""
+    """Maintain what each registered customer has spent so far, order by order.
+
+    The first run seeds the table with blank profiles. Returns every user's purchase summary.
+    """
     warehouse = Warehouse(spark, output_dir)
     MicroBatch(warehouse, 0).upsert(LIVE_USERS, blank_profiles(read_table(spark, data_dir, "shop_users")), ["user_id"])
     orders = completed_order_stream(spark, data_dir, "total")
