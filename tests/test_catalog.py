@@ -42,6 +42,9 @@ def test_allocation_in_chunks_equals_serving_line_by_line(spark, data_dir, like_
     stocks = {"runs short thrice": 50, "sells out": 40, "plenty": 2**31 - 1, "owed": -2}
     demands = {product: [draw.choice([1, 2, 3, 9, 0, None, 2**30]) for _ in range(60)] for product in stocks}
     demands["runs short thrice"] = [1, 50, 50, 50, 1, 49, 49, 49, 40, 48, 9, 9, 9, 9, 9, 7, 2]
+    for product in map(str, range(40)):
+        stocks[product] = draw.randint(0, 120)
+        demands[product] = [draw.randint(-1, 25) for _ in range(draw.randint(1, 30))]
     folder = data_dir(
         shop_products=[{"product_id": product, "current_stock": stock} for product, stock in stocks.items()],
         shop_transactions=[

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else, sum_or_zero
-from tillwise.sources.scratch import materialize, materialize_measured
+from tillwise.session import shuffle_partitions
+from tillwise.sources.scratch import materialize_measured
 
 EDGES_PER_LANE = 100_000
 
@@ -18,10 +19,11 @@ def pagerank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     A hub's edges are dealt into several lanes, each of which gets a copy of the hub's score, so that no
     task holds them all.
     """
-    edges = materialize(edges)
+    edges, graph = materialize_measured(edges, edges=F.count("*"))
     nodes, size = materialize_measured(_nodes(edges), nodes=F.count("*"))
     node_count = max(size["nodes"], 1)
-    links = _links(edges, nodes).persist()
+    tasks = min(shuffle_partitions(edges.sparkSession), graph["edges"] // EDGES_PER_LANE + 2)
+    links = _links(edges, nodes).repartition(tasks, "id", "lane").sortWithinPartitions("id", "lane").persist()
 
     # A score is what the node received along edges plus an amount that is the same for every node.
     received = nodes.select("id", "lanes", F.lit(0.0).alias("received")).limit(0)
@@ -50,7 +52,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges with their share of the source's score, laid out for the join that every iteration repeats."""
+    """Edges between ids, each with its lane and its share of the source's score."""
     targets = nodes.select("node", "id", "lanes").toDF("target", "target_id", "target_lanes")
     return (
         edges.join(nodes.withColumnRenamed("node", "source"), "source")
@@ -62,8 +64,6 @@ def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "target_lanes",
             (F.col("weight") / F.col("outgoing")).alias("share"),
         )
-        .repartition("id", "lane")
-        .sortWithinPartitions("id", "lane")
     )
 
 

@@ -1,5 +1,7 @@
 """Loading categories, products, users and orders from a delivery into enriched tables."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ def load_documents(delivery: Delivery, warehouse: Warehouse) -> None:
         return store_catalog(warehouse, build_catalog(delivery.read("shop_products"), categories))
 
     # The orders feed both the order table and the quarantine, and their JSON is parsed only once.
-    catalog, raw = in_parallel(warehouse.spark, load_catalog, lambda: materialize(delivery.read("shop_transactions")))
+    parse_orders = partial(materialize, delivery.read_spread("shop_transactions"))
+    catalog, raw = in_parallel(warehouse.spark, load_catalog, parse_orders)
     orders = store_orders(warehouse, TRANSACTIONS, enrich_orders(clean_orders(raw), catalog))
     completed = flatten_orders(orders).where(is_completed())
     in_parallel(

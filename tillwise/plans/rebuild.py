@@ -49,7 +49,7 @@ def _orders(warehouse: Warehouse) -> DataFrame:
 
 def _load_clickstream(delivery: Delivery, warehouse: Warehouse) -> None:
     """Parse the session files once, then fill both wide-column tables from the Parquet copy."""
-    delivered = warehouse.write(DELIVERED_SESSIONS, delivery.read("shop_sessions"))
+    delivered = warehouse.write(DELIVERED_SESSIONS, delivery.read_spread("shop_sessions"))
     if unusable := delivered.where(F.col("session_id").isNull() | F.col("user_id").isNull()).count():
         log.warning("Passing over %d broken session files and records without a session or user", unusable)
     sessions = _sessions(warehouse)
@@ -165,7 +165,7 @@ def _account_for(number: int, warehouse: Warehouse) -> DataFrame:
         )
         for name, read in STAGES[number].outputs.items()
     )
-    account = warehouse.write(f"stage_{number}_row_counts", counts.coalesce(1))
+    account = warehouse.write(f"stage_{number}_row_counts", counts)
     for output in account.take(len(STAGES[number].outputs)):
         log.info("Stage %d: %s has %d rows", number, output.output_name, output.row_count)
     return account

@@ -4,8 +4,6 @@ A ``.json`` file holds one array of records and is parsed by one task. The same
 record per line and can be split, so it is the better form for large exports.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +51,15 @@ class Delivery:
             for pattern in patterns
         )
 
+    def read_spread(self, table: str) -> DataFrame:
+        """A large table that is about to be written down, dealt over all cores if it has fewer files than those.
+
+        Otherwise one task would also write the whole copy, and the next stage would read it in one task again.
+        """
+        rows = self.read(table)
+        has_enough_files = len(rows.inputFiles()) >= self.spark.sparkContext.defaultParallelism
+        return rows if has_enough_files else rows.hint("rebalance", rows.columns[0])
+
     def write(self, table: str, rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
         """Add a table to the delivery as JSON array files. Fails rather than replace existing files."""
         lines = _array_lines(rows, records_per_file)
@@ -62,8 +69,8 @@ class Delivery:
     def fingerprint(self) -> str:
         """A digest of file names, sizes and times, which changes whenever the delivery does."""
         patterns = [pattern for table in PATTERNS for pattern in self._matched_patterns(table)]
-        entries = [files.matching(self.spark, pattern + inside) for pattern in patterns for inside in ("", "/*")]
-        return hashlib.sha256(repr(entries).encode()).hexdigest()
+        listing = self.spark.read.format("binaryFile").load(patterns)
+        return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def _matched_patterns(self, table: str) -> list[str]:
         arrays = self._pattern(table)

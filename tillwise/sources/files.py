@@ -12,7 +12,6 @@ class Entry(NamedTuple):
 
     path: str
     size: int
-    modified: int
     is_file: bool
 
     @property
@@ -42,7 +41,7 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob pattern, sorted by path."""
     file_system, location = resolve(spark, pattern)
     return sorted(
-        Entry(status.getPath().toString(), status.getLen(), status.getModificationTime(), status.isFile())
+        Entry(status.getPath().toString(), status.getLen(), status.isFile())
         for status in file_system.globStatus(location) or []
     )
 

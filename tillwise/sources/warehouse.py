@@ -10,6 +10,7 @@ Nothing is ever deleted; :meth:`Warehouse.superseded` lists what a retention pol
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from uuid import uuid4
@@ -167,8 +168,15 @@ class Warehouse:
         self.publish(name, self._last_number(name) + 1, version)
 
     def _last_number(self, name: str) -> int:
-        notes = files.matching(self.spark, self.path(name, "_versions/*.json"))
-        return int(notes[-1].name.removesuffix(".json")) if notes else 0
+        """Versions are numbered without gaps, so the last is found by bisection, even after years of batches."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._note_path(name, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _note_path(self, name: str, number: int) -> str:
         return self.path(name, f"_versions/{number:010d}.json")
