@@ -59,6 +59,12 @@ def test_a_users_older_sessions_are_discarded_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("recent_sessions"))
 
 
+@pytest.mark.parametrize("job", ["top_state_revenue", "top_purchase_paths"])
+def test_a_top_list_needs_no_global_sort(plan_of, job):
+    plan = plan_of(job)
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_classifying_gathers_no_session_into_a_list(plan_of):
     assert "collect_" not in plan_of("classify_sessions")
 

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from tests.builders import add_file, event, session
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_shop import odd_tables
-from tillwise import plain_sql
+from tillwise import cli, plain_sql
 from tillwise.jobs import TABLE_JOBS
 from tillwise.plans.imports import follow_landing_folder
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import micro_batch
 from tillwise.streaming.inactivity import LIVE_CART_ALERTS, settled_alerts, stream_abandoned_carts, stream_gap_sessions
 from tillwise.streaming.micro_batch import MicroBatch
-from tillwise.streaming.monitors import SET_ASIDE_EVENTS, stream_hourly_funnel
+from tillwise.streaming.monitors import LIVE_FUNNEL, SET_ASIDE_EVENTS, stream_hourly_funnel
+from tillwise.streaming.pace import Pace
 from tillwise.streaming.stores import LIVE_QUARANTINE, LIVE_SESSIONS
 
 STREAMS = [name for name in TABLE_JOBS if name.startswith("stream_")]
@@ -106,12 +107,23 @@ def test_late_and_timeless_events_are_set_aside_once(spark, data_dir, warehouse)
     assert rows_of(warehouse.read(SET_ASIDE_EVENTS), "event_id", "reason") == [(2, "late"), (3, "no event_time")]
 
 
+def test_the_command_line_sets_the_size_of_batches(spark, data_dir, warehouse):
+    folder = data_dir(page_events=[event(1, "page_view", 0)])
+    for event_id in (2, 3):
+        add_file(folder, "page_events", [event(event_id, "payment", event_id)])
+    command = ["stream_hourly_funnel", folder, "--output-dir", warehouse.root, "--files-per-batch", "1"]
+    cli.run(spark, cli.build_parser().parse_args(command))
+    assert len(warehouse.locations(LIVE_FUNNEL)) == 3
+    assert rows_of(warehouse.read(LIVE_FUNNEL), "active_sessions", "paying_sessions") == [(1, 1)]
+
+
 def test_a_landing_folder_is_followed_while_files_arrive(spark, tmp_path, warehouse):
     landing = tmp_path / "landing"
     landing.mkdir()
     assert follow_landing_folder(spark, str(landing), warehouse.root).isEmpty()
 
-    follower = threading.Thread(target=follow_landing_folder, args=(spark, str(landing), warehouse.root, "1 second"))
+    polling = Pace(every="1 second")
+    follower = threading.Thread(target=follow_landing_folder, args=(spark, str(landing), warehouse.root, polling))
     follower.start()
     while follower.is_alive() and not spark.streams.active:
         time.sleep(0.1)

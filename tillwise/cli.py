@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, is_dataclass
 from datetime import date
 from typing import get_args, get_origin
 
@@ -30,7 +31,11 @@ def superseded(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """A required parameter becomes a positional argument and any other an option."""
+    """A required parameter becomes a positional argument, a dataclass an option per field, any other one option."""
+    if is_dataclass(parameter.annotation):
+        for field in inspect.signature(parameter.annotation).parameters.values():
+            _add_parameter(command, field)
+        return
     value_type = next(iter(get_args(parameter.annotation)), parameter.annotation)
     details = {"type": date.fromisoformat if value_type is date else value_type}
     if get_origin(parameter.annotation) is Sequence:
@@ -42,6 +47,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, default=parameter.default, help="default: %(default)s", **details)
 
 
+def _value_of(parameter: inspect.Parameter, arguments: argparse.Namespace) -> object:
+    if is_dataclass(parameter.annotation):
+        return parameter.annotation(*[getattr(arguments, field.name) for field in fields(parameter.annotation)])
+    return getattr(arguments, parameter.name)
+
+
 def _job_parameters(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
@@ -64,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, print the head of its result and remove the scratch folders that it made."""
-    options = {parameter.name: getattr(arguments, parameter.name) for parameter in _job_parameters(arguments.job)}
+    options = {parameter.name: _value_of(parameter, arguments) for parameter in _job_parameters(arguments.job)}
     with temporary_space(spark):
         result = arguments.job(spark, **options)
         if arguments.save:

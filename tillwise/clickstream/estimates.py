@@ -19,7 +19,8 @@ VISITOR_SKETCHES = "daily_visitor_sketches"
 _LOG2_HASHES = 13
 
 _DWELL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 10_000
+# An estimated quantile lies within one two-thousandth of the views from its true position.
+_QUANTILE_ACCURACY = 2000
 
 
 def _user_sketch() -> Column:

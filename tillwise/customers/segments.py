@@ -25,8 +25,8 @@ TAGS = VALUE_TAGS + FREQUENCY_TAGS
 _MEASURES = {"spend": "total_spent", "count": "total_purchases"}
 _BOUNDARIES = {"high": 0.8, "mid": 0.4}
 
-# An estimated boundary lies within one ten-thousandth of the buyers from its true position.
-_SKETCH_ACCURACY = 10_000
+# An estimated boundary lies within one two-thousandth of the buyers from its true position.
+_SKETCH_ACCURACY = 2000
 
 
 def lifetime_values(completed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillwise.sources.delivery import PATTERNS, Delivery
 from tillwise.sources.landing import read_landing_folder, stream_landing_folder
 from tillwise.sources.tables import read_table, table_path
 from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.pace import CATCH_UP, Pace
 from tillwise.streaming.stores import ingest_file_stream
 
 # The columns that every job takes to be filled. Orders are cleaned, and counted, by the jobs themselves.
@@ -42,7 +43,8 @@ def ingest_landing_folder(spark: SparkSession, landing_dir: str, output_dir: str
 
 
 def follow_landing_folder(
-    spark: SparkSession, landing_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Ingest the session files of a folder as they land, into a table that holds each session once."""
-    return ingest_file_stream(Warehouse(spark, output_dir), stream_landing_folder(spark, landing_dir), every)
+    files = stream_landing_folder(spark, landing_dir, pace.files_per_batch)
+    return ingest_file_stream(Warehouse(spark, output_dir), files, pace)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwise.sources import files, schemas
 from tillwise.sources.delivery import PATTERNS
-from tillwise.sources.tables import FILES_PER_BATCH
 
 _PATTERN = PATTERNS["shop_sessions"]
 
@@ -22,9 +21,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return texts.unionByName(spark.createDataFrame(empty, schemas.SESSION_FILES)) if empty else texts
 
 
-def stream_landing_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """One row per non-empty session file, as it lands."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _as_files(reader.text(folder, wholetext=True, pathGlobFilter=_PATTERN))

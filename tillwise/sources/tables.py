@@ -6,8 +6,6 @@ from pyspark.sql.types import StructType
 
 from tillwise.sources import files, schemas
 
-FILES_PER_BATCH = 1000
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a raw table lies."""
@@ -26,9 +24,7 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return no_rows(spark, schemas.BY_TABLE[name])
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """A raw table as a stream of its files, oldest first."""
     # A plain path would have to be a folder; a pattern may also match a single file.
     pattern = f"{data_dir}/{{{name}}}.parquet"

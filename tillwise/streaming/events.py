@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_else
 from tillwise.functions.times import micros, micros_between, slot_number
 from tillwise.sources.tables import stream_table
+from tillwise.streaming.pace import Pace
 
 HOUR = timedelta(hours=1)
 ALLOWED_DELAY = HOUR
 
 
-def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_stream(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     """Arriving tracker events, each with the number of the UTC ``hour`` in which it happened."""
-    return stream_table(spark, data_dir, "page_events").withColumn("hour", slot_number("event_time", HOUR))
+    events = stream_table(spark, data_dir, "page_events", pace.files_per_batch)
+    return events.withColumn("hour", slot_number("event_time", HOUR))
 
 
 def is_on_time() -> Column:

@@ -18,6 +18,7 @@ from tillwise.sources.scratch import materialize, materialize_measured
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.events import ALLOWED_DELAY, event_stream, is_on_time
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
+from tillwise.streaming.pace import CATCH_UP, Pace
 
 LIVE_VISITS = "live_visits"
 LIVE_CART_ALERTS = "live_cart_alerts"
@@ -103,24 +104,24 @@ def settled_alerts(alerts: DataFrame, received_until: Column) -> DataFrame:
 
 
 def stream_gap_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain each user's visits as bursts of activity, independent of the tracker's session ids.
 
     Returns every visit, including those still open, with its span and its numbers of events and views.
     """
-    on_time = event_stream(spark, data_dir).where(is_on_time())
+    on_time = event_stream(spark, data_dir, pace).where(is_on_time())
     events = on_time.select("event_id", "hour", "user_id", "event_time", is_page_view().alias("is_page_view"))
-    return run_stream(events, Warehouse(spark, output_dir), LIVE_VISITS, apply_visit_events, every)
+    return run_stream(events, Warehouse(spark, output_dir), LIVE_VISITS, apply_visit_events, pace)
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Watch for carts that are left alone for half an hour, so that the shopper can be reminded.
 
     Returns an alert for each such cart update. :func:`settled_alerts` selects those that can no longer change.
     """
-    relevant = event_stream(spark, data_dir).where(is_on_time() & (is_cart_update() | is_payment()))
+    relevant = event_stream(spark, data_dir, pace).where(is_on_time() & (is_cart_update() | is_payment()))
     events = relevant.select(*EVENT_ORDER, "hour", *SESSION_KEY, is_payment().alias("is_payment"), "quantity")
-    return run_stream(events, Warehouse(spark, output_dir), LIVE_CART_ALERTS, apply_cart_events, every)
+    return run_stream(events, Warehouse(spark, output_dir), LIVE_CART_ALERTS, apply_cart_events, pace)

@@ -11,6 +11,7 @@ from tillwise.operators.joins import salted_join, stack
 from tillwise.sources.tables import stream_table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.micro_batch import MicroBatch, in_periods_of, run_stream
+from tillwise.streaming.pace import CATCH_UP, Pace
 from tillwise.streaming.views import completed_order_stream
 
 LIVE_MATCHES = "live_order_sessions"
@@ -59,15 +60,15 @@ def _on_days_near(rows: DataFrame, shift: int) -> Column:
 
 
 def stream_order_session_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Pair arriving orders with arriving sessions, to see how soon and from where visitors buy.
 
     Returns each completed order placed within a day of its session's start.
     """
-    orders = completed_order_stream(spark, data_dir, "session_id", "total")
-    sessions = typed_sessions(stream_table(spark, data_dir, "shop_sessions")).select(
+    orders = completed_order_stream(spark, data_dir, pace, "session_id", "total")
+    sessions = typed_sessions(stream_table(spark, data_dir, "shop_sessions", pace.files_per_batch)).select(
         *SESSION_KEY, "start_time", utc_day("start_time").alias("day"), "referrer"
     )
     arrivals = stack([orders.select(F.struct("*").alias("order")), sessions.select(F.struct("*").alias("session"))])
-    return run_stream(arrivals, Warehouse(spark, output_dir), LIVE_MATCHES, apply_arrivals, every)
+    return run_stream(arrivals, Warehouse(spark, output_dir), LIVE_MATCHES, apply_arrivals, pace)

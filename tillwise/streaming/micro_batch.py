@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.ranking import latest_per_key
 from tillwise.sources.scratch import materialize, temporary_space
 from tillwise.sources.warehouse import BATCH, DELETED, Version, Warehouse
+from tillwise.streaming.pace import Pace
 
 # Every 8 batches become one folder, every 8 of those one folder, and so on.
 MERGE_FACTOR = 8
@@ -141,24 +142,15 @@ def in_periods_of(rows: DataFrame, period: str) -> Column:
 
 
 def run_stream(
-    source: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[MicroBatch, DataFrame], None],
-    every: str | None = None,
+    source: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[MicroBatch, DataFrame], None], pace: Pace
 ) -> DataFrame:
-    """Feed a stream to ``apply``, resuming where the last run stopped, and return the table ``name``.
-
-    By default this works through the input that is there and returns. With an interval such as
-    ``every="1 minute"`` it keeps polling until the query is stopped.
-    """
+    """Feed a stream to ``apply``, resuming where the last run stopped, and then return the table ``name``."""
 
     def process(rows: DataFrame, batch_id: int) -> None:
         with temporary_space(warehouse.spark):
             apply(MicroBatch(warehouse, batch_id + 1), rows)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.foreachBatch(process).trigger(**trigger)
+    writer = source.writeStream.foreachBatch(process).trigger(**pace.trigger)
     writer.option("checkpointLocation", warehouse.path(name, "_checkpoint")).start().awaitTermination()
     if warehouse.has(name):
         return warehouse.read(name)

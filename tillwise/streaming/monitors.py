@@ -11,6 +11,7 @@ from tillwise.operators.ranking import top_per_key
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.events import event_stream, hour_start, is_on_time
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
+from tillwise.streaming.pace import CATCH_UP, Pace
 
 LIVE_FUNNEL = "live_hourly_funnel"
 SET_ASIDE_EVENTS = "live_set_aside_events"
@@ -64,24 +65,24 @@ def apply_product_views(batch: MicroBatch, views: DataFrame) -> None:
 
 
 def stream_hourly_funnel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain a live funnel per hour, in which a broken cart or checkout shows up quickly.
 
     Returns per hour the sessions that were active, added to a cart, saw the checkout and paid.
     """
-    events = event_stream(spark, data_dir)
-    return run_stream(events, Warehouse(spark, output_dir), LIVE_FUNNEL, apply_funnel_events, every).drop("hour")
+    events = event_stream(spark, data_dir, pace)
+    return run_stream(events, Warehouse(spark, output_dir), LIVE_FUNNEL, apply_funnel_events, pace).drop("hour")
 
 
 def stream_trending_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain a live chart of what is being looked at most.
 
     Returns the five leading products of each six-hour window; a window starts on every hour.
     """
-    counted = event_stream(spark, data_dir).where(is_on_time() & is_page_view() & is_filled("product_id"))
+    counted = event_stream(spark, data_dir, pace).where(is_on_time() & is_page_view() & is_filled("product_id"))
     views = counted.select("event_id", "hour", "product_id")
-    ranking = run_stream(views, Warehouse(spark, output_dir), LIVE_TRENDING, apply_product_views, every)
+    ranking = run_stream(views, Warehouse(spark, output_dir), LIVE_TRENDING, apply_product_views, pace)
     return ranking.select("window_start", "trend_rank", "product_id", "views")

@@ -14,6 +14,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import stream_table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
+from tillwise.streaming.pace import CATCH_UP, Pace
 
 LIVE_SESSIONS = "live_sessions"
 LIVE_QUARANTINE = "live_session_quarantine"
@@ -35,29 +36,31 @@ def apply_cell_writes(batch: MicroBatch, writes: DataFrame) -> None:
     batch.upsert(LIVE_CELLS, latest_per_key(writes, CELL_KEY, ["write_id"]), CELL_KEY, ["write_id"])
 
 
-def ingest_file_stream(warehouse: Warehouse, files: DataFrame, every: str | None = None) -> DataFrame:
+def ingest_file_stream(warehouse: Warehouse, files: DataFrame, pace: Pace) -> DataFrame:
     """Ingest a stream of ``(file_name, content)`` and list the stored sessions."""
-    sessions = run_stream(files, warehouse, LIVE_SESSIONS, apply_session_files, every)
+    sessions = run_stream(files, warehouse, LIVE_SESSIONS, apply_session_files, pace)
     views = length_of("page_views").alias("page_view_count")
     return sessions.select(*SESSION_KEY, "file_name", "start_time", "referrer", views)
 
 
 def stream_session_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load each session file on arrival, so that sessions can be queried without waiting for a rebuild.
 
     Returns the stored sessions, each once, with the file that supplied it.
     """
-    return ingest_file_stream(Warehouse(spark, output_dir), stream_table(spark, data_dir, "session_files"), every)
+    files = stream_table(spark, data_dir, "session_files", pace.files_per_batch)
+    return ingest_file_stream(Warehouse(spark, output_dir), files, pace)
 
 
 def stream_cell_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Mirror the wide-column store from its log of writes.
 
     Returns every cell with its newest value.
     """
-    writes = stream_table(spark, data_dir, "session_cells").select(*CELL_KEY, "write_id", "cell_value")
-    return run_stream(writes, Warehouse(spark, output_dir), LIVE_CELLS, apply_cell_writes, every)
+    writes = stream_table(spark, data_dir, "session_cells", pace.files_per_batch)
+    cells = run_stream(writes, Warehouse(spark, output_dir), LIVE_CELLS, apply_cell_writes, pace)
+    return cells.select(*CELL_KEY, "write_id", "cell_value")

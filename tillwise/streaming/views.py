@@ -21,15 +21,17 @@ from tillwise.sales.orders import is_completed, order_lines, typed_orders
 from tillwise.sources.tables import read_table, stream_table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
+from tillwise.streaming.pace import CATCH_UP, Pace
 
 LIVE_DAILY_SALES = "live_daily_sales"
 LIVE_PRODUCT_METRICS = "live_product_metrics"
 LIVE_USERS = "live_users"
 
 
-def completed_order_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def completed_order_stream(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
     """Arriving completed orders, copies included, with their id, user, time, day and the given columns."""
-    orders = typed_orders(stream_table(spark, data_dir, "shop_transactions")).where(is_completed())
+    arriving = stream_table(spark, data_dir, "shop_transactions", pace.files_per_batch)
+    orders = typed_orders(arriving).where(is_completed())
     return orders.select("transaction_id", "user_id", "order_time", utc_day("order_time").alias("day"), *columns)
 
 
@@ -67,31 +69,31 @@ def apply_purchases(batch: MicroBatch, orders: DataFrame) -> None:
 
 
 def stream_daily_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain sales per day and category order by order, so that today's figures are always at hand.
 
     Returns the same rows as a full rebuild of the daily view would.
     """
-    orders = completed_order_stream(spark, data_dir, "items")
+    orders = completed_order_stream(spark, data_dir, pace, "items")
     apply = partial(apply_sales, catalog=read_catalog(spark, data_dir))
-    return amounts_as_doubles(run_stream(orders, Warehouse(spark, output_dir), LIVE_DAILY_SALES, apply, every))
+    return amounts_as_doubles(run_stream(orders, Warehouse(spark, output_dir), LIVE_DAILY_SALES, apply, pace))
 
 
 def stream_product_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain each product's daily figures session by session.
 
     Returns the same figures as a full load of the product metrics would.
     """
-    activity = session_activity(stream_table(spark, data_dir, "shop_sessions"))
-    metrics = run_stream(activity, Warehouse(spark, output_dir), LIVE_PRODUCT_METRICS, apply_product_activity, every)
+    activity = session_activity(stream_table(spark, data_dir, "shop_sessions", pace.files_per_batch))
+    metrics = run_stream(activity, Warehouse(spark, output_dir), LIVE_PRODUCT_METRICS, apply_product_activity, pace)
     return metrics.select(*METRIC_KEY, *COUNTS, "conversion_rate")
 
 
 def stream_customer_lifetime(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain what each registered customer has spent so far, order by order.
 
@@ -99,6 +101,6 @@ def stream_customer_lifetime(
     """
     warehouse = Warehouse(spark, output_dir)
     MicroBatch(warehouse, 0).upsert(LIVE_USERS, blank_profiles(read_table(spark, data_dir, "shop_users")), ["user_id"])
-    orders = completed_order_stream(spark, data_dir, "total")
-    profiles = run_stream(orders, warehouse, LIVE_USERS, apply_purchases, every)
+    orders = completed_order_stream(spark, data_dir, pace, "total")
+    profiles = run_stream(orders, warehouse, LIVE_USERS, apply_purchases, pace)
     return amounts_as_doubles(profiles.select("user_id", *[f"lifetime_summary.{name}" for name in PURCHASE_FIELDS]))
