@@ -155,6 +155,17 @@ def test_future_spend_ignores_what_follows_the_cutoff(spark, tmp_path):
     assert predictions[2] == [("idle", 0), ("u1", 0), ("u2", 0)]
 
 
+def test_one_huge_order_does_not_upset_the_ranking_of_other_users(spark, data_dir):
+    habits = {"daily": 1, "weekly": 7, "monthly": 28}
+    days = [(name, day) for name, step in habits.items() for day in range(0, 54, step)]
+    orders = [order(f"{name}{day}", name, timestamp=at(days=day)) for name, day in days]
+    orders.append(order("huge", "newcomer", 1e9, timestamp=at(days=50)))
+    folder = data_dir(shop_users=[user(name) for name in [*habits, "newcomer"]], shop_transactions=orders)
+    spend = dict(rows_of(future_spend_model(spark, folder), "user_id", "predicted_spend"))
+    assert spend["daily"] > spend["weekly"] > spend["monthly"]
+    assert spend["daily"] == pytest.approx(300, rel=0.25)
+
+
 def test_the_forecast_equals_a_least_squares_solver(spark, odd_dir):
     daily = exact_rows(odd_dir, "SELECT category_id, sale_date, revenue FROM daily_sales WHERE COLUMNS(*) IS NOT NULL")
     revenue = {(category, day.toordinal()): amount for category, day, amount in daily}

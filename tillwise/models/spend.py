@@ -1,7 +1,9 @@
 """What each customer will spend in the coming weeks.
 
-The model learns on the last period before the cut-off: from what users had done before that period, what did
-they spend in it? It is then applied to everything known at the cut-off, so no later data can leak in.
+Spend is the expected number of orders times the user's usual order value. Modelling the two apart keeps one huge
+order from bending everyone's prediction. The number of orders is learned on the last period before the cut-off,
+from what users had done before that period. The model is then applied to everything known at the cut-off, so no
+later data can leak in.
 """
 
 import logging
@@ -17,6 +19,7 @@ from tillwise.functions.columns import sum_or_zero
 from tillwise.functions.money import exact
 from tillwise.functions.times import day_literal, instant, utc_day
 from tillwise.operators.joins import stack
+from tillwise.operators.quantiles import order_statistics
 from tillwise.sales.orders import read_completed_orders
 from tillwise.sources.scratch import materialize_measured
 from tillwise.sources.tables import read_table
@@ -24,10 +27,15 @@ from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-SPEND_MODEL = "future_spend_model"
+ORDER_COUNT_MODEL = "future_order_count_model"
+ORDER_VALUE_PRIOR = "future_order_value_prior"
 
 _SIGNALS = ["sessions", "orders", "spend"]
 
+# A user's mean order value is drawn towards the shop's as if they had also placed this many typical orders.
+_PRIOR_ORDERS = 10
+_OUTLIER_FACTOR = 5
+
 
 def activity_by_period(
     users: DataFrame, completed: DataFrame, sessions: DataFrame, cutoff: date, days: int
@@ -67,10 +75,28 @@ def _usual_activity(signal: str, periods: list[str], shop: dict[str, float]) ->
 
 
 def _with_features(activity: DataFrame, periods: list[str], shop: dict[str, float]) -> DataFrame:
-    usual = {signal: _usual_activity(signal, periods, shop) for signal in _SIGNALS}
-    # Spend varies more the more active a user is; unweighted, one shared account would decide the fit.
-    weight = 1 / (1 + usual["sessions"] + usual["orders"])
-    return activity.withColumns({"features": array_to_vector(F.array(*usual.values())), "weight": weight})
+    usual = [_usual_activity(signal, periods, shop) for signal in ("sessions", "orders")]
+    # Orders vary more the more active a user is; unweighted, one shared account would decide the fit.
+    return activity.withColumns({"features": array_to_vector(F.array(*usual)), "weight": 1 / (1 + sum(usual))})
+
+
+def _so_far(signal: str) -> Column:
+    return F.col(f"early_{signal}") + F.col(f"last_{signal}")
+
+
+def _typical_order_value(activity: DataFrame) -> float:
+    """The shop's mean order value, in which no buyer's mean counts for more than a few times the median."""
+    value = exact(F.try_divide(_so_far("spend"), _so_far("orders")))
+    buyers = activity.select(_so_far("orders").alias("orders"), value.alias("value")).where(F.col("value") > 0)
+    median = order_statistics(buyers, ["value"], [0.5]).first()
+    if median is None:
+        return 0.0
+    tempered = F.least("value", F.lit(median.value * _OUTLIER_FACTOR))
+    return buyers.agg(F.sum(tempered * F.col("orders")) / F.sum("orders")).first()[0]
+
+
+def _usual_order_value(typical: float) -> Column:
+    return F.greatest((_so_far("spend") + _PRIOR_ORDERS * typical) / (_so_far("orders") + _PRIOR_ORDERS), F.lit(0.0))
 
 
 def predict_spend(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
@@ -81,11 +107,14 @@ def predict_spend(warehouse: Warehouse, activity: DataFrame) -> DataFrame:
     if not shop["users"]:
         return activity.select("user_id", actual, F.lit(0.0).alias("predicted_spend"))
 
-    regression = LinearRegression(labelCol="last_spend", weightCol="weight", solver="normal", regParam=1.0)
-    path = warehouse.write_model(SPEND_MODEL, regression.fit(_with_features(activity, ["early"], shop)))
-    scored = LinearRegressionModel.load(path).transform(_with_features(activity, ["early", "last"], shop))
-    predicted = F.greatest("prediction", F.lit(0.0))
+    regression = LinearRegression(labelCol="last_orders", weightCol="weight", solver="normal", regParam=0.02)
+    path = warehouse.write_model(ORDER_COUNT_MODEL, regression.fit(_with_features(activity, ["early"], shop)))
+    typical = _typical_order_value(activity)
+    prior = [F.lit(typical).alias("order_value"), F.lit(_PRIOR_ORDERS).alias("orders")]
+    warehouse.write(ORDER_VALUE_PRIOR, warehouse.spark.range(1).select(*prior))
 
+    scored = LinearRegressionModel.load(path).transform(_with_features(activity, ["early", "last"], shop))
+    predicted = F.greatest("prediction", F.lit(0.0)) * _usual_order_value(typical)
     quality = scored.agg(
         F.sum(predicted),
         F.sum("next_spend"),
