@@ -18,7 +18,13 @@ from tillwise.jobs import TABLE_JOBS
 from tillwise.plans.imports import follow_landing_folder
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import micro_batch
-from tillwise.streaming.inactivity import LIVE_CART_ALERTS, settled_alerts, stream_abandoned_carts, stream_gap_sessions
+from tillwise.streaming.inactivity import (
+    LIVE_CART_ALERTS,
+    LIVE_VISITS,
+    settled_alerts,
+    stream_abandoned_carts,
+    stream_gap_sessions,
+)
 from tillwise.streaming.micro_batch import MicroBatch
 from tillwise.streaming.monitors import LIVE_FUNNEL, SET_ASIDE_EVENTS, stream_hourly_funnel
 from tillwise.streaming.pace import Pace
@@ -74,6 +80,18 @@ def test_merging_keeps_folders_few_and_rows_right(spark, warehouse, monkeypatch)
         folders.append(len(warehouse.locations("table")))
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
     assert rows_of(warehouse.read("table")) == [(0, 8), (1, 9), (2, 10), (3, 7)]
+    assert len(warehouse.superseded("table")) == 8
+    with pytest.raises(RuntimeError, match="ahead of its stream's checkpoint"):
+        MicroBatch(warehouse, 1).upsert("table", rows, ["key"])
+
+
+def test_a_streams_memory_lies_inside_its_output(spark, data_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(micro_batch, "MERGE_FACTOR", 2)
+    folder = data_dir(page_events=[event(1, "page_view", 0)])
+    add_file(folder, "page_events", [event(2, "page_view", 1)])
+    stream_gap_sessions(spark, folder, warehouse.root, Pace(files_per_batch=1))
+    assert warehouse.names() == [LIVE_VISITS]
+    assert ["/state/" in path for path in warehouse.superseded(LIVE_VISITS)] == [False, True]
 
 
 def test_an_event_out_of_order_joins_two_visits(spark, data_dir, warehouse):

@@ -34,6 +34,7 @@ _SIGNALS = ["sessions", "orders", "spend"]
 
 # A user's mean order value is drawn towards the shop's as if they had also placed this many typical orders.
 _PRIOR_ORDERS = 10
+# In the shop's own mean, a buyer counts with at most this multiple of the median order value.
 _OUTLIER_FACTOR = 5
 
 
@@ -85,7 +86,7 @@ def _so_far(signal: str) -> Column:
 
 
 def _typical_order_value(activity: DataFrame) -> float:
-    """The shop's mean order value, in which no buyer's mean counts for more than a few times the median."""
+    """The shop's mean order value, tempered against outliers."""
     value = exact(F.try_divide(_so_far("spend"), _so_far("orders")))
     buyers = activity.select(_so_far("orders").alias("orders"), value.alias("value")).where(F.col("value") > 0)
     median = order_statistics(buyers, ["value"], [0.5]).first()

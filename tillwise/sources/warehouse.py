@@ -34,6 +34,11 @@ _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSp
 _CSV_READ = {**_CSV, "multiLine": "true", "nullValue": "\uffff"}
 
 
+def state_table(output: str, part: str) -> str:
+    """The name of a table that only serves ``output``. It lies inside that output's folder and goes with it."""
+    return f"{output}/state/{part}"
+
+
 @dataclass(frozen=True)
 class Version:
     """What an output consists of. With ``keys``, the row that is last by ``precedence`` stands for its key."""
@@ -121,7 +126,10 @@ class Warehouse:
         version = self.current(name)
         in_use = version.folders if version else ()
         folders = files.matching(self.spark, self.path(name, "data-*"))
-        return [folder.path for folder in folders if folder.name not in in_use]
+        unused = [folder.path for folder in folders if folder.name not in in_use]
+        for part in files.matching(self.spark, f"{self.root}/{state_table(name, '*')}"):
+            unused += self.superseded(state_table(name, part.name))
+        return unused
 
     def path(self, name: str, folder: str) -> str:
         """The full path of one of an output's folders."""

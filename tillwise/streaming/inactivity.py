@@ -15,7 +15,7 @@ from tillwise.functions.columns import or_else
 from tillwise.functions.times import shifted, slot_number
 from tillwise.operators.ordered import ordered_scan
 from tillwise.sources.scratch import materialize, materialize_measured
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, state_table
 from tillwise.streaming.events import ALLOWED_DELAY, event_stream, is_on_time
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
 from tillwise.streaming.pace import CATCH_UP, Pace
@@ -26,7 +26,7 @@ LIVE_CART_ALERTS = "live_cart_alerts"
 SILENCE = timedelta(minutes=30)
 
 _VISIT_KEY = ["user_id", "visit_start"]
-_CART_EVENTS = f"{LIVE_CART_ALERTS}_events"
+_CART_EVENTS = state_table(LIVE_CART_ALERTS, "events")
 
 
 def activity_spans(events: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def merge_into_visits(spans: DataFrame) -> DataFrame:
 
 def apply_visit_events(batch: MicroBatch, events: DataFrame) -> None:
     """Extend, join or open visits with the new events."""
-    spans = activity_spans(batch.first_seen(f"{LIVE_VISITS}_events", events, ["event_id"], "hour"))
+    spans = activity_spans(batch.first_seen(state_table(LIVE_VISITS, "events"), events, ["event_id"], "hour"))
     if not batch.has_stored(LIVE_VISITS):
         batch.upsert(LIVE_VISITS, merge_into_visits(spans), _VISIT_KEY)
         return

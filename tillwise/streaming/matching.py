@@ -9,15 +9,15 @@ from tillwise.clickstream.sessions import SESSION_KEY, typed_sessions
 from tillwise.functions.times import micros, micros_between, seconds_between, utc_day
 from tillwise.operators.joins import salted_join, stack
 from tillwise.sources.tables import stream_table
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, state_table
 from tillwise.streaming.micro_batch import MicroBatch, in_periods_of, run_stream
 from tillwise.streaming.pace import CATCH_UP, Pace
 from tillwise.streaming.views import completed_order_stream
 
 LIVE_MATCHES = "live_order_sessions"
 
-_ORDERS = f"{LIVE_MATCHES}_orders"
-_SESSIONS = f"{LIVE_MATCHES}_sessions"
+_ORDERS = state_table(LIVE_MATCHES, "orders")
+_SESSIONS = state_table(LIVE_MATCHES, "sessions")
 _MAX_DELAY = timedelta(hours=24)
 
 

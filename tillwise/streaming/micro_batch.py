@@ -37,9 +37,7 @@ class MicroBatch:
         """Whether the table existed before this batch."""
         return self._previous(name) is not None
 
-    def stored(
-        self, name: str, where: Column | None = None, among: DataFrame | None = None
-    ) -> DataFrame:
+    def stored(self, name: str, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """An existing table as it was before this batch.
 
         ``among`` keeps the rows that equal one of its rows in all its columns, which must be key columns.
@@ -101,6 +99,8 @@ class MicroBatch:
         if version is None:
             numbered = rows.withColumn(BATCH, F.lit(self.number).cast("long"))
             version = self._publish(name, numbered, keys, [*precedence, BATCH], sort_by)
+        elif self.warehouse.version(name, self.number + 1):
+            raise RuntimeError(f"{name} is ahead of its stream's checkpoint; start again in a new output folder")
         newest = self.warehouse.scan(name, Version(version.folders[-1:], schema=version.schema))
         return newest.where(F.col(BATCH) == self.number).drop(BATCH, DELETED)
 

@@ -8,7 +8,7 @@ from tillwise.clickstream.tracker import is_cart_update, is_checkout_view, is_pa
 from tillwise.functions.columns import is_filled
 from tillwise.functions.times import utc_day
 from tillwise.operators.ranking import top_per_key
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, state_table
 from tillwise.streaming.events import event_stream, hour_start, is_on_time
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
 from tillwise.streaming.pace import CATCH_UP, Pace
@@ -35,7 +35,7 @@ def apply_funnel_events(batch: MicroBatch, events: DataFrame) -> None:
     }
     reached = F.array_compact(F.array(*[F.when(applies, name) for name, applies in stages.items()]))
     marks = events.where(is_on_time()).select("hour", *SESSION_KEY, F.explode(reached).alias("stage"))
-    fresh = batch.first_seen(f"{LIVE_FUNNEL}_sessions", marks, marks.columns, "hour")
+    fresh = batch.first_seen(state_table(LIVE_FUNNEL, "sessions"), marks, marks.columns, "hour")
     increments = fresh.groupBy("hour").agg(*[F.count_if(F.col("stage") == name).alias(name) for name in stages])
     totals = batch.running_totals(LIVE_FUNNEL, increments, ["hour"])
     batch.upsert(LIVE_FUNNEL, totals.select(hour_start().alias("window_start"), "*"), ["hour"])
@@ -46,8 +46,8 @@ def apply_product_views(batch: MicroBatch, views: DataFrame) -> None:
 
     Counts only grow, so a window's new leaders are among its old leaders and the products that just changed.
     """
-    counts_table, keys = f"{LIVE_TRENDING}_counts", ["hour", "product_id"]
-    fresh = batch.first_seen(f"{LIVE_TRENDING}_events", views, ["event_id"], "hour")
+    counts_table, keys = state_table(LIVE_TRENDING, "counts"), ["hour", "product_id"]
+    fresh = batch.first_seen(state_table(LIVE_TRENDING, "events"), views, ["event_id"], "hour")
     # Views are counted per hour before they fan out to the windows that cover that hour.
     increments = (
         fresh.groupBy(*keys)

@@ -19,7 +19,7 @@ from tillwise.functions.times import utc_day
 from tillwise.sales.categories import DAILY_KEY, daily_sales
 from tillwise.sales.orders import is_completed, order_lines, typed_orders
 from tillwise.sources.tables import read_table, stream_table
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Warehouse, state_table
 from tillwise.streaming.micro_batch import MicroBatch, run_stream
 from tillwise.streaming.pace import CATCH_UP, Pace
 
@@ -37,7 +37,7 @@ def completed_order_stream(spark: SparkSession, data_dir: str, pace: Pace, *colu
 
 def apply_sales(batch: MicroBatch, orders: DataFrame, catalog: DataFrame) -> None:
     """Add new orders to the days and categories that they touch."""
-    fresh = batch.first_seen(f"{LIVE_DAILY_SALES}_orders", orders, ["transaction_id"], "day")
+    fresh = batch.first_seen(state_table(LIVE_DAILY_SALES, "orders"), orders, ["transaction_id"], "day")
     increments = daily_sales(with_product_details(order_lines(fresh), catalog))
     batch.upsert(LIVE_DAILY_SALES, batch.running_totals(LIVE_DAILY_SALES, increments, DAILY_KEY), DAILY_KEY)
 
@@ -45,14 +45,14 @@ def apply_sales(batch: MicroBatch, orders: DataFrame, catalog: DataFrame) -> Non
 def apply_product_activity(batch: MicroBatch, activity: DataFrame) -> None:
     """Add new sessions to the product days that they touch."""
     keys = ["metric_date", "product_id"]
-    fresh = batch.first_seen(f"{LIVE_PRODUCT_METRICS}_sessions", activity, SESSION_KEY, "metric_date")
+    fresh = batch.first_seen(state_table(LIVE_PRODUCT_METRICS, "sessions"), activity, SESSION_KEY, "metric_date")
     totals = batch.running_totals(LIVE_PRODUCT_METRICS, count_activity(fresh, keys), keys)
     batch.upsert(LIVE_PRODUCT_METRICS, with_conversion_rate(totals), keys)
 
 
 def apply_purchases(batch: MicroBatch, orders: DataFrame) -> None:
     """Add new orders to their buyers' stored profiles. Buyers without a profile are passed over."""
-    fresh = batch.first_seen(f"{LIVE_USERS}_orders", orders, ["transaction_id"], "day")
+    fresh = batch.first_seen(state_table(LIVE_USERS, "orders"), orders, ["transaction_id"], "day")
     buyers = batch.stored(LIVE_USERS, among=fresh.select("user_id"))
     so_far = F.col("lifetime_summary")
     spent = so_far["total_spent"] + F.col("total_spent")
@@ -100,7 +100,9 @@ def stream_customer_lifetime(
     The first run seeds the table with blank profiles. Returns every user's purchase summary.
     """
     warehouse = Warehouse(spark, output_dir)
-    MicroBatch(warehouse, 0).upsert(LIVE_USERS, blank_profiles(read_table(spark, data_dir, "shop_users")), ["user_id"])
+    if not warehouse.has(LIVE_USERS):
+        seed = blank_profiles(read_table(spark, data_dir, "shop_users"))
+        MicroBatch(warehouse, 0).upsert(LIVE_USERS, seed, ["user_id"])
     orders = completed_order_stream(spark, data_dir, pace, "total")
     profiles = run_stream(orders, warehouse, LIVE_USERS, apply_purchases, pace)
     return amounts_as_doubles(profiles.select("user_id", *[f"lifetime_summary.{name}" for name in PURCHASE_FIELDS]))
