@@ -14,7 +14,7 @@ CLUTTER = {
     "footer": "footer foot contentinfo copyright colophon legal imprint",
     "sidebar": "aside sidebar side widget widgets rail complementary",
     "notice": "cookie cookies consent gdpr notice alert modal popup overlay dialog disclaimer paywall notification",
-    "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo promotion cta",
+    "advert": "ad ads advert adverts advertisement advertising adsbygoogle adslot sponsor sponsored promo promotion",
     "form": "form search newsletter subscribe subscription signup login",
     "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback",
     "related": "related recommended recommendations popular trending teaser teasers share sharing social tags",
