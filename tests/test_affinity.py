@@ -91,3 +91,14 @@ def test_communities_are_denser_than_the_catalogs_categories(spark, sample_dir):
     found = rows_of(product_communities(spark, sample_dir), "product_id", "community_id", "category_id")
     by_community = modularity({product: community for product, community, _ in found})
     assert by_community > max(0.3, modularity({product: category for product, _, category in found}))
+
+    community_of = {product: community for product, community, _ in found}
+    ties, degrees, volumes = Counter(), Counter(), Counter()
+    for a, b, weight in pairs:
+        for node, neighbour in ((a, b), (b, a)):
+            ties[node, community_of[neighbour]] += weight
+            degrees[node] += weight
+            volumes[community_of[node]] += weight
+    for (node, other), tie in list(ties.items()):
+        own, pull = community_of[node], degrees[node] / degrees.total()
+        assert tie - pull * volumes[other] <= ties[node, own] - pull * (volumes[own] - degrees[node]) + 1e-6

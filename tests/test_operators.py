@@ -109,8 +109,8 @@ def test_components_follow_long_chains_and_stars(spark):
     assert rows_of(members, "nodes") == [(list(range(151)),), (list(range(1000, 1040)),), ([2000, 2001],)]
 
 
-@pytest.mark.parametrize("dense_states", [10, 2], ids=["solved directly", "solved by iteration"])
-def test_absorption_chances_allow_for_loops(spark, dense_states):
+@pytest.mark.parametrize("block_states", [10, 2, 1])
+def test_absorption_chances_allow_for_loops(spark, block_states):
     steps = [
         ("loop", "a", "b", 10),
         ("loop", "a", None, 90),
@@ -126,6 +126,18 @@ def test_absorption_chances_allow_for_loops(spark, dense_states):
     from_b = 0.49 / (1 - 0.1 * 0.01)
     expected = [("a", 100, from_b / 10), ("b", 100, from_b), ("goal", 49, 1), ("stuck", 50, 0)]
     assert_same_rows(
-        rows_of(absorption_chances(rows, "goal", dense_states)),
+        rows_of(absorption_chances(rows, "goal", block_states)),
         [("loop", *row) for row in expected] + [("no goal", "a", 4, 0)],
     )
+
+
+def test_a_long_chain_of_sticky_states_gets_its_closed_form(spark):
+    """A fair walk from state k reaches the top before the bottom with chance k / top, however long it lingers."""
+    top = 2500
+    names = [None, *map(str, range(1, top)), "goal"]
+    moves = [(-1, 1), (0, 1998), (1, 1)]
+    steps = [("walk", names[at], names[at + step], count) for at in range(1, top) for step, count in moves]
+    schema = "chain STRING, state STRING, next_state STRING, steps LONG"
+    chances = absorption_chances(spark.createDataFrame([*steps, ("walk", "goal", None, 1)], schema), "goal")
+    expected = {names[at]: at / top for at in range(1, top + 1)}
+    assert dict(rows_of(chances, "state", "chance")) == pytest.approx(expected, abs=1e-6)

@@ -3,43 +3,84 @@
 This is the Louvain method (Blondel et al., 2008) with all nodes moving at once (Lu et al., 2015).
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sum_or_zero
 from tillwise.operators.graphs import both_ways, with_ids
-from tillwise.sources.scratch import materialize, materialize_measured
+from tillwise.sources.scratch import materialize, materialize_measured, release
+
+# A gain below this share of the weights compared is rounding error.
+_ROUNDING = 1e-12
 
 
 def modularity_communities(
-    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, sweeps: int = 2, min_gain: float = 0.01
+    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0, sweeps: int = 2
 ) -> tuple[DataFrame, float]:
     """``(node, community)`` for the ``nodes`` of undirected edges ``(a, b, weight)``, and the modularity reached.
 
-    In each sweep, nodes move to the neighbouring community that adds most to modularity. Each community then
-    becomes one node of a smaller graph, and so on until a level gains less than ``min_gain``. A level that loses
-    is discarded. The first level gets twice the sweeps, because what it joins is never parted again.
+    In each sweep, nodes move to the neighbouring community that adds most to modularity. After every ``sweeps``
+    of them, twice that at first, each community becomes one node of a smaller graph, until that gains nothing.
+    The original nodes then move again until none can add to modularity by changing its community.
     A higher ``resolution`` gives smaller communities.
     """
-    labels = with_ids(nodes).withColumnRenamed("id", "community")
-    arcs, total = materialize_measured(_between_communities(both_ways(edges), labels), weight=F.sum("weight"))
+    labels = with_ids(nodes).withColumn("community", F.col("id"))
+    numbered = _between_communities(both_ways(edges), labels.drop("id"))
+    all_arcs, total = materialize_measured(numbered, weight=F.sum("weight"))
     total_weight = total["weight"] or 1
-    level, modularity = _singletons(arcs, resolution, total_weight)
-    level_sweeps = 2 * sweeps
+    singles, modularity = _singletons(all_arcs, resolution, total_weight)
+    arcs, level, level_sweeps = all_arcs, singles, 2 * sweeps
     while True:
         for _ in range(level_sweeps):
-            level = materialize(_moved(arcs, level, resolution / total_weight))
+            proposed = _proposals(arcs, level, resolution / total_weight)
+            level = materialize(_moved(proposed, ~F.col("waits")))
         members = level.select("node", "community")
         parallel_arcs = _between_communities(arcs, members).groupBy("node", "neighbour")
         arcs = materialize(parallel_arcs.agg(F.sum("weight").alias("weight")))
         level, reached = _singletons(arcs, resolution, total_weight)
+        if reached - modularity <= _ROUNDING:
+            break
+        labels, modularity, level_sweeps = _relabelled(labels, "community", members), reached, sweeps
+
+    labels = materialize(labels)
+    placed = singles.drop("community").join(labels.selectExpr("id AS node", "community"), "node")
+    settled, gain = _settled(all_arcs, materialize(placed), resolution / total_weight)
+    final = labels.drop("community").join(settled.selectExpr("node AS id", "community"), "id")
+    return final.drop("id"), modularity + gain / total_weight
 
-        gain = reached - modularity
-        if gain > 0:
-            labels, modularity = _relabelled(labels, "community", members), reached
-        if gain <= min_gain:
-            return labels, modularity
-        level_sweeps = sweeps
+
+def _settled(arcs: DataFrame, nodes: DataFrame, penalty: float) -> tuple[DataFrame, float]:
+    """The nodes once none of them has a better community, and the weight gained on the way.
+
+    Moves made at the same time can spoil each other. A sweep that gains nothing is taken back and tried with
+    half as many of the movers. The best mover always takes part, and on its own it is sure to gain.
+    """
+
+    def proposed(placed: DataFrame) -> tuple[DataFrame, dict]:
+        is_mover = F.col("target") != F.col("community")
+        return materialize_measured(
+            _proposals(arcs, placed, penalty),
+            worth=sum_or_zero("worth"),
+            movers=F.count_if(is_mover),
+            best=F.max(F.when(is_mover, F.struct("gain", "node")))["node"],
+        )
+
+    current, found = proposed(nodes)
+    start, share = found["worth"], 1.0
+    for sweep in count():
+        if not found["movers"]:
+            return current, found["worth"] - start
+        is_alone = share * found["movers"] < 1
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(2**40)) < (0 if is_alone else share * 2**40)
+        trial, outcome = proposed(_moved(current, is_drawn | (F.col("node") == found["best"])))
+        if is_alone or outcome["worth"] - found["worth"] > _ROUNDING * abs(found["worth"]):
+            release(current)
+            current, found, share = trial, outcome, min(1.0, 1.5 * share)
+        else:
+            release(trial)
+            share /= 2
 
 
 def _singletons(arcs: DataFrame, resolution: float, total_weight: float) -> tuple[DataFrame, float]:
@@ -60,8 +101,16 @@ def _between_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
     return _relabelled(_relabelled(arcs, "node", members), "neighbour", members)
 
 
-def _moved(arcs: DataFrame, nodes: DataFrame, penalty: float) -> DataFrame:
-    """The nodes after one sweep. A node stays unless another community is strictly better for it."""
+def _moved(proposals: DataFrame, may_move: Column) -> DataFrame:
+    community = F.when(may_move, F.col("target")).otherwise(F.col("community"))
+    return proposals.select("node", "degree", community.alias("community"))
+
+
+def _proposals(arcs: DataFrame, nodes: DataFrame, penalty: float) -> DataFrame:
+    """Each node's best community ``target``, its own unless another is strictly better, and the ``gain`` from it.
+
+    But for a constant, the nodes' ``worth`` adds up to the present modularity times the total weight.
+    """
     located = nodes.select(F.col("node").alias("neighbour"), F.col("community").alias("option"))
     staying = nodes.select("node", F.col("community").alias("option"), F.lit(0).alias("weight"))
     ties = (
@@ -80,10 +129,12 @@ def _moved(arcs: DataFrame, nodes: DataFrame, penalty: float) -> DataFrame:
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     gain = F.col("tie") - F.col("degree") * penalty * others
     choices = options.groupBy("node", "degree", "community").agg(
-        F.max(F.struct(gain, is_own, "option", "volume")).alias("best"),
+        F.max(F.struct(gain.alias("worth"), is_own, "option", "volume")).alias("best"),
         F.bool_or(is_own & (others == 0)).alias("is_alone"),
+        F.max(F.when(is_own, gain)).alias("worth"),
     )
     # Two lone nodes that chose each other would only swap places, so a lone node waits for lighter ones to come.
     waits = F.col("is_alone") & (F.struct("best.volume", "best.option") < F.struct("degree", "community"))
-    community = F.when(waits, F.col("community")).otherwise(F.col("best.option"))
-    return choices.select("node", "degree", community.alias("community"))
+    rise = F.col("best.worth") - F.col("worth")
+    target = F.when(rise > _ROUNDING * F.col("degree"), F.col("best.option")).otherwise(F.col("community"))
+    return choices.withColumns({"target": target, "gain": rise, "waits": waits}).drop("best", "is_alone")

@@ -8,71 +8,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else
-from tillwise.sources.scratch import materialize, materialize_measured
+from tillwise.operators.joins import stack
+from tillwise.operators.ordered import ordered_scan
+from tillwise.sources.scratch import materialize, materialize_measured, release
 
-# A chain of up to this many states is solved in one task, as a dense system of 32 MB at most.
-DENSE_STATES = 2000
-_TOLERANCE = 1e-13
+# States are numbered from 1 within their chain. A move to 0 stands for having reached the goal.
+_SUCCESS = 0
 
 
-def absorption_chances(steps: DataFrame, goal: str, dense_states: int = DENSE_STATES) -> DataFrame:
+def absorption_chances(steps: DataFrame, goal: str, block_states: int = 1024) -> DataFrame:
     """``(chain, state, visits, chance)`` from the observed ``(chain, state, next_state, steps)`` of walks.
 
     A null ``next_state`` ends a walk, and every step out of ``goal`` is of that kind. Because all observed
-    walks end, each chain's linear system has exactly one solution. Small chains are solved directly, one per
-    task; larger ones by joins that repeat until the chances stop changing.
+    walks end, each chain's linear system has exactly one solution. It is found by eliminating states, a block of
+    every chain at a time: a task works out where walks leave the block, however long they loop in it, and a join
+    redirects all moves into the block to those places. Rare states go first, which keeps the moves few.
     """
     steps = materialize(steps)
-    states = materialize(steps.groupBy("chain", "state").agg(F.sum("steps").alias("visits")))
-    sizes, found = materialize_measured(
-        states.groupBy("chain").agg((F.count("*") > dense_states).alias("is_large")),
-        large=F.count_if("is_large"),
-    )
-    shares = (
-        steps.join(states, ["chain", "state"])
-        .join(sizes, "chain")
-        .select("chain", "state", "next_state", "is_large", (F.col("steps") / F.col("visits")).alias("share"))
-    )
-    small = shares.where(~F.col("is_large")).groupBy("chain")
-    chances = small.applyInPandas(_direct_solver(goal), "chain string, state string, chance double")
-    if found["large"]:
-        chances = chances.unionByName(_solve_by_iteration(materialize(shares.where("is_large")), goal))
-    return states.join(chances, ["chain", "state"], "left").withColumn("chance", or_else("chance", 0.0))
+    counted = materialize(steps.groupBy("chain", "state").agg(F.sum("steps").alias("visits")))
+    numbered = ordered_scan(counted, ["chain"], ["visits", "state"], {"origin": F.lit(1)})
+    states, most = materialize_measured(numbered, states=or_else(F.max("origin"), 0))
+    targets = states.selectExpr("chain", "state AS next_state", "origin AS target")
+    observed = steps.join(states, ["chain", "state"]).join(targets, ["chain", "next_state"])
+    arrived = states.where(F.col("state") == goal).select("chain", "origin", F.lit(_SUCCESS), F.lit(1.0))
+    moves = materialize(observed.selectExpr("chain", "origin", "target", "steps / visits AS share").union(arrived))
 
+    for first in range(1, most["states"] + 1, block_states):
+        moves, earlier = materialize(_eliminated(moves, first, first + block_states - 1)), moves
+        release(earlier)
+    solved = states.join(moves, ["chain", "origin"], "left")
+    return solved.select("chain", "state", "visits", F.least(or_else("share", 0.0), F.lit(1.0)).alias("chance"))
 
-def _direct_solver(goal: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        states = pd.Index(sorted(set(chain["state"])))
-        inner = chain.dropna(subset=["next_state"])
-        moves = np.zeros((len(states), len(states)))
-        moves[states.get_indexer(inner["state"]), states.get_indexer(inner["next_state"])] = inner["share"]
 
-        # States that cannot reach the goal stay out of the system, so their chance is exactly 0.
-        is_goal = np.asarray(states == goal)
-        reaches, frontier = is_goal.copy(), is_goal
-        while frontier.any():
-            frontier = moves[:, frontier].any(axis=1) & ~reaches
-            reaches |= frontier
-        unknown = reaches & ~is_goal
+def _eliminated(moves: DataFrame, first: int, last: int) -> DataFrame:
+    """The same chains without any move into the states numbered ``first`` to ``last``."""
+    leaves, enters = F.col("origin").between(first, last), F.col("target").between(first, last)
+    schema = "chain string, origin long, target long, share double"
+    exits = materialize(moves.where(leaves).groupBy("chain").applyInPandas(_block_solver(first, last), schema))
+    detours = moves.where(enters & ~leaves).join(exits.toDF("chain", "target", "exit", "onward"), ["chain", "target"])
+    redirected = detours.selectExpr("chain", "origin", "exit AS target", "share * onward AS share")
+    merged = stack([exits, redirected, moves.where(~enters & ~leaves)]).groupBy("chain", "origin", "target")
+    return merged.agg(F.sum("share").alias("share"))
 
-        chance = is_goal.astype(float)
-        system = np.eye(unknown.sum()) - moves[np.ix_(unknown, unknown)]
-        chance[unknown] = np.linalg.solve(system, moves[unknown] @ chance).clip(0, 1)
-        return pd.DataFrame({"chain": chain["chain"].iloc[0], "state": states, "chance": chance})
 
-    return solve
+def _block_solver(first: int, last: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def solve(moves: pd.DataFrame) -> pd.DataFrame:
+        is_inner = moves["target"].between(first, last)
+        inner, outer = moves[is_inner], moves[~is_inner]
+        size = np.concatenate([moves["origin"], inner["target"]]).max() - first + 1
+        targets, columns = np.unique(outer["target"], return_inverse=True)
+        within, out = np.zeros((size, size)), np.zeros((size, len(targets)))
+        within[inner["origin"] - first, inner["target"] - first] = inner["share"]
+        out[outer["origin"] - first, columns] = outer["share"]
 
+        # Only exits that some path leads to are kept, so an unreachable goal has a chance of exactly 0.
+        paths = np.sign(np.eye(size) + within).astype(np.float32)
+        while not np.array_equal(longer := np.sign(paths @ paths), paths):
+            paths = longer
+        rows, columns = np.nonzero(paths @ out)
+        shares = np.linalg.solve(np.eye(size) - within, out)[rows, columns].clip(0, 1)
+        exits = {"origin": rows + first, "target": targets[columns], "share": shares}
+        return pd.DataFrame({"chain": moves["chain"].iloc[0], **exits})
 
-def _solve_by_iteration(shares: DataFrame, goal: str) -> DataFrame:
-    """Raise the chances one step of look-ahead at a time. States that never appear cannot reach the goal."""
-    goals = shares.where(F.col("state") == goal).select("chain", "state", F.lit(1.0).alias("chance"))
-    chances, before = goals, {"states": 0, "mass": 0.0}
-    while True:
-        onward = shares.join(chances.withColumnRenamed("state", "next_state"), ["chain", "next_state"])
-        raised = onward.groupBy("chain", "state").agg(F.sum(F.col("share") * F.col("chance")).alias("chance"))
-        chances, now = materialize_measured(
-            raised.unionByName(goals), states=F.count("*"), mass=or_else(F.sum("chance"), 0.0)
-        )
-        if now["states"] == before["states"] and now["mass"] - before["mass"] <= _TOLERANCE * now["mass"]:
-            return chances
-        before = now
+    return solve

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else, sum_or_zero
 from tillwise.session import shuffle_partitions
-from tillwise.sources.scratch import materialize_measured
+from tillwise.sources.scratch import materialize_measured, release
 
 EDGES_PER_LANE = 100_000
 
@@ -29,10 +29,12 @@ def pagerank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     received = nodes.select("id", "lanes", F.lit(0.0).alias("received")).limit(0)
     common = 1 / node_count
     try:
-        for _ in range(iterations):
-            handed_on = _hand_on(links, received, common, damping)
+        for iteration in range(iterations):
+            earlier, handed_on = received, _hand_on(links, received, common, damping)
             received, total = materialize_measured(handed_on, received=sum_or_zero("received"))
             common = (1 - total["received"]) / node_count
+            if iteration:
+                release(earlier)
     finally:
         links.unpersist()
     return nodes.join(received, "id", "left").select("node", (or_else("received", 0.0) + common).alias("score"))

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +13,8 @@ from tillwise.sources import files
 
 # The folders handed out inside the innermost temporary_space block.
 _made_here: ContextVar[list[str]] = ContextVar("made_here")
+# The folder behind each table that materialize has returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +57,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned and nothing will read again, such as a loop's last step."""
+    file_system, location = files.resolve(stored.sparkSession, _folders.pop(stored))
+    file_system.delete(location, True)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
