@@ -190,6 +190,8 @@ def test_embeddings_find_substitutes_that_never_meet(spark, data_dir, warehouse)
     folder = data_dir(shop_sessions=[*sessions, session("no pages")])
 
     vectors = dict(rows_of(product_embeddings(spark, folder, warehouse.root, dimensions=12), "product_id", "embedding"))
+    assert len(vectors) == 37
+    vectors = {product: vector for product, vector in vectors.items() if vector is not None}
     assert len(vectors) == 36
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
     substitutes = similar_products(spark, folder, warehouse.root, ["a red", "d blue", "unknown"], count=1)

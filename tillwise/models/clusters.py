@@ -1,5 +1,6 @@
 """Customer segments learned by k-means from recency, frequency and spend."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from tillwise.sales.orders import read_completed_orders
 from tillwise.sources.scratch import materialize_measured
 from tillwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CLUSTER_MODEL = "customer_cluster_model"
 CLUSTER_CENTRES = "customer_cluster_centres"
 
@@ -58,6 +61,8 @@ def cluster_buyers(warehouse: Warehouse, buyers: DataFrame, clusters: int, seed:
     kmeans = KMeans(k=clusters, maxIter=100, tol=0.005, predictionCol="cluster")
     starts = [partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(_STARTS)]
     model = min(in_parallel(warehouse.spark, *starts), key=lambda fitted: fitted.summary.trainingCost)
+    if model.summary.numIter >= kmeans.getMaxIter():
+        log.warning("The clusters had not converged after %d iterations", kmeans.getMaxIter())
     warehouse.write_model(CLUSTER_MODEL, model)
 
     assigned = model.transform(points).drop("features")

@@ -65,7 +65,10 @@ def fit_conversion(openings: DataFrame) -> LogisticRegressionModel:
         (F.col("id") == 1).alias("converted"), F.array().cast("array<string>").alias("traits")
     )
     examples = _as_examples(openings.select(*smoothing.columns).unionByName(smoothing))
-    return LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=0.002, standardization=False, maxIter=200, tol=1e-4).fit(examples)
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("The conversion model had not converged after %d iterations", model.getMaxIter())
+    return model
 
 
 def score_sessions(model: LogisticRegressionModel, openings: DataFrame) -> DataFrame:
