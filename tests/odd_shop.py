@@ -164,7 +164,8 @@ class OddShop(random.Random):
             fields.update(self.choice([{}, {}, {"duration_seconds": "long"}, {"user_id": None}, {"extra": {"a": [1]}}]))
             for page_view in filter(None, fields["page_views"] or []):
                 page_view.update(self.choice([{}, {"view_duration": "n/a"}]))
-            return {name: value for name, value in fields.items() if self.random() < 0.95}
+            kept = {name: value for name, value in fields.items() if self.random() < 0.95}
+            return json.loads(json.dumps(kept), parse_constant=lambda _: None)  # JSON has no NaN or infinity.
 
         whole = json.dumps([record(), record()])
         texts = [json.dumps([record() for _ in range(8)], indent=self.choice([None, 2])) for _ in range(12)]

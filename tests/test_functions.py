@@ -54,6 +54,11 @@ def test_amounts_are_taken_half_up_to_cents(spark):
     check(spark, "DOUBLE", exact, cents)
 
 
+def test_an_amount_too_large_for_cents_stops_the_job(spark):
+    with pytest.raises(Exception, match="too large for exact arithmetic"):
+        spark.range(1, 2).select(exact(F.col("id") * 1e16)).collect()
+
+
 def test_percentages_are_taken_half_up_and_need_a_positive_whole(spark):
     percentages = {(1, 800): 0.13, (-1, 800): -0.13, (3, 2): 150.0, (1, 0): 0.0, (1, -5): 0.0, (None, 5): 0.0}
     check(spark, "STRUCT<a: INT, b: INT>", lambda pair: percent_to_two_places(pair.a, pair.b), percentages)
@@ -67,6 +72,8 @@ def test_whole_numbers_are_not_trimmed_or_truncated(spark):
 def test_json_must_be_exactly_one_value(spark):
     # The broken texts are made up for the test.
     objects = {'{"a": 1, "b": 2}': (1, 2), '{"a": "x", "b": 2}': (None, 2), '{"a": 1, "b"': None, '{"a": 1} x': None}
+    objects |= dict.fromkeys(['{"a":2},1] x', '{"a":2}],[1]] x', '{"a":2},{}', '{"a":2,"b":NaN}', r'"{\"a\":2}"'])
     check(spark, "STRING", lambda text: parse_object(text, "a INT, b INT"), objects)
     broken = dict.fromkeys(["", None, "{}", "[1]", "[null]", '["{}"]', "[{}", "[{}][{}]", "[{}]]", "[{'a': 1}]"])
+    broken |= dict.fromkeys(['[{"a":1}],[{"b":2}]]', '[{"a":1}],[{"b":2}]', '[{"a":NaN}]', '[{"a":-Infinity}]'])
     check(spark, "STRING", split_objects, {"[]": [], ' [{"a": 1}, {}]\n': ['{"a":1}', "{}"], **broken})

@@ -125,7 +125,7 @@ def price_carts(events: DataFrame) -> DataFrame:
         "cart", F.lit(0).cast(TOTAL), lambda total, line: (total + or_else(worth(line), 0)).cast(TOTAL)
     )
     # These widths keep the product within 38 digits, so it is exact before it is taken to cents.
-    rate = or_else(F.col("payment.discount_rate").try_cast("decimal(17,14)"), 0)
+    rate = or_else(exact("payment.discount_rate", "decimal(17,14)"), 0)
     discount = F.round(F.col("subtotal").cast("decimal(20,2)") * rate, 2)
     orders = converted.withColumn("subtotal", subtotal).select(
         *SESSION_KEY,

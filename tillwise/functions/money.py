@@ -14,9 +14,14 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """An amount taken half-up to cents; NaN and infinity become null."""
-    return column(amount).try_cast(AMOUNT)
+def exact(amount: ColumnOrName, data_type: str = AMOUNT) -> Column:
+    """An amount taken half-up to cents, or to another decimal type; NaN and infinity become null.
+
+    A finite amount that does not fit stops the job, since leaving it out would falsify every total.
+    """
+    value = column(amount)
+    complaint = F.concat(value.cast("string"), F.lit(f" is too large for exact arithmetic in {data_type}"))
+    return F.coalesce(value.try_cast(data_type), F.when(F.abs(value) < float("inf"), F.raise_error(complaint)))
 
 
 def exact_or_zero(amount: ColumnOrName) -> Column:

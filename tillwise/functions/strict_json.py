@@ -1,28 +1,31 @@
-"""JSON parsing that refuses what ``from_json`` lets through: trailing text and single quotes."""
+"""JSON parsing that refuses what ``from_json`` lets through: trailing text, single quotes and bare NaN."""
+
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _sole_value(text: Column, value_type: str) -> Column:
-    """Parse text that must be exactly one JSON value; null otherwise.
+def _elements(text: Column) -> Column:
+    """The text of each element, if the text is exactly one JSON array; null otherwise.
 
-    The text is parsed as the head of a two-element list, whose end the parser reaches only if nothing is
-    missing from the value and nothing follows it.
+    The text is parsed as the head of a two-element list that ends in a random mark. No text can forge the mark,
+    and the parser finds it in second place only if nothing is missing from the array and nothing follows it.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{value_type}>", _STRICT)
-    complete = F.filter(F.array(wrapped), lambda values: F.size(values) == 2)
-    return F.get(F.get(complete, 0), 0)
+    mark = uuid4().hex
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{mark}"]]')), "array<array<string>>", _STRICT)
+    return F.get(F.get(F.filter(F.array(wrapped), lambda lists: F.get(lists, 1) == F.lit([mark])), 0), 0)
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """A JSON object as a struct. Malformed text nulls every field; a wrong type nulls only its own."""
-    return F.from_json(_sole_value(text, "string"), schema)
+    is_one_value = F.size(_elements(F.concat(F.lit("["), text, F.lit("]")))) == 1
+    return F.from_json(F.when(text.rlike(r"^\s*\{") & is_one_value, text), schema)
 
 
 def split_objects(text: Column) -> Column:
     """The text of each element of a JSON array of objects; null if the text is anything else."""
     shapes = F.from_json(text, "array<struct<unread:string>>", _STRICT)
-    return F.when(F.forall(shapes, lambda shape: shape.isNotNull()), _sole_value(text, "array<string>"))
+    return F.when(F.forall(shapes, lambda shape: shape.isNotNull()), _elements(text))
