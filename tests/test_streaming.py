@@ -4,7 +4,7 @@ import json
 import random
 import threading
 import time
-from datetime import datetime, timezone
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,14 +18,8 @@ from tillwise.jobs import TABLE_JOBS
 from tillwise.plans.imports import follow_landing_folder
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import micro_batch
-from tillwise.streaming.inactivity import (
-    LIVE_CART_ALERTS,
-    LIVE_VISITS,
-    settled_alerts,
-    stream_abandoned_carts,
-    stream_gap_sessions,
-)
-from tillwise.streaming.micro_batch import MicroBatch
+from tillwise.streaming.inactivity import LIVE_CART_ALERTS, LIVE_VISITS, stream_abandoned_carts, stream_gap_sessions
+from tillwise.streaming.micro_batch import BUCKET, MicroBatch, in_periods_of, with_bucket
 from tillwise.streaming.monitors import LIVE_FUNNEL, SET_ASIDE_EVENTS, stream_hourly_funnel
 from tillwise.streaming.pace import Pace
 from tillwise.streaming.stores import LIVE_QUARANTINE, LIVE_SESSIONS
@@ -68,6 +62,9 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, data_dir, ware
                 assert "stopped for the test" in str(error)
                 stops += 1
     assert stops > 0
+    if job is stream_abandoned_carts:
+        assert result.isEmpty()
+        result = job(spark, folder, warehouse.root, arrival="ended")
     assert_matches_sql(result, folder, plain_sql.statement(name))
 
 
@@ -104,17 +101,49 @@ def test_an_event_out_of_order_joins_two_visits(spark, data_dir, warehouse):
 
 
 def test_an_open_cart_survives_a_restart_and_no_alert_is_written_twice(spark, data_dir, warehouse):
-    folder = data_dir(page_events=[event(1, "cart_update", 0, quantity=2)])
-    stream_abandoned_carts(spark, folder, warehouse.root)
-    add_file(folder, "page_events", [event(1, "cart_update", 0, quantity=2), event(2, "cart_update", 100, quantity=1)])
-    alerts = stream_abandoned_carts(spark, folder, warehouse.root)
-    assert rows_of(alerts, "event_id", "cart_units") == [(1, 2), (2, 3)]
+    def alerts_after(arrival: str, *events: dict) -> list[tuple]:
+        add_file(folder, "page_events", list(events))
+        return rows_of(stream_abandoned_carts(spark, folder, warehouse.root, arrival=arrival), "event_id", "cart_units")
+
+    folder, first = data_dir(), event(1, "cart_update", 0, quantity=2)
+    assert alerts_after("ordered", first, event(9, "page_view", 90)) == []
+    assert alerts_after("ordered", first, event(2, "cart_update", 100, quantity=1)) == [(1, 2)]
+    assert alerts_after("ended") == [(1, 2), (2, 3)]
     assert warehouse.scan(LIVE_CART_ALERTS, warehouse.current(LIVE_CART_ALERTS)).count() == 2
-    now = F.lit(datetime(2026, 1, 5, 13, 40, tzinfo=timezone.utc))
-    assert rows_of(settled_alerts(alerts, now), "event_id") == [(1,)]
 
-    add_file(folder, "page_events", [event(3, "payment", 130)])
-    assert rows_of(stream_abandoned_carts(spark, folder, warehouse.root), "event_id") == [(1,)]
+
+def test_an_active_cart_raises_no_alert_between_batches(spark, data_dir, warehouse):
+    folder = data_dir()
+    updates = [event(2, "cart_update", 5, quantity=1), event(1, "cart_update", 0, quantity=2)]
+    for arriving in [*updates, event(3, "payment", 10)]:
+        add_file(folder, "page_events", [arriving])
+        stream_abandoned_carts(spark, folder, warehouse.root)
+        assert not warehouse.has(LIVE_CART_ALERTS)
+    assert stream_abandoned_carts(spark, folder, warehouse.root, arrival="ended").isEmpty()
+
+
+def test_a_batch_reads_only_the_buckets_that_it_touches(spark, warehouse):
+    MicroBatch(warehouse, 1).upsert("table", with_bucket(spark.range(1_000_000, numPartitions=2), "id"), [BUCKET, "id"])
+    touched = with_bucket(spark.range(7, 8), "id")
+    stored = MicroBatch(warehouse, 2).stored("table", in_periods_of(touched, BUCKET))
+    assert 7 in [row.id for row in stored.collect()]
+    scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_almost_valid_json_is_refused_by_every_reader(spark, data_dir):
+    # The broken texts are made up for the test.
+    whole = json.dumps([session("s")])
+    texts = [f"{whole},{whole}]", json.dumps([session("s", duration_seconds=float("nan"))])]
+    values = ['{"quantity":2},1] x', '{"quantity":2,"price":NaN}', json.dumps('{"quantity":2}')]
+    cell = {"row_key": "u|1", "family": "activity"}
+    folder = data_dir(
+        session_files=[{"file_name": f"sessions_{at}.json", "content": text} for at, text in enumerate(texts)],
+        session_cells=[cell | {"write_id": at, "qualifier": f"cart_{at}", "cell_value": values[at]} for at in range(3)],
+    )
+    assert rows_of(TABLE_JOBS["ingest_session_shards"](spark, folder), "status") == [("failed",)] * 2
+    assert TABLE_JOBS["stream_session_ingest"](spark, folder).isEmpty()
+    assert rows_of(TABLE_JOBS["cells_to_activity"](spark, folder), "quantity", "price") == [(None, None)] * 3
 
 
 def test_late_and_timeless_events_are_set_aside_once(spark, data_dir, warehouse):

@@ -73,6 +73,19 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         return self._replace(name, rows, "parquet", {}, partition_by)
 
+    def write_ranged(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like :meth:`write`, but the files of a partition hold separate ranges of ``keys``, so a lookup skips files.
+
+        A busy first key is split by the later ones. Those get Bloom filters, as their values are all over the files.
+        """
+        order = [*partition_by, *keys]
+        filters = {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys[1:]}
+        options = {**filters, "parquet.bloom.filter.adaptive.enabled": "true"}
+        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return self._replace(name, ranged, "parquet", options, partition_by)
+
     def write_csv(self, name: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """Replace a CSV result, with a header, and return it as read back."""
         return self._replace(name, rows.orderBy(*order_by) if order_by else rows, "csv", _CSV_WRITE)
@@ -142,7 +155,7 @@ class Warehouse:
 
     def current(self, name: str) -> Version | None:
         """An output's newest version, if it has any."""
-        return self.version(name, self._last_number(name))
+        return self.version(name, self.last_number(name))
 
     def version(self, name: str, number: int) -> Version | None:
         """The version with that number, if it was published."""
@@ -173,9 +186,9 @@ class Warehouse:
         return self.scan(name, version)
 
     def _publish_next(self, name: str, version: Version) -> None:
-        self.publish(name, self._last_number(name) + 1, version)
+        self.publish(name, self.last_number(name) + 1, version)
 
-    def _last_number(self, name: str) -> int:
+    def last_number(self, name: str) -> int:
         """Versions are numbered without gaps, so the last is found by bisection, even after years of batches."""
 
         def is_missing(number: int) -> bool:

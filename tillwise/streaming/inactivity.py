@@ -1,12 +1,14 @@
 """What half an hour of silence means: the end of a visit, or an abandoned cart.
 
-Silence can be disproved by an event that arrives out of order. Both tables therefore always hold what is true if
-nothing more arrives, and a later batch writes only the rows that it adds, changes or withdraws.
+Silence can be disproved by an event that arrives out of order. The table of visits holds what is true if nothing
+more arrives, and a later batch revises it. An alert cannot be taken back, so it stays a candidate until no event
+can refute it, and is then written once.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.clickstream.sessions import SESSION_KEY
@@ -16,8 +18,8 @@ from tillwise.functions.times import shifted, slot_number
 from tillwise.operators.ordered import ordered_scan
 from tillwise.sources.scratch import materialize, materialize_measured
 from tillwise.sources.warehouse import Warehouse, state_table
-from tillwise.streaming.events import ALLOWED_DELAY, event_stream, is_on_time
-from tillwise.streaming.micro_batch import MicroBatch, run_stream
+from tillwise.streaming.events import ALLOWED_DELAY, HOUR, event_stream, is_on_time
+from tillwise.streaming.micro_batch import BUCKET, MicroBatch, in_periods_of, run_stream, with_bucket
 from tillwise.streaming.pace import CATCH_UP, Pace
 
 LIVE_VISITS = "live_visits"
@@ -27,6 +29,8 @@ SILENCE = timedelta(minutes=30)
 
 _VISIT_KEY = ["user_id", "visit_start"]
 _CART_EVENTS = state_table(LIVE_CART_ALERTS, "events")
+_CANDIDATES = state_table(LIVE_CART_ALERTS, "candidates")
+_CLOCK = state_table(LIVE_CART_ALERTS, "clock")
 
 
 def activity_spans(events: DataFrame) -> DataFrame:
@@ -86,21 +90,38 @@ def idle_carts(events: DataFrame) -> DataFrame:
     return filled.where(is_idle).select("event_id", *SESSION_KEY, "cart_units", deadline.alias("alert_time"))
 
 
-def apply_cart_events(batch: MicroBatch, events: DataFrame) -> None:
-    """Record new cart updates and payments, and decide the alerts of their sessions again."""
-    keys = [*SESSION_KEY, "event_id"]
-    fresh = batch.first_seen(_CART_EVENTS, events, ["event_id"], "hour")
-    if not batch.has_stored(LIVE_CART_ALERTS):
-        batch.upsert(LIVE_CART_ALERTS, idle_carts(fresh), keys)
-        return
-    touched = fresh.select(*SESSION_KEY)
-    alerts = idle_carts(fresh.unionByName(batch.stored(_CART_EVENTS, among=touched)))
-    batch.revise(LIVE_CART_ALERTS, batch.stored(LIVE_CART_ALERTS, among=touched), materialize(alerts), keys)
-
-
-def settled_alerts(alerts: DataFrame, received_until: Column) -> DataFrame:
-    """The alerts that no event received after ``received_until`` can withdraw, which are safe to act on."""
-    return alerts.where(shifted("alert_time", ALLOWED_DELAY) <= received_until)
+def apply_cart_events(batch: MicroBatch, events: DataFrame, in_order: bool) -> None:
+    """Record new cart updates and payments, and decide the candidate alerts of their sessions again."""
+    keys = [BUCKET, *SESSION_KEY, "event_id"]
+    relevant = events.where(is_on_time() & (is_cart_update() | is_payment()))
+    changes = relevant.select(*EVENT_ORDER, *SESSION_KEY, is_payment().alias("is_payment"), "quantity")
+    fresh = batch.first_seen(_CART_EVENTS, with_bucket(changes, *SESSION_KEY), ["event_id"], BUCKET)
+    if batch.has_stored(_CANDIDATES):
+        touched = in_periods_of(fresh, BUCKET), fresh.select(*SESSION_KEY)
+        idle = with_bucket(idle_carts(fresh.unionByName(batch.stored(_CART_EVENTS, *touched))), *SESSION_KEY)
+        batch.revise(_CANDIDATES, batch.stored(_CANDIDATES, *touched), materialize(idle), keys)
+    else:
+        batch.upsert(_CANDIDATES, with_bucket(idle_carts(fresh), *SESSION_KEY), keys)
+    if in_order:
+        _raise_settled(batch, events)
+
+
+def _raise_settled(batch: MicroBatch, events: DataFrame) -> None:
+    """Raise the candidates that only a late event could refute, now that the collector's clock has moved on."""
+    before = batch.stored(_CLOCK).first().micros if batch.has_stored(_CLOCK) else -(2**63)
+    clock = events.agg(F.lit(0).alias("clock"), F.greatest(F.unix_micros(F.max("received_at")), F.lit(before)))
+    clock = materialize(clock.toDF("clock", "micros"))
+    settles = F.unix_micros(shifted("alert_time", ALLOWED_DELAY))
+    is_due = (settles >= before) & (settles < clock.first().micros)
+    _raise(batch.warehouse, MicroBatch(batch.warehouse, batch.number + 1).stored(_CANDIDATES, is_due))
+    batch.upsert(_CLOCK, clock, ["clock"])
+
+
+def _raise(warehouse: Warehouse, candidates: DataFrame) -> None:
+    """Append those of some final candidates that are not alerts yet."""
+    alerts = candidates.drop(BUCKET).withColumn("hour", slot_number("alert_time", HOUR))
+    appending = MicroBatch(warehouse, warehouse.last_number(LIVE_CART_ALERTS) + 1)
+    appending.first_seen(LIVE_CART_ALERTS, alerts, ["event_id"], "hour")
 
 
 def stream_gap_sessions(
@@ -116,12 +137,22 @@ def stream_gap_sessions(
 
 
 def stream_abandoned_carts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, arrival: str | None = None
 ) -> DataFrame:
     """Watch for carts that are left alone for half an hour, so that the shopper can be reminded.
 
-    Returns an alert for each such cart update. :func:`settled_alerts` selects those that can no longer change.
+    Each alert is appended once, when it is final, which depends on what ``arrival`` says of the input. "ordered":
+    events come in order of receipt, so alerts are raised as soon as a refuting event would be late. "ended": these
+    are the last files, so all remaining alerts are raised. "open": anything may still come, so none is raised yet.
+    That is the default with an ``output_dir``; without one there is no later run, and the input has ended.
     """
-    relevant = event_stream(spark, data_dir, pace).where(is_on_time() & (is_cart_update() | is_payment()))
-    events = relevant.select(*EVENT_ORDER, "hour", *SESSION_KEY, is_payment().alias("is_payment"), "quantity")
-    return run_stream(events, Warehouse(spark, output_dir), LIVE_CART_ALERTS, apply_cart_events, pace)
+    arrival = arrival or ("open" if output_dir or pace.every else "ended")
+    if arrival not in ("open", "ordered", "ended") or (arrival == "ended" and pace.every):
+        raise ValueError("arrival must be open, ordered or, for a stream that does not poll, ended")
+    warehouse = Warehouse(spark, output_dir)
+    apply = partial(apply_cart_events, in_order=arrival == "ordered")
+    candidates = run_stream(event_stream(spark, data_dir, pace), warehouse, _CANDIDATES, apply, pace)
+    if arrival == "ended":
+        _raise(warehouse, candidates)
+    alerts = warehouse.read(LIVE_CART_ALERTS) if warehouse.has(LIVE_CART_ALERTS) else candidates.limit(0)
+    return alerts.select("event_id", *SESSION_KEY, "cart_units", "alert_time")

@@ -2,8 +2,8 @@
 
 The streams promise the same result for any arrival order, and a copy may follow its original by days, so no
 watermark can expire their state. Instead of growing a state store forever, they keep what they must remember in
-Parquet tables beside their output and read back only the days or hours that a batch touches. Everything inside
-a batch is then an ordinary plan, with map-side aggregation and adaptive handling of skew.
+Parquet tables beside their output and read back only the days, hours or key buckets that a batch touches.
+Everything inside a batch is then an ordinary plan, with map-side aggregation and adaptive handling of skew.
 
 Batch n publishes version n + 1 of each table and reads only version n. A batch that is replayed after a stop
 therefore sees the same inputs, and skips the writes that it had already finished.
@@ -22,8 +22,9 @@ from tillwise.streaming.pace import Pace
 # Every 8 batches become one folder, every 8 of those one folder, and so on.
 MERGE_FACTOR = 8
 
-# A batch that touches more days or hours than this reads the whole table rather than list them.
-_LISTED_PERIODS = 500
+# State that has no time bound is sorted by this many buckets of its key, which then serve as its periods.
+BUCKET = "bucket"
+_BUCKETS = 4096
 
 
 class MicroBatch:
@@ -132,11 +133,14 @@ def _folders_to_merge(number: int) -> int:
     return folders
 
 
+def with_bucket(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add the bucket that the key columns fall in."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))
+
+
 def in_periods_of(rows: DataFrame, period: str) -> Column:
-    """A filter on constants, which Parquet can use to skip, for the dates or hour numbers found in ``rows``."""
-    periods = [row[0] for row in rows.select(period).distinct().take(_LISTED_PERIODS + 1)]
-    if len(periods) > _LISTED_PERIODS:
-        return F.lit(True)
+    """A filter on constants, which Parquet can use to skip, for the dates, hours or buckets found in ``rows``."""
+    periods = [row[0] for row in rows.select(period).distinct().collect()]
     listed = F.col(period).isin([value for value in periods if value is not None])
     return listed | F.col(period).isNull() if None in periods else listed
 

@@ -20,13 +20,15 @@ from tillwise.sales.categories import DAILY_KEY, daily_sales
 from tillwise.sales.orders import is_completed, order_lines, typed_orders
 from tillwise.sources.tables import read_table, stream_table
 from tillwise.sources.warehouse import Warehouse, state_table
-from tillwise.streaming.micro_batch import MicroBatch, run_stream
+from tillwise.streaming.micro_batch import BUCKET, MicroBatch, in_periods_of, run_stream, with_bucket
 from tillwise.streaming.pace import CATCH_UP, Pace
 
 LIVE_DAILY_SALES = "live_daily_sales"
 LIVE_PRODUCT_METRICS = "live_product_metrics"
 LIVE_USERS = "live_users"
 
+_PROFILE_KEY = [BUCKET, "user_id"]
+
 
 def completed_order_stream(spark: SparkSession, data_dir: str, pace: Pace, *columns: str) -> DataFrame:
     """Arriving completed orders, copies included, with their id, user, time, day and the given columns."""
@@ -53,7 +55,8 @@ def apply_product_activity(batch: MicroBatch, activity: DataFrame) -> None:
 def apply_purchases(batch: MicroBatch, orders: DataFrame) -> None:
     """Add new orders to their buyers' stored profiles. Buyers without a profile are passed over."""
     fresh = batch.first_seen(state_table(LIVE_USERS, "orders"), orders, ["transaction_id"], "day")
-    buyers = batch.stored(LIVE_USERS, among=fresh.select("user_id"))
+    touched = with_bucket(fresh.select("user_id"), "user_id")
+    buyers = batch.stored(LIVE_USERS, in_periods_of(touched, BUCKET), touched)
     so_far = F.col("lifetime_summary")
     spent = so_far["total_spent"] + F.col("total_spent")
     purchases = so_far["total_purchases"] + F.col("total_purchases")
@@ -65,7 +68,7 @@ def apply_purchases(batch: MicroBatch, orders: DataFrame) -> None:
         F.least(so_far["first_purchase_date"], "first_purchase_date").alias("first_purchase_date"),
         F.greatest(so_far["last_purchase_date"], "last_purchase_date").alias("last_purchase_date"),
     )
-    batch.upsert(LIVE_USERS, merge_into_profiles(buyers, updates), ["user_id"])
+    batch.upsert(LIVE_USERS, merge_into_profiles(buyers, updates), _PROFILE_KEY)
 
 
 def stream_daily_sales(
@@ -102,7 +105,7 @@ def stream_customer_lifetime(
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.has(LIVE_USERS):
         seed = blank_profiles(read_table(spark, data_dir, "shop_users"))
-        MicroBatch(warehouse, 0).upsert(LIVE_USERS, seed, ["user_id"])
+        MicroBatch(warehouse, 0).upsert(LIVE_USERS, with_bucket(seed, "user_id"), _PROFILE_KEY)
     orders = completed_order_stream(spark, data_dir, pace, "total")
     profiles = run_stream(orders, warehouse, LIVE_USERS, apply_purchases, pace)
     return amounts_as_doubles(profiles.select("user_id", *[f"lifetime_summary.{name}" for name in PURCHASE_FIELDS]))
