@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import event, line, order, session, view, viewing
+from tillwise.clickstream.cell_writer import sessions_to_cells
 from tillwise.jobs import TABLE_JOBS
+from tillwise.sources.tables import read_table
 
 ROWS = 3000
 
@@ -87,3 +89,23 @@ def test_a_crawler_does_not_make_thresholded_pair_jobs_quadratic(spark, data_dir
     assert pair[:3] == ("p1", "p2", 3)
     baseline = TABLE_JOBS["affinity_baseline"](spark, folder).first()
     assert (baseline.total_pair_instances, baseline.observed_max_count) == (crawled * (crawled - 1) // 2 + 2, 3)
+    leaders = TABLE_JOBS["affinity_report"](spark, folder).orderBy("pair_rank").collect()
+    once = [("p0", other, 1) for other in ("p1", "p10", "p100", "p1000")]
+    assert [(row.product_a, row.product_b, row.co_occurrence_count) for row in leaders] == [("p1", "p2", 3), *once]
+
+
+def test_rules_count_the_views_of_their_own_pairs_only(spark, data_dir):
+    products = [f"p{number}" for number in range(60_000)]
+    orders = [order(a, items=[line(a), line(b)]) for a, b in zip(products[::2], products[1::2])]
+    rules = TABLE_JOBS["co_purchase_rules"](spark, data_dir(shop_sessions=viewing(products), shop_transactions=orders), 1)
+    assert rules.groupBy("co_view_sessions").count().collect() == [(1, len(products))]
+
+
+def test_whole_sessions_are_shuffled_once_and_crowded_rows_not_at_all(spark, data_dir, like_a_cluster):
+    crowd = [session(f"s{number:04d}", "crowded", page_views=[view()]) for number in range(ROWS)]
+    others = [session(name, f"u{number}", page_views=[view()]) for number in range(20) for name in "aab"[: number % 4]]
+    cells = sessions_to_cells(read_table(spark, data_dir(shop_sessions=crowd + others), "shop_sessions"))
+    named = [row.cell_value for row in cells.collect() if row.qualifier == "session_id"]
+    assert sorted(named) == ["a"] * 10 + ["b"] * 5 + [f"s{ROWS - 1}"]
+    final_plan = cells._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert sorted(re.findall(r"- Exchange (\w+)", final_plan)) == ["hashpartitioning", "rangepartitioning"]

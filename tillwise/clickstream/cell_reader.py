@@ -86,14 +86,24 @@ def decode_sessions(cells: DataFrame) -> DataFrame:
     return sessions.select("row_key", key_user(), *sessions.columns[1:])
 
 
-def first_rows(cells: DataFrame, count: int) -> DataFrame:
-    """The session id and number of cells of the rows with the smallest keys."""
+def _leading_cells(cells: DataFrame, count: int) -> DataFrame:
+    """The current cells of the rows with the smallest keys."""
     keys = cells.select("row_key").distinct().orderBy("row_key").take(count)
     # A constant bound reaches the files, so values are read only where these keys can lie.
-    shown = current_cells(cells.where(F.col("row_key") <= (keys[-1].row_key if keys else None)))
-    return shown.groupBy("row_key").agg(
-        or_else(_value_of("session", "session_id"), "N/A").alias("session_id"), F.count("*").alias("cells")
-    )
+    return current_cells(cells.where(F.col("row_key") <= (keys[-1].row_key if keys else None)))
+
+
+def first_rows(cells: DataFrame, count: int) -> DataFrame:
+    """The session id and number of cells of the rows with the smallest keys."""
+    rows = _leading_cells(cells, count).groupBy("row_key")
+    return rows.agg(or_else(_value_of("session", "session_id"), "N/A").alias("session_id"), F.count("*").alias("cells"))
+
+
+def newest_rows(cells: DataFrame, user_id: str, count: int) -> DataFrame:
+    """The session id and all cells of a user's ``count`` newest rows."""
+    rows = _leading_cells(cells.where(F.col("row_key").startswith(user_id + KEY_SEPARATOR)), count).groupBy("row_key")
+    listed = F.sort_array(F.collect_list(F.struct("family", "qualifier", "cell_value")))
+    return rows.agg(_value_of("session", "session_id").alias("session_id"), listed.alias("cells"))
 
 
 def scan_user(cells: DataFrame, user_id: str, families: Sequence[str]) -> DataFrame:
@@ -127,7 +137,8 @@ def stored_journeys(orders: DataFrame, cells: DataFrame) -> DataFrame:
     names = cells.where(is_view_cell() | is_cart_cell() | is_cell("session", "session_id")).select(*CELL_KEY)
     oldest_first = F.struct(F.bitwise_not("view.reversed_ts"), "view.sequence", "qualifier", "view.page_type")
     paths = (
-        names.join(rows, "row_key")
+        names.distinct()
+        .join(rows, "row_key")
         .withColumn("view", decoded_view())
         .groupBy(*SESSION_KEY)
         .agg(

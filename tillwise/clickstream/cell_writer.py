@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.clickstream.cell_layout import (
@@ -14,7 +14,7 @@ from tillwise.clickstream.cell_layout import (
     reversed_time,
     view_qualifier,
 )
-from tillwise.clickstream.sessions import cart_items, unique_sessions
+from tillwise.clickstream.sessions import SESSION_KEY, cart_items
 from tillwise.functions.columns import or_else, or_empty, sum_or_zero
 from tillwise.functions.money import exact
 from tillwise.functions.times import instant
@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 SESSION_STORE = "user_sessions"
 
+# The busiest row keys, of those with this many delivered sessions, are kept out of the ranges.
+_CROWDED = 1000
+
 
 def _row_key() -> Column:
     """A session's row key; null if its start is unreadable."""
@@ -35,38 +38,45 @@ def _row_key() -> Column:
 def sessions_to_cells(raw: DataFrame) -> DataFrame:
     """The cells of all sessions with a readable start, laid out in ranges of row keys for prefix scans.
 
-    Sessions that one user starts in the same millisecond share a row, and where they write the same cell the
-    greater session id wins. Only those rare rows are merged cell by cell. Every other session is shuffled and
-    sorted as one nested row, and fans out into its two dozen cells on its way to the file.
+    Whole sessions are shuffled once, into those ranges. Copies are dropped there, and each session fans out into
+    its two dozen cells on its way to the file. Sessions that one user starts in the same millisecond share a row,
+    and where they write the same cell the greater session id wins. Only those rare rows are merged cell by cell.
     """
-    shared_keys = _shared_row_keys(raw)
     keyed = raw.select(_row_key(), "*").dropna(subset=["row_key"]).drop("user_id", "viewed_products")
-    sessions = keyed.dropDuplicates(["row_key", "session_id"])
-
-    lone = sessions.join(shared_keys, "row_key", "left_anti").repartitionByRange("row_key")
-    # Grouping by a struct spreads a crowded row over tasks instead of keeping the join's partitioning.
-    merged = (
-        _written_cells(sessions.join(shared_keys, "row_key", "left_semi"))
-        .groupBy(F.struct(*CELL_KEY).alias("cell"))
-        .agg(F.max_by("cell_value", "session_id").alias("cell_value"))
-        .select("cell.*", "cell_value")
-    )
-    return _written_cells(lone.sortWithinPartitions("row_key")).drop("session_id").unionByName(merged)
+    is_crowded = F.col("row_key").isin(_crowded_row_keys(raw))
+    in_order = Window.partitionBy("row_key").orderBy("session_id")
+    whole_row = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "is_copy": F.lag("session_id").over(in_order).eqNullSafe(F.col("session_id")),
+        "is_shared": F.first("session_id").over(whole_row) != F.last("session_id").over(whole_row),
+    }
+    ranged = keyed.where(~is_crowded).repartitionByRange("row_key").withColumns(marks).where(~F.col("is_copy"))
+
+    shared = ranged.where("is_shared").drop(*marks).unionByName(keyed.where(is_crowded))
+    merged = _written_cells(shared).groupBy(*CELL_KEY).agg(F.max_by("cell_value", "session_id").alias("cell_value"))
+    return _written_cells(ranged.where(~F.col("is_shared"))).drop("session_id").unionByName(merged)
 
 
-def _shared_row_keys(raw: DataFrame) -> DataFrame:
-    """The row keys of more than one session. The same narrow pass counts what is loaded and rejected."""
+def _crowded_row_keys(raw: DataFrame) -> list[str]:
+    """Keys whose sessions or copies would swamp a range, and are better merged where they are read.
+
+    Any other key has under a thousand rows or under a thousandth of all. The same narrow pass counts what is
+    loaded and rejected.
+    """
     is_loaded = F.col("row_key").isNotNull()
-    counts = unique_sessions(raw, _row_key()).groupBy("row_key").count()
-    # All lone sessions fold into one row and all rejected ones into another, so little is written.
-    groups = counts.groupBy(F.when(F.col("count") > 1, F.col("row_key")).alias("row_key"), is_loaded.alias("is_loaded"))
+    copies = raw.groupBy(_row_key(), *SESSION_KEY).count()
+    counts = copies.groupBy("row_key").agg(F.count("*").alias("sessions"), F.sum("count").alias("rows"))
+    # All ordinary keys fold into one row and all rejected sessions into another, so little is written.
+    crowded = F.when(F.col("rows") >= _CROWDED, F.col("row_key")).alias("row_key")
+    groups = counts.groupBy(crowded, is_loaded.alias("is_loaded"))
     groups, totals = materialize_measured(
-        groups.agg(F.sum("count").alias("sessions")),
+        groups.agg(F.sum("sessions").alias("sessions"), F.sum("rows").alias("rows")),
         loaded=sum_or_zero(F.when(F.col("is_loaded"), F.col("sessions"))),
         rejected=sum_or_zero(F.when(~F.col("is_loaded"), F.col("sessions"))),
+        crowded=F.count("row_key"),
     )
     log.info("Loading %(loaded)d sessions; rejected %(rejected)d without a readable start", totals)
-    return groups.select("row_key").dropna()
+    return [group.row_key for group in groups.dropna().orderBy(F.desc("rows")).take(min(totals["crowded"], _CROWDED))]
 
 
 def _written_cells(sessions: DataFrame) -> DataFrame:

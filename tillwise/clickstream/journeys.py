@@ -10,14 +10,8 @@ from tillwise.functions.columns import is_filled, length_of, numbered_entries, o
 from tillwise.functions.money import amounts_as_doubles, exact
 from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import top
-from tillwise.sales.orders import (
-    clean_orders,
-    find_orders,
-    is_completed,
-    read_completed_orders,
-    read_linked_orders,
-    read_orders,
-)
+from tillwise.sales.orders import find_orders, is_completed, read_completed_orders, read_linked_orders, read_orders
+from tillwise.sources.scratch import materialize, materialize_measured
 from tillwise.sources.tables import read_table
 from tillwise.sources.warehouse import Warehouse
 
@@ -29,15 +23,23 @@ _CART_PAGES = ["CART", "CHECKOUT", "CONFIRMATION"]
 
 
 def _sessions_of(orders: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
-    """Wide columns of the few sessions that have an order.
+    """Wide columns of the few sessions that have an order. Copies are dropped only among those."""
+    ordered = sessions.select(*SESSION_KEY, *columns).join(orders.select(*SESSION_KEY).distinct(), SESSION_KEY, "semi")
+    return ordered.dropDuplicates(SESSION_KEY)
 
-    While the orders' keys are small enough to broadcast, Spark moves this filter ahead of the sessions' shuffle.
-    """
-    return unique_sessions(sessions, *columns).join(orders.select(*SESSION_KEY).distinct(), SESSION_KEY, "left_semi")
 
+def _order_heads(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        "transaction_id",
+        "user_id",
+        "session_id",
+        F.col("total").alias("transaction_total"),
+        length_of("items").alias("items_purchased"),
+    )
 
-def attach_journeys(orders: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each order that has its session, with all the session's views in order and its final cart.
+
+def _visit() -> list[Column]:
+    """A session's ``journey`` and final ``cart_items``.
 
     Views order by whole milliseconds and then list position, as they do in the wide-column store.
     """
@@ -51,26 +53,26 @@ def attach_journeys(orders: DataFrame, sessions: DataFrame) -> DataFrame:
             view["category_id"].alias("category_id"),
         ),
     )
-    visits = _sessions_of(orders, sessions, "page_views", "cart_contents").select(
-        *SESSION_KEY,
-        in_time_order(steps, "page_views.timestamp", whole_millis=True).alias("journey"),
-        cart_items().alias("cart_items"),
-    )
-    heads = orders.select(
-        "transaction_id",
-        "user_id",
-        "session_id",
-        F.col("total").alias("transaction_total"),
-        length_of("items").alias("items_purchased"),
-    )
+    journey = in_time_order(steps, "page_views.timestamp", whole_millis=True)
+    return [journey.alias("journey"), cart_items().alias("cart_items")]
+
+
+def _with_visits(heads: DataFrame, sessions: DataFrame) -> DataFrame:
+    visits = _sessions_of(heads, sessions, "page_views", "cart_contents").select(*SESSION_KEY, *_visit())
     return salted_join(heads, visits, SESSION_KEY, ["transaction_id"]).select(*heads.columns, "journey", "cart_items")
 
 
+def attach_journeys(orders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each order that has its session, with all the session's views in order and its final cart."""
+    return _with_visits(materialize(_order_heads(orders)), sessions)
+
+
 def store_journeys(warehouse: Warehouse, orders: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Replace the stored journeys, sorted for lookup by order, and log how many orders have none."""
-    journeys = warehouse.write(JOURNEYS, attach_journeys(orders, sessions), sort_by=["transaction_id"])
+    """Replace the stored journeys, laid out for lookup by order, and log how many orders have none."""
+    heads, found = materialize_measured(_order_heads(orders), orders=F.count("*"))
+    journeys = warehouse.write_ranged(JOURNEYS, _with_visits(heads, sessions), ["transaction_id"])
     matched = journeys.count()
-    log.info("Found the session of %d orders; %d have no matching session", matched, orders.count() - matched)
+    log.info("Found the session of %d orders; %d have no matching session", matched, found["orders"] - matched)
     return journeys
 
 
@@ -151,14 +153,14 @@ def order_journey(spark: SparkSession, data_dir: str, transaction_id: str | None
     Without a ``transaction_id``, the first completed order whose session is known serves as an example.
     """
     raw, sessions = read_table(spark, data_dir, "shop_transactions"), read_table(spark, data_dir, "shop_sessions")
+    wanted = raw.where(is_completed()) if transaction_id is None else find_orders(raw, transaction_id=transaction_id)
+    orders = wanted.select("transaction_id", *SESSION_KEY).dropna()
     if transaction_id is None:
-        firsts = raw.where(is_completed()).groupBy(*SESSION_KEY).agg(F.min("transaction_id").alias("first"))
-        transaction_id = firsts.join(unique_sessions(sessions), SESSION_KEY).agg(F.min("first")).first()[0]
-    order = clean_orders(raw.limit(0) if transaction_id is None else find_orders(raw, transaction_id=transaction_id))
-    # With the session's key as a constant, its row is found through file statistics and nothing is shuffled.
-    for key in order.select(*SESSION_KEY).take(1):
-        sessions = sessions.where((F.col("session_id") == key.session_id) & (F.col("user_id") == key.user_id))
-    return number_steps(attach_journeys(order, sessions))
+        orders = orders.join(sessions, SESSION_KEY, "left_semi").select(*orders.columns)
+    order_id, session_id, user_id = orders.orderBy("transaction_id").first() or (None, None, None)
+    # The order's keys are constants that reach the scan, and any copy of the session will do.
+    session = sessions.where((F.col("session_id") == session_id) & (F.col("user_id") == user_id)).limit(1)
+    return number_steps(session.select(F.lit(order_id).cast("string").alias("transaction_id"), *_visit()))
 
 
 def order_session_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def typed_sessions(raw: DataFrame) -> DataFrame:
 def store_sessions(warehouse: Warehouse, name: str, typed: DataFrame) -> DataFrame:
     """Replace a session table, laid out by month and then by user for the two common filters."""
     dated = typed.withColumn("start_month", F.trunc(utc_day("start_time"), "month"))
-    return warehouse.write(name, dated, sort_by=["user_id"], partition_by=["start_month"]).drop("start_month")
+    return warehouse.write_ranged(name, dated, ["user_id", "session_id"], ["start_month"]).drop("start_month")
 
 
 def flatten_page_views(raw: DataFrame) -> DataFrame:

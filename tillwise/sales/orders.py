@@ -123,7 +123,7 @@ def flatten_orders(documents: DataFrame) -> DataFrame:
 def store_orders(warehouse: Warehouse, name: str, orders: DataFrame) -> DataFrame:
     """Replace an order table, laid out by month and then by user for the two common filters."""
     dated = orders.withColumn("order_month", F.trunc(utc_day("order_time"), "month"))
-    return warehouse.write(name, dated, sort_by=["user_id"], partition_by=["order_month"]).drop("order_month")
+    return warehouse.write_ranged(name, dated, ["user_id", "transaction_id"], ["order_month"]).drop("order_month")
 
 
 def quarantine_orders(warehouse: Warehouse, raw: DataFrame) -> None:
