@@ -1,6 +1,7 @@
 """Whole runs from a delivery of JSON files, and the command line that starts them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +21,7 @@ from tillwise.plans.document_store import load_document_store
 from tillwise.plans.rebuild import FUNNEL, STAGES, Stage, full_rebuild
 from tillwise.sales.categories import DAILY_SALES, TREND_CHART
 from tillwise.sales.regions import STATE_CHART, STATE_REVENUE
-from tillwise.sources.delivery import PATTERNS
+from tillwise.sources.delivery import PATTERNS, BrokenDelivery
 
 
 def write_delivery(folder, tables: dict) -> str:
@@ -133,8 +134,23 @@ def test_loading_documents_twice_changes_nothing(spark, delivery_dir, odd_dir, w
     assert sql_rows(odd_dir, plain_sql.complete(totals))[0] in first
 
 
-def test_the_batch_analysis_writes_its_results_as_csv(spark, delivery_dir, odd_dir, warehouse):
+def test_a_cut_off_file_stops_the_load_before_anything_is_replaced(spark, delivery_dir, warehouse):
+    load_document_store(spark, delivery_dir, warehouse.root)
+    before = {name: warehouse.locations(name) for name in warehouse.names()}
+    attempts = [(load_document_store, name, -5) for name in ("categories", "products", "users", "transactions")]
+    for job, name, end in [*attempts, (full_rebuild, "products", 0), (batch_analytics_run, "transactions", -1)]:
+        file = Path(delivery_dir, f"{name}.json")
+        whole = file.read_bytes()
+        file.write_bytes(whole[:end])
+        with pytest.raises(BrokenDelivery, match=file.name):
+            job(spark, delivery_dir, warehouse.root)
+        file.write_bytes(whole)
+    assert {name: warehouse.locations(name) for name in warehouse.names()} == before
+
+
+def test_the_batch_analysis_writes_its_results_as_csv(spark, delivery_dir, odd_dir, warehouse, caplog):
     figures = batch_analytics_run(spark, delivery_dir, warehouse.root)
+    assert "sessions_9.json" in caplog.text
     assert_stored(warehouse, odd_dir, {BASELINE: "affinity_baseline", STATE_REVENUE: "top_state_revenue"})
     pairs = sql_rows(odd_dir, plain_sql.statement("affinity_report"))
     found = rows_of(figures.where("result = 'product_affinity'"), "subject", "metric_value")
@@ -160,7 +176,7 @@ def test_the_command_line_imports_runs_and_queries(spark, delivery_dir, tmp_path
 def test_every_job_can_be_started_from_the_command_line():
     parser = cli.build_parser()
     for name, job in JOBS.items():
-        second = ["key"] if name in LOOKUPS else ["out"] if name == "import_delivery" else []
+        second = ["second"] if name in [*LOOKUPS, "import_delivery", "backfill_document_store"] else []
         assert parser.parse_args([name, "in", *second]).job is job
     assert parser.parse_args(["conversion_model", "in", "--cutoff", "2026-02-01"]).cutoff.month == 2
     assert parser.parse_args(["user_device_history", "in", "--families", "geo", "device"]).families == ["geo", "device"]

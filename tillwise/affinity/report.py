@@ -49,8 +49,8 @@ def label_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
 
 def report_affinity(warehouse: Warehouse, products: DataFrame) -> DataFrame:
     """Write the affinity chart's data from the stored CSV results. A missing baseline leaves its columns null."""
-    if not warehouse.has(TOP_PAIRS):
-        return AFFINITY_CHART.skip(warehouse, "the top pairs result is missing")
+    if not warehouse.has(TOP_PAIRS) or warehouse.read(TOP_PAIRS).isEmpty():
+        return AFFINITY_CHART.skip(warehouse, "the top pairs result is missing or empty")
     baseline = warehouse.read(BASELINE).first() if warehouse.has(BASELINE) else None
     if baseline is None:
         log.warning("Charting the top pairs without their baseline, which is missing")
@@ -64,8 +64,9 @@ def report_affinity(warehouse: Warehouse, products: DataFrame) -> DataFrame:
 def affinity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chart the five strongest product pairs under their names, with what luck alone would give.
 
-    The stored pair and baseline results are refreshed first. Returns the chart's data.
+    The pair and baseline results are computed first if no pairs are stored. Returns the chart's data.
     """
     warehouse = Warehouse(spark, output_dir)
-    store_top_pairs(warehouse, read_table(spark, data_dir, "shop_sessions"))
+    if not warehouse.has(TOP_PAIRS):
+        store_top_pairs(warehouse, read_table(spark, data_dir, "shop_sessions"))
     return report_affinity(warehouse, read_optional_table(spark, data_dir, "shop_products"))

@@ -140,10 +140,11 @@ def load_customer_profiles(spark: SparkSession, data_dir: str, output_dir: str |
 def segment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chart how many customers carry each tag and what they have spent on average.
 
-    The user table is refreshed first. Returns the chart's data.
+    Stored profiles are only read; they are loaded first if there are none. Returns the chart's data.
     """
     warehouse = Warehouse(spark, output_dir)
-    load_profiles(warehouse, read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir))
+    if not warehouse.has(USERS):
+        load_profiles(warehouse, read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir))
     return report_segments(warehouse)
 
 

@@ -15,12 +15,13 @@ from tillwise.clickstream import (
     ingest,
     journeys,
     navigation,
+    reconciliation,
     sessions,
     tracker,
 )
 from tillwise.customers import cohorts, profiles, segments
 from tillwise.models import clusters, conversion, embeddings, forecast, recommendations, spend
-from tillwise.plans import batch_analysis, document_store, imports, lookups, rebuild
+from tillwise.plans import backfill, batch_analysis, document_store, imports, lookups, rebuild, reports
 from tillwise.sales import audit, categories, orders, regions
 from tillwise.streaming import inactivity, matching, monitors, stores, views
 
@@ -96,6 +97,7 @@ TABLE_JOBS = _by_name(
     journeys.top_purchase_paths,
     navigation.page_transitions,
     navigation.page_conversion_odds,
+    reconciliation.purchase_reconciliation,
     sessions.clean_sessions,
     sessions.page_view_facts,
     sessions.cart_line_facts,
@@ -140,10 +142,17 @@ TABLE_JOBS = _by_name(
 # These read what a rebuild stored.
 LOOKUPS = _by_name(
     lookups.look_up_profile,
+    lookups.look_up_tag,
+    lookups.look_up_product,
+    lookups.look_up_order,
     lookups.look_up_orders,
+    lookups.look_up_newest_sessions,
     lookups.look_up_sessions,
     lookups.look_up_product_metrics,
     lookups.look_up_journey,
 )
 
-JOBS = {**FILE_JOBS, **TABLE_JOBS, **LOOKUPS}
+# These work on a filled warehouse.
+STORE_JOBS = _by_name(reports.stored_reports_run, backfill.backfill_document_store, lookups.stored_lookups)
+
+JOBS = {**FILE_JOBS, **TABLE_JOBS, **LOOKUPS, **STORE_JOBS}

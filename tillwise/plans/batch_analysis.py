@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.affinity.report import BASELINE, TOP_PAIRS, store_top_pairs
-from tillwise.clickstream.sessions import SESSION_KEY, typed_sessions
+from tillwise.clickstream.sessions import SESSION_KEY
 from tillwise.customers.profiles import typed_users
 from tillwise.operators.joins import stack
 from tillwise.parallel import in_parallel
 from tillwise.sales.orders import clean_orders, is_completed
 from tillwise.sales.regions import STATE_REVENUE, store_top_states, with_spreads
-from tillwise.sources.delivery import Delivery
+from tillwise.sources.delivery import Delivery, usable_sessions
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,13 +51,19 @@ def stored_figures(warehouse: Warehouse) -> DataFrame:
 def batch_analytics_run(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
     """Produce the affinity and regional revenue CSV results straight from a delivery's JSON files.
 
-    It needs no stored tables. Returns every figure, one per row, as read back from the CSV files.
+    It needs no stored tables. A broken file of users or orders stops it, and a broken session file is logged and
+    skipped. Returns every figure, one per row, as read back from the CSV files.
     """
     delivery, warehouse = Delivery(spark, delivery_dir), Warehouse(spark, output_dir)
+    viewing, _ = in_parallel(
+        spark,
+        lambda: materialize(delivery.read("shop_sessions", True).select(*SESSION_KEY, "viewed_products", "file")),
+        lambda: delivery.require_whole("shop_users", "shop_transactions"),
+    )
     analyse(
         warehouse,
         typed_users(delivery.read("shop_users")),
         clean_orders(delivery.read("shop_transactions").where(is_completed())),
-        typed_sessions(delivery.read("shop_sessions").dropna(subset=SESSION_KEY)),
+        usable_sessions(viewing),
     )
     return stored_figures(warehouse)

@@ -30,13 +30,14 @@ CATEGORIES = "categories"
 
 
 def load_documents(delivery: Delivery, warehouse: Warehouse) -> None:
-    """Replace the category, product, order and user tables and the daily sales view."""
+    """Replace the category, product, order and user tables and the daily sales view, or none if a file is broken."""
 
     def load_catalog() -> DataFrame:
+        delivery.require_whole("shop_categories", "shop_products", "shop_users", "shop_transactions")
         categories = warehouse.write(CATEGORIES, delivery.read("shop_categories"))
         return store_catalog(warehouse, build_catalog(delivery.read("shop_products"), categories))
 
-    # The orders feed both the order table and the quarantine, and their JSON is parsed only once.
+    # The orders feed both the order table and the quarantine, and their fields are parsed only once.
     parse_orders = partial(materialize, delivery.read_spread("shop_transactions"))
     catalog, raw = in_parallel(warehouse.spark, load_catalog, parse_orders)
     orders = store_orders(warehouse, TRANSACTIONS, enrich_orders(clean_orders(raw), catalog))

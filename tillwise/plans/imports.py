@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwise.clickstream.ingest import ingest_files
 from tillwise.operators.joins import stack
-from tillwise.sources.delivery import PATTERNS, Delivery
+from tillwise.sources.delivery import PATTERNS, Delivery, usable_sessions
 from tillwise.sources.landing import read_landing_folder, stream_landing_folder
+from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table, table_path
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming.pace import CATCH_UP, Pace
@@ -18,19 +19,26 @@ _REQUIRED = {
     "shop_products": ["product_id"],
     "shop_users": ["user_id"],
     "shop_transactions": [],
-    "shop_sessions": ["session_id", "user_id"],
     "region_names": ["state", "region_name"],
 }
 
 
 def import_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
-    """Convert a JSON delivery into a new data folder of Parquet tables, on which the other jobs run."""
+    """Convert a JSON delivery into a new data folder of Parquet tables, on which the other jobs run.
+
+    A broken session file is logged and skipped. Any other broken file stops the import before it writes anything.
+    """
     delivery = Delivery(spark, delivery_dir)
     tables = [table for table in PATTERNS if delivery.has(table)]
     if not tables:
         raise FileNotFoundError(f"{delivery_dir} holds none of {', '.join(PATTERNS.values())}")
-    for table in tables:
+    if whole := [table for table in tables if table in _REQUIRED]:
+        delivery.require_whole(*whole)
+    for table in whole:
         delivery.read(table).dropna(subset=_REQUIRED[table]).write.parquet(table_path(output_dir, table))
+    if "shop_sessions" in tables:
+        sessions = usable_sessions(materialize(delivery.read("shop_sessions", with_file=True)))
+        sessions.write.parquet(table_path(output_dir, "shop_sessions"))
     return stack(
         read_table(spark, output_dir, table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
         for table in tables

@@ -1,6 +1,8 @@
 """Questions about one user, product or order, answered from the tables that a rebuild stored.
 
-Each filters on the key by which its table is sorted, so file statistics skip nearly everything.
+Files of orders, journeys and sessions hold separate ranges of their lookup key, so statistics rule out all but a
+few, and Bloom filters do the same for an order's id. Profiles and products are sorted within each file, which
+skips row groups. A lookup by tag reads all profiles.
 """
 
 from collections.abc import Sequence
@@ -9,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.catalog.metrics import PRODUCT_METRICS, cells_to_metrics
-from tillwise.clickstream.cell_reader import scan_user
+from tillwise.catalog.products import PRODUCTS
+from tillwise.clickstream.cell_reader import newest_rows, scan_user
 from tillwise.clickstream.cell_writer import SESSION_STORE
 from tillwise.clickstream.journeys import JOURNEYS, number_steps
 from tillwise.customers.profiles import USERS
+from tillwise.operators.joins import stack
+from tillwise.operators.ordered import ordered_scan
 from tillwise.sales.orders import TRANSACTIONS, find_orders, flatten_orders
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -22,6 +28,21 @@ def look_up_profile(spark: SparkSession, output_dir: str, user_id: str) -> DataF
     return Warehouse(spark, output_dir).read(USERS).where(F.col("user_id") == user_id)
 
 
+def look_up_tag(spark: SparkSession, output_dir: str, tag: str) -> DataFrame:
+    """Show the stored profiles that carry a segment tag."""
+    return Warehouse(spark, output_dir).read(USERS).where(F.array_contains("segmentation_tags", tag))
+
+
+def look_up_product(spark: SparkSession, output_dir: str, product_id: str) -> DataFrame:
+    """Show a product's stored record."""
+    return Warehouse(spark, output_dir).read(PRODUCTS).where(F.col("product_id") == product_id)
+
+
+def look_up_order(spark: SparkSession, output_dir: str, transaction_id: str) -> DataFrame:
+    """Show the stored order with an id."""
+    return Warehouse(spark, output_dir).read(TRANSACTIONS).where(F.col("transaction_id") == transaction_id)
+
+
 def look_up_orders(spark: SparkSession, output_dir: str, user_id: str) -> DataFrame:
     """Show a user's stored orders with their enriched lines, newest first."""
     orders = flatten_orders(Warehouse(spark, output_dir).read(TRANSACTIONS))
@@ -35,6 +56,11 @@ def look_up_sessions(
     return scan_user(Warehouse(spark, output_dir).read(SESSION_STORE), user_id, families).orderBy("scan_position")
 
 
+def look_up_newest_sessions(spark: SparkSession, output_dir: str, user_id: str, count: int = 5) -> DataFrame:
+    """Show a user's newest rows in the session store, with all their cells."""
+    return newest_rows(Warehouse(spark, output_dir).read(SESSION_STORE), user_id, count).orderBy("row_key")
+
+
 def look_up_product_metrics(spark: SparkSession, output_dir: str, product_id: str) -> DataFrame:
     """Show a product's stored daily metrics, oldest first."""
     cells = Warehouse(spark, output_dir).read(PRODUCT_METRICS).where(F.col("row_key").startswith(f"{product_id}|"))
@@ -45,3 +71,35 @@ def look_up_journey(spark: SparkSession, output_dir: str, transaction_id: str) -
     """Show the steps of an order's stored journey."""
     journey = Warehouse(spark, output_dir).read(JOURNEYS).where(F.col("transaction_id") == transaction_id)
     return number_steps(journey).orderBy("step")
+
+
+def stored_lookups(
+    spark: SparkSession,
+    output_dir: str,
+    transaction_id: str | None = None,
+    tag: str = "high_value",
+    product_id: str = "prod_00123",
+    user_id: str = "user_000042",
+    count: int = 5,
+) -> DataFrame:
+    """Sum up four everyday lookups in one list: an order, a tag's profiles, a product and a user's newest sessions.
+
+    Each record found gives its key, a telling detail and its amount. Without an id the first stored order is shown.
+    """
+    if transaction_id is None:
+        transaction_id = Warehouse(spark, output_dir).read(TRANSACTIONS).agg(F.min("transaction_id")).first()[0]
+
+    def listed(lookup: str, records: DataFrame, key: str, detail: str, amount: str) -> DataFrame:
+        shown = [f"{key} AS record_key", f"{detail} AS detail", f"double({amount}) AS amount"]
+        return records.selectExpr(f"'{lookup}' AS lookup", *shown)
+
+    order, product = look_up_order(spark, output_dir, transaction_id), look_up_product(spark, output_dir, product_id)
+    tagged, newest = look_up_tag(spark, output_dir, tag), look_up_newest_sessions(spark, output_dir, user_id, count)
+    found = [
+        listed("order", order, "transaction_id", "user_id", "financials.total"),
+        listed("tag", tagged, "user_id", "array_join(segmentation_tags, ',')", "lifetime_summary.total_spent"),
+        listed("product", product, "product_id", "category.name", "base_price"),
+        listed("newest_sessions", newest, "row_key", "session_id", "NULL"),
+    ]
+    numbered = ordered_scan(materialize(stack(found)), ["lookup"], ["record_key"], {"position": F.lit(1)})
+    return numbered.select("lookup", "record_key", "position", "detail", "amount")

@@ -12,23 +12,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.affinity.report import AFFINITY_CHART, report_affinity
+from tillwise.affinity.report import AFFINITY_CHART
 from tillwise.catalog.metrics import PRODUCT_METRICS, store_product_metrics
 from tillwise.catalog.products import PRODUCTS
 from tillwise.clickstream.cell_writer import SESSION_STORE, store_session_cells
 from tillwise.clickstream.funnels import report_funnel
 from tillwise.clickstream.journeys import JOURNEYS, store_journeys
 from tillwise.clickstream.sessions import SESSION_KEY
-from tillwise.customers.profiles import SEGMENT_CHART, USERS, report_segments
+from tillwise.customers.profiles import SEGMENT_CHART, USERS
 from tillwise.operators.joins import stack
 from tillwise.parallel import in_parallel
 from tillwise.plans.batch_analysis import analyse, stored_figures
 from tillwise.plans.document_store import load_documents
-from tillwise.sales.categories import DAILY_SALES, TREND_CHART, report_trend
+from tillwise.plans.reports import write_reports
+from tillwise.sales.categories import DAILY_SALES, TREND_CHART
 from tillwise.sales.orders import TRANSACTIONS, flatten_orders, is_completed
-from tillwise.sales.regions import STATE_CHART, report_states
+from tillwise.sales.regions import STATE_CHART
 from tillwise.sources import files, schemas
-from tillwise.sources.delivery import Delivery
+from tillwise.sources.delivery import Delivery, usable_sessions
 from tillwise.sources.scratch import temporary_space
 from tillwise.sources.tables import no_rows
 from tillwise.sources.warehouse import Warehouse
@@ -49,10 +50,8 @@ def _orders(warehouse: Warehouse) -> DataFrame:
 
 def _load_clickstream(delivery: Delivery, warehouse: Warehouse) -> None:
     """Parse the session files once, then fill both wide-column tables from the Parquet copy."""
-    delivered = warehouse.write(DELIVERED_SESSIONS, delivery.read_spread("shop_sessions"))
-    if unusable := delivered.where(F.col("session_id").isNull() | F.col("user_id").isNull()).count():
-        log.warning("Passing over %d broken session files and records without a session or user", unusable)
-    sessions = _sessions(warehouse)
+    delivered = warehouse.write(DELIVERED_SESSIONS, delivery.read_spread("shop_sessions", with_file=True))
+    sessions = usable_sessions(delivered)
     in_parallel(
         warehouse.spark,
         lambda: store_session_cells(warehouse, sessions),
@@ -76,14 +75,7 @@ def _link_orders_to_sessions(_: Delivery, warehouse: Warehouse) -> None:
 def _write_reports(delivery: Delivery, warehouse: Warehouse) -> None:
     spark = warehouse.spark
     regions = delivery.read("region_names") if delivery.has("region_names") else no_rows(spark, schemas.REGION_NAMES)
-    products = warehouse.read(PRODUCTS) if warehouse.has(PRODUCTS) else no_rows(spark, schemas.PRODUCTS)
-    in_parallel(
-        spark,
-        lambda: report_states(warehouse, regions),
-        lambda: report_affinity(warehouse, products),
-        lambda: report_trend(warehouse),
-        lambda: report_segments(warehouse),
-    )
+    write_reports(warehouse, regions)
 
 
 def _stored(name: str) -> Callable[[Warehouse], DataFrame]:

@@ -165,10 +165,12 @@ def category_revenue_trend(
 ) -> DataFrame:
     """Chart where the best-selling categories are heading, with the daily noise averaged out.
 
-    The daily view is refreshed first. Returns the chart's data: raw and smoothed revenue per day and category.
+    The daily view is computed first if none is stored. Returns the chart's data: raw and smoothed revenue per day
+    and category.
     """
     warehouse = Warehouse(spark, output_dir)
-    store_daily_sales(warehouse, read_sold_lines(spark, data_dir))
+    if not warehouse.has(DAILY_SALES):
+        store_daily_sales(warehouse, read_sold_lines(spark, data_dir))
     return report_trend(warehouse, top_n, points)
 
 

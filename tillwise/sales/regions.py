@@ -76,8 +76,8 @@ def with_spreads(leaders: DataFrame) -> DataFrame:
 
 def report_states(warehouse: Warehouse, region_names: DataFrame) -> DataFrame:
     """Write the regional chart's data from the stored CSV. A state without a name keeps its code."""
-    if not warehouse.has(STATE_REVENUE):
-        return STATE_CHART.skip(warehouse, "the regional revenue result is missing")
+    if not warehouse.has(STATE_REVENUE) or warehouse.read(STATE_REVENUE).isEmpty():
+        return STATE_CHART.skip(warehouse, "the regional revenue result is missing or empty")
     labelled = with_spreads(warehouse.read(STATE_REVENUE)).join(region_names, "state", "left")
     labels = {"region": F.coalesce("region_name", "state"), "revenue_millions": F.col("total_revenue") / 1e6}
     return STATE_CHART.write(warehouse, labelled.withColumns(labels))
@@ -103,8 +103,9 @@ def top_state_revenue(spark: SparkSession, data_dir: str, count: int = 10, min_r
 def state_revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chart the leading states by name, with the figures that tell big spenders from big populations.
 
-    The regional revenue result is refreshed first. Returns the chart's data.
+    The regional revenue result is computed first if none is stored. Returns the chart's data.
     """
     warehouse = Warehouse(spark, output_dir)
-    store_top_states(warehouse, read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir))
+    if not warehouse.has(STATE_REVENUE):
+        store_top_states(warehouse, read_table(spark, data_dir, "shop_users"), read_completed_orders(spark, data_dir))
     return report_states(warehouse, read_optional_table(spark, data_dir, "region_names"))

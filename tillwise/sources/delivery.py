@@ -4,12 +4,16 @@ A ``.json`` file holds one array of records and is parsed by one task. The same
 record per line and can be split, so it is the better form for large exports.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import stack
 from tillwise.sources import files, schemas
 
+log = logging.getLogger(__name__)
+
 # File name patterns by table. A match may also be a folder of such files.
 PATTERNS = {
     "shop_categories": "categories.json",
@@ -22,10 +26,16 @@ PATTERNS = {
 
 RECORDS_PER_FILE = 100_000
 
+_NAMED_FILES = 20
+
 # monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
 
+class BrokenDelivery(ValueError):
+    """A file that must be loaded whole is not valid JSON."""
+
+
 class Delivery:
     """Reads and writes the tables of one delivery folder."""
 
@@ -37,29 +47,35 @@ class Delivery:
         """Whether the delivery holds a file of this table."""
         return bool(self._matched_patterns(table))
 
-    def read(self, table: str) -> DataFrame:
-        """A table under its declared schema.
+    def read(self, table: str, with_file: bool = False) -> DataFrame:
+        """A table under its declared schema, if asked with each row's ``file``.
 
         Undeclared fields are ignored and values of the wrong type read as null. An array file or a line that
-        is not valid JSON reads as a single row of nulls.
+        is not valid JSON reads as a single row of nulls, unless :meth:`require_whole` has ruled that out.
         """
-        patterns = self._matched_patterns(table)
-        if not patterns:
-            raise FileNotFoundError(f"{self.folder} holds no {PATTERNS[table]}")
-        return stack(
-            self.spark.read.json(pattern, schemas.BY_TABLE[table], multiLine=pattern.endswith(".json"))
-            for pattern in patterns
-        )
+        return self._scan(table, schemas.BY_TABLE[table], with_file)
 
-    def read_spread(self, table: str) -> DataFrame:
+    def read_spread(self, table: str, with_file: bool = False) -> DataFrame:
         """A large table that is about to be written down, dealt over all cores if it has fewer files than those.
 
         Otherwise one task would also write the whole copy, and the next stage would read it in one task again.
         """
-        rows = self.read(table)
+        rows = self.read(table, with_file)
         has_enough_files = len(rows.inputFiles()) >= self.spark.sparkContext.defaultParallelism
         return rows if has_enough_files else rows.hint("rebalance", rows.columns[0])
 
+    def require_whole(self, *tables: str) -> None:
+        """Raise if one of these tables is missing, or has a file that is empty, cut off or otherwise not JSON."""
+        # With no real field declared, only broken syntax makes a record corrupt. Spark wants one other field read.
+        syntax = stack(self._scan(table, "unread STRING, _corrupt_record STRING", with_file=True) for table in tables)
+        corrupt = syntax.where(F.col("_corrupt_record").isNotNull() & F.col("unread").isNull())
+        broken = [row.file for row in corrupt.select("file").distinct().take(_NAMED_FILES)]
+        for table in tables:
+            listing = files.matching(self.spark, self._pattern(table))
+            broken += [entry.path for entry in listing if entry.is_file and not entry.size]
+        if broken:
+            raise BrokenDelivery(f"Nothing was loaded, because these files are broken: {', '.join(sorted(broken))}")
+
     def write(self, table: str, rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
         """Add a table to the delivery as JSON array files. Fails rather than replace existing files."""
         lines = _array_lines(rows, records_per_file)
@@ -72,6 +88,13 @@ class Delivery:
         listing = self.spark.read.format("binaryFile").load(patterns)
         return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
+    def _scan(self, table: str, schema: str, with_file: bool) -> DataFrame:
+        patterns = self._matched_patterns(table)
+        if not patterns:
+            raise FileNotFoundError(f"{self.folder} holds no {PATTERNS[table]}")
+        parts = (self.spark.read.json(pattern, schema, multiLine=pattern.endswith(".json")) for pattern in patterns)
+        return stack(part.withColumn("file", F.col("_metadata.file_path")) if with_file else part for part in parts)
+
     def _matched_patterns(self, table: str) -> list[str]:
         arrays = self._pattern(table)
         lines = arrays.removesuffix(".json") + ".jsonl"
@@ -81,6 +104,16 @@ class Delivery:
         return f"{self.folder}/{PATTERNS[table]}"
 
 
+def usable_sessions(delivered: DataFrame) -> DataFrame:
+    """Of sessions stored with their ``file``, those that have a key. Warns of the files that the others came from."""
+    has_key = F.col("session_id").isNotNull() & F.col("user_id").isNotNull()
+    faulty = delivered.where(~has_key).select("file").distinct()
+    if named := [row.file for row in faulty.orderBy("file").take(_NAMED_FILES)]:
+        message = "Skipping broken JSON or records without a session or user in %d files, among them %s"
+        log.warning(message, faulty.count(), ", ".join(named))
+    return delivered.where(has_key).drop("file")
+
+
 def _array_lines(rows: DataFrame, records_per_file: int) -> DataFrame:
     """Lines of text in which each run of ``records_per_file + 1`` is one JSON array.
 
