@@ -92,19 +92,25 @@ def _extend(words: list[int], source: list[int], x: int, y: int, step: int) -> t
     For each number of edits, this keeps the farthest point on every diagonal (Zhang et al., 2000).
     """
     room, source_room = (len(words) - x, len(source) - y) if step > 0 else (x + 1, y + 1)
-    best, best_score, edits, front = (0, 0, 0), 0, 0, {0: 0}
-    while front:
-        following = {}
-        for diagonal, taken in front.items():
-            limit = min(room, source_room - diagonal)
+    best, best_score, edits, lowest, front = (0, 0, 0), 0, 0, 0, [0]
+    while True:
+        alive = []
+        for diagonal, taken in enumerate(front, lowest):
+            limit = room if room < source_room - diagonal else source_room - diagonal
+            if not 0 <= taken <= limit:
+                continue
             while taken < limit and words[x + step * taken] == source[y + step * (taken + diagonal)]:
                 taken += 1
             score = taken + diagonal / 2 - (_EDIT_COST + 1) * edits
-            if taken > limit or score < best_score - _DROP:
-                continue
             if score > best_score:
                 best, best_score = (taken, taken + diagonal, edits), score
-            for turn, farther in ((diagonal - 1, taken + 1), (diagonal, taken + 1), (diagonal + 1, taken)):
-                following[turn] = max(farther, following.get(turn, 0))
-        front, edits = following, edits + 1
-    return best
+            if score >= best_score - _DROP:
+                alive.append((diagonal, taken))
+        if not alive:
+            return best
+        edits, lowest = edits + 1, alive[0][0] - 1
+        reached = [-2] * (alive[-1][0] - lowest + 4)
+        for diagonal, taken in alive:
+            reached[diagonal - lowest + 1] = taken + 1
+        # A diagonal is entered by skipping a word of the source, replacing one, or skipping one of the document.
+        front = [max(below - 1, level, above) for below, level, above in zip(reached, reached[1:], reached[2:])]

@@ -4,9 +4,9 @@ Documents are joined on shared k-mer seeds. Every occurrence of a seed is anchor
 passage in a million documents gives a million anchors per seed, not a million squared. Anchors that advance
 together in two documents are chained, and the chains are aligned on the words themselves.
 
-A passage can escape this if all its seeds first occur in scraps that are too short to count. Stretches that
-consist of repeated seeds but stay unexplained are therefore joined again, on seeds of the full passage length.
-In the end no run of ``min_words`` words is left whole in two documents.
+A passage can escape this if its seeds first occur in scraps that are too short to count. Stretches that consist
+of repeated seeds but stay unexplained, and the surroundings of those scraps, are therefore joined again on seeds
+of the full passage length. In the end no run of ``min_words`` words is left whole in two documents.
 """
 
 from collections import defaultdict
@@ -26,18 +26,19 @@ from tillwise.llm.chaining import align_chain, chain_anchors, minimizers
 from tillwise.llm.rows import map_rows
 from tillwise.llm.tables import identity, open_table
 from tillwise.llm.text import chunks, gram_hashes, split_words
+from tillwise.operators.joins import stack
 from tillwise.sources.scratch import materialize
 
 _PASSAGE = "source_id long, start int, end int, source_start int, source_end int, edits int"
-_CHAIN = "source_id long, here array<int>, there array<int>"
+_CHAINS = "source_id long, here array<array<int>>, there array<array<int>>"
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a repeat. Words are runs of letters and digits, compared without regard to case.
 
-    Any ``seed_words + window - 1`` words in a row hold a seed. Chains are aligned if they span ``min_chain`` words or
-    lie where all seeds repeat, and two lone anchors chain across a gap of up to ``max_gap`` words.
+    Any ``seed_words + window - 1`` words in a row hold a seed. Chains are aligned if they span ``min_chain`` words,
+    and two lone anchors chain across a gap of up to ``max_gap`` words.
     """
 
     min_words: int = 50
@@ -110,18 +111,20 @@ def _search(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
     anchors = _anchors(seeds).groupBy("doc_id")
     anchored = anchors.agg(F.collect_list(F.struct("position", "source_id", "source_position")).alias("all"))
     listed = anchored.select("doc_id", "all.position", "all.source_id", "all.source_position")
-    schema = f"doc_id long, stretches array<array<int>>, chains array<struct<{_CHAIN}>>"
+    schema = f"doc_id long, stretches array<array<int>>, {_CHAINS}"
     chained = materialize(map_rows(listed, partial(_chain, matching=matching), schema))
 
-    wanted = chained.select(F.explode(F.array_append("chains.source_id", F.col("doc_id"))).alias("doc_id")).distinct()
+    wanted = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
     involved = texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
     involved = materialize(involved.withColumn("text_hash", F.xxhash64("text")))
 
     sources = involved.selectExpr("doc_id AS source_id", "text")
-    requests = chained.select("doc_id", F.inline("chains")).join(sources, "source_id")
-    excerpts = map_rows(requests, _Excerpts(matching), f"doc_id long, {_CHAIN}, offset int, words binary")
-    gathered = excerpts.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("chains"))
-    paired = chained.drop("chains").join(involved, "doc_id").join(gathered, "doc_id", "left")
+    requests = chained.drop("stretches").join(sources, "source_id")
+    schema = f"doc_id long, {_CHAINS}, offsets array<int>, excerpts array<binary>"
+    excerpts = map_rows(requests, _Excerpts(matching), schema).select("doc_id", F.struct("*").alias("source"))
+    gathered = stack([excerpts, chained.select("doc_id", F.explode("stretches").alias("stretch"))]).groupBy("doc_id")
+    work = gathered.agg(F.collect_list("source").alias("sources"), F.collect_set("stretch").alias("stretches"))
+    paired = work.join(involved, "doc_id")
     schema = f"doc_id long, passages array<struct<{_PASSAGE}>>, seed array<long>, position array<int>"
     aligned = materialize(map_rows(paired, partial(_align, matching=matching), schema))
 
@@ -166,52 +169,70 @@ def _seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa
 
 
 def _chain(doc: dict, matching: Matching) -> Iterator[dict]:
-    """A document's stretches of repeated seeds and its chains that are worth aligning, if it has any."""
+    """Rows with a document's chains to one source, and rows with stretches, of it or a source, to join again."""
     anchors = sorted(set(zip(doc["position"], doc["source_id"], doc["source_position"])))
-    slack = matching.window - 1
+    length = matching.min_words
     runs = _merged([position, position + matching.window] for position, _, _ in anchors)
-    stretches = [[start - slack, end - 1 + matching.seed_words] for start, end in runs]
-    stretches = [[max(start, 0), end] for start, end in stretches if end - max(start, 0) >= matching.min_words]
+    stretches = [[max(start - matching.window + 1, 0), end - 1 + matching.seed_words] for start, end in runs]
+    if stretches := [[start, end] for start, end in stretches if end - start >= length]:
+        yield {"doc_id": doc["doc_id"], "stretches": stretches}
     dense = {position for start, end in stretches for position in range(start, end)}
 
     by_source = defaultdict(list)
     for position, source_id, source_position in anchors:
         if source_id != doc["doc_id"]:
             by_source[source_id].append((position, source_position))
-    chains = []
     for source_id, pairs in by_source.items():
+        chains, scraps = [], set()
         for numbers in chain_anchors(*zip(*pairs), gap_cost=1 / (2 * matching.max_gap + 1)):
             here, there = zip(*(pairs[number] for number in numbers))
-            if here[-1] - here[0] + matching.seed_words >= matching.min_chain or here[0] in dense:
-                chains.append({"source_id": source_id, "here": here, "there": there})
-    if stretches or chains:
-        yield {"doc_id": doc["doc_id"], "stretches": stretches, "chains": chains}
+            if here[-1] - here[0] + matching.seed_words >= matching.min_chain:
+                chains.append((here, there))
+            elif not dense.isdisjoint(here):
+                scraps.update(position // length * length for position in there)
+        if chains:
+            yield {"doc_id": doc["doc_id"], "source_id": source_id} | dict(zip(("here", "there"), zip(*chains)))
+        if scraps:
+            # On a fixed grid, a source has few distinct stretches however many documents name them.
+            yield {"doc_id": source_id, "stretches": [[max(at - length, 0), at + 2 * length] for at in scraps]}
 
 
 class _Excerpts:
-    """Swaps a source's text for the hashes of its words around a chain. A source is split once per run of rows."""
+    """Swaps a source's text for the hashes of its words around each chain. A source is split once per run of rows."""
 
     def __init__(self, matching: Matching):
         self.margin = matching.min_words + matching.max_gap
         self.source_id = self.hashes = None
 
-    def __call__(self, chain: dict) -> Iterator[dict]:
-        if chain["source_id"] != self.source_id:
-            self.source_id, self.hashes = chain["source_id"], split_words([chain["text"]]).hashes
-        offset = max(0, chain["there"][0] - self.margin)
-        yield chain | {"offset": offset, "words": self.hashes[offset : chain["there"][-1] + self.margin].tobytes()}
+    def __call__(self, row: dict) -> Iterator[dict]:
+        if row["source_id"] != self.source_id:
+            self.source_id, self.hashes = row["source_id"], split_words([row["text"]]).hashes
+        offsets = [max(0, there[0] - self.margin) for there in row["there"]]
+        excerpts = [self.hashes[at : there[-1] + self.margin].tobytes() for at, there in zip(offsets, row["there"])]
+        yield row | {"offsets": offsets, "excerpts": excerpts}
 
 
 def _align(doc: dict, matching: Matching) -> Iterator[dict]:
-    """A document's passages, and full-length seeds for whatever of its stretches they leave open."""
+    """A document's passages, and full-length seeds for whatever of its stretches they leave open.
+
+    Long chains go first, and a chain that lies deep inside passages already found has nothing to add.
+    """
     hashes, length = split_words([doc["text"]]).hashes, matching.min_words
-    words, passages = hashes.tolist(), set()
-    for chain in doc["chains"] or ():
-        source, offset = np.frombuffer(chain["words"], np.uint64).tolist(), chain["offset"]
-        for found in align_chain(words, source, chain["here"], [position - offset for position in chain["there"]]):
+    words, passages, is_covered = hashes.tolist(), set(), np.zeros(len(hashes), bool)
+    chains = [
+        (-len(chain[0]), source["source_id"], *chain)
+        for source in doc["sources"]
+        for chain in zip(source["here"], source["there"], source["offsets"], source["excerpts"])
+    ]
+    for _, source_id, here, there, offset, excerpt in sorted(chains):
+        if is_covered[max(0, here[0] - length) : here[-1] + length].all():
+            continue
+        source = np.frombuffer(excerpt, np.uint64).tolist()
+        for found in align_chain(words, source, here, [position - offset for position in there]):
             if found.end - found.start >= length:
                 in_source = (found.source_start + offset, found.source_end + offset)
-                passages.add((chain["source_id"], found.start, found.end, *in_source, found.edits))
+                passages.add((source_id, found.start, found.end, *in_source, found.edits))
+                is_covered[found.start : found.end] = True
 
     is_open = np.zeros(max(0, len(words) - length + 1), bool)
     for start, end in doc["stretches"]:
