@@ -63,7 +63,7 @@ def test_copies_and_paraphrases_are_recalled_among_more_items_than_dimensions(sp
 def test_the_answer_decides_a_loose_match_and_odd_rows_stay(spark):
     question = words(Random(15), 30)
     loose = " ".join(question[:8] + ["so", "to", "speak"] + question[22:])
-    items = [(1, " ".join(question), "Forty two"), (1, " ".join(question), "Forty two"), (None, None, None), (2, "a", "")]
+    items = [(1, " ".join(question), "Forty two")] * 2 + [(None, None, None), (2, "a", "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     clean = [(2, f"{loose} unknown"), (3, None), (4, ""), (5, "a"), (5, "a"), (None, "clean")]
     rows = [(1, f"{loose}? It is forty-two."), (None, " ".join(question)), *clean]

@@ -11,7 +11,8 @@ from tillwise.llm.main_text import extract_main_text, fit_extractor
 from tillwise.llm.page_layouts import labelled_layouts
 
 LONG = "The river rose all night, and by morning the lower meadows had become a lake that reached the church."
-STORY = f"<h1>The flood</h1><p>{LONG}<p>Yes.</p><h2>After</h2><ul><li>mud<li>more mud</ul><p>See <a href=x>it</a> &amp; go"
+STORY = f"<h1>The flood</h1><p>{LONG}<p>Yes.</p><h2>After</h2><ul><li>mud<li>more mud</ul>"
+STORY += "<p>See <a href=x>it</a> &amp; go"
 STORY_TEXT = f"The flood\n{LONG}\nYes.\nAfter\nmud\nmore mud\nSee it & go"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
 LAYOUTS = [

@@ -73,7 +73,7 @@ def test_no_long_run_is_left_in_two_documents_and_clean_ones_stay(spark, like_a_
 
 def test_odd_rows_pass_through(spark):
     passage = prose(Random(7), 50)
-    rows = [(1, passage), (2, f"😀 A: {passage}. End"), (2, f"😀 A: {passage}. End"), (None, passage), (3, None), (4, "")]
+    rows = [(1, passage), *[(2, f"😀 A: {passage}. End")] * 2, (None, passage), (3, None), (4, "")]
     docs = spark.createDataFrame([(*row, "mine") for row in rows], "doc_id long, text string, cut string")
     result = remove_repeats(docs)
     assert result.columns == ["doc_id", "text", "cut", "n_passages", "removed_words", "removed_chars"]

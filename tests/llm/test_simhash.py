@@ -54,7 +54,8 @@ def test_the_grid_join_loses_no_pair(spark, max_bits, segments):
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     rows = [(5, "a b c", "y"), (5, "a b c", "x"), (7, "A B C", "z"), (None, "a b c", "n"), (None, "other", None)]
-    docs = spark.createDataFrame([*rows, (5, "same id", "s"), (8, None, "e")], "doc_id long, text string, leader string")
+    rows += [(5, "same id", "s"), (8, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, leader string")
     kept = drop_near_duplicates(docs).collect()
     assert len(kept) == 4
     assert set(kept) == {(5, "a b c", "x"), (None, "other", None), (5, "same id", "s"), (8, None, "e")}
