@@ -97,7 +97,8 @@ def test_a_crawler_does_not_make_thresholded_pair_jobs_quadratic(spark, data_dir
 def test_rules_count_the_views_of_their_own_pairs_only(spark, data_dir):
     products = [f"p{number}" for number in range(60_000)]
     orders = [order(a, items=[line(a), line(b)]) for a, b in zip(products[::2], products[1::2])]
-    rules = TABLE_JOBS["co_purchase_rules"](spark, data_dir(shop_sessions=viewing(products), shop_transactions=orders), 1)
+    folder = data_dir(shop_sessions=viewing(products), shop_transactions=orders)
+    rules = TABLE_JOBS["co_purchase_rules"](spark, folder, min_orders=1)
     assert rules.groupBy("co_view_sessions").count().collect() == [(1, len(products))]
 
 

@@ -92,6 +92,7 @@ def test_order_files_hold_separate_ranges_and_share_a_busy_user(spark, data_dir,
     orders = [order(f"t{number}", f"u{number % 97}" if number % 3 else "busy") for number in range(900)]
     JOBS["clean_transactions"](spark, data_dir(shop_transactions=orders), warehouse.root)
     files = Path(warehouse.locations(CLEAN_TRANSACTIONS)[0]).rglob("*.parquet")
-    keys = sorted([(row["user_id"], row["transaction_id"]) for row in pq.read_table(file).to_pylist()] for file in files)
+    contents = [pq.read_table(file).to_pylist() for file in files]
+    keys = sorted([(row["user_id"], row["transaction_id"]) for row in rows] for rows in contents)
     assert len(keys) == 8 and max(map(len, keys)) < 200
     assert all(max(lower) < min(upper) for lower, upper in pairwise(keys))
