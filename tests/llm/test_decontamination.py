@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, prose, words
-from tillwise.llm.decontamination import Retrieval, common_subsequence, drop_contaminated, find_leaks
+from tillwise.llm.decontamination import Retrieval, common_subsequence, drop_contaminated, find_leaks, report_leaks
 from tillwise.llm.latent import fit_space
 from tillwise.llm.text import split_words
 
@@ -71,3 +71,14 @@ def test_the_answer_decides_a_loose_match_and_odd_rows_stay(spark):
     kept = drop_contaminated(docs, benchmark).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(*row, 1) for row in clean], key=str)
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_the_report_judges_rows_with_null_or_shared_ids_by_their_own_text(spark):
+    random = Random(16)
+    item, clean = prose(random, 30), prose(random, 30)
+    benchmark = spark.createDataFrame([(8, item), (7, item)], "item_id long, text string")
+    rows = [(None, item), (None, clean), (1, item), (1, item), (1, clean), (2, None)]
+    report = report_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    leaked, spared = (True, 2, 7, 1.0, True), (False, 0, None, 0.0, False)
+    expected = [(doc_id, *(leaked if text == item else spared)) for doc_id, text in rows]
+    assert sorted(map(tuple, report), key=str) == sorted(expected, key=str)

@@ -54,12 +54,20 @@ class Retrieval:
 
 def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, how many, and which one most clearly."""
-    docs = open_table(spark, data_dir, "documents")
-    leaks = find_leaks(docs, open_table(spark, data_dir, "benchmark"))
+    return report_leaks(open_table(spark, data_dir, "documents"), open_table(spark, data_dir, "benchmark"))
+
+
+def report_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
+    """``(doc_id, contaminated, n_items, item_id, overlap, answer_found)`` for every row, by :func:`find_leaks`.
+
+    The last three describe the clearest leak; a tie goes to the smallest item id. Each row is judged by its own
+    text, also where its id is null or was given to other texts too.
+    """
+    leaks = find_leaks(docs, benchmark, retrieval).withColumn("identity", F.struct("doc_id", "text_hash"))
     clearest = F.max(F.struct("overlap", -F.col("item_id"), "item_id", "answer_found"))
-    found = leaks.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), clearest.alias("clearest"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id",
+    found = leaks.groupBy("identity").agg(F.count_distinct("item_id").alias("n_items"), clearest.alias("clearest"))
+    return docs.select(identity(docs).alias("identity")).join(found, "identity", "left").select(
+        "identity.doc_id",
         F.isnotnull("clearest").alias("contaminated"),
         or_else("n_items", 0).alias("n_items"),
         "clearest.item_id",
