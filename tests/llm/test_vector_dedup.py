@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillwise.llm.vector_dedup import Forest, near_duplicate_vectors
+from tillwise.llm.vector_dedup import Cone, Forest, near_duplicate_vectors
 
 
 def units(matrix: np.ndarray) -> np.ndarray:
@@ -48,3 +48,39 @@ def test_unusable_vectors_link_with_nothing(spark):
     linked = [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False)]
     assert found == [(None, 3, 20, False), *((at, 0, at, True) for at in range(12)), *linked, (22, 0, 22, True)]
     assert near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_different_vectors_with_one_id_are_judged_apart(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (3, [1.0, 0.1]), (9, [-1.0, 0.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(found) == [(3, 1, 3, True), (5, 0, 5, True), (5, 1, 3, False), (9, 0, 9, True)]
+
+
+def narrow_cone(count: int, random: np.random.Generator) -> np.ndarray:
+    """Unrelated vectors of which any two have a cosine of about 0.7."""
+    return turned(np.tile(units(random.normal(size=(1, 64))), (count, 1)), 0.84, random)
+
+
+def test_a_centred_forest_cuts_a_narrow_cone_and_keeps_its_recall():
+    random = np.random.default_rng(4)
+    vectors = narrow_cone(600, random)
+    mean = vectors.mean(axis=0)
+    plain = Forest.sized(10**7, 128, 0.95, 0.95, 0.1, 0)
+    centred = Forest.sized(10**7, 128, 0.95, 0.95, 0.1, 0, Cone(mean, (vectors @ mean).max()))
+
+    def pairs_compared(forest: Forest) -> int:
+        sizes = np.unique(forest.leaves(vectors)[1], return_counts=True)[1]
+        return (sizes * (sizes - 1)).sum()
+
+    assert pairs_compared(centred) < pairs_compared(plain) / 20
+    reached = [set(zip(*map(list, centred.leaves(side)))) for side in (vectors, turned(vectors, 0.95, random))]
+    assert len({row for row, _ in reached[0] & reached[1]}) >= 0.92 * len(vectors)
+
+
+def test_twins_are_found_inside_a_narrow_cone(spark):
+    random = np.random.default_rng(5)
+    lone = narrow_cone(400, random)
+    vectors = np.vstack([lone, turned(lone[:100], 0.97, random)])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = sorted(near_duplicate_vectors(table).collect())
+    assert found == [(at, int(at % 400 < 100), at % 400, at < 400) for at in range(500)]

@@ -1,9 +1,12 @@
 """Near-duplicate embeddings by a forest of random-projection trees with spill.
 
 Each node of a tree splits its vectors by a random hyperplane, and those close to the plane go to both sides.
-Vectors are compared only within leaves. The planes follow from a seed, so any task can work out all leaves of a
-vector and count a pair only in the first leaf that it shares. Pairs therefore never leave a task: a leaf reports
-each vector's number of links and one representative to unite it with.
+Vectors are compared only within leaves. The planes follow from a seed and a centre, so any task can work out all
+leaves of a vector and count a pair only in the first leaf that it shares. Pairs therefore never leave a task: a leaf
+reports each vector's number of links and one representative to unite it with.
+
+Embeddings often crowd into a narrow cone, which planes through the origin seldom cut. The centre is therefore moved
+towards their mean, as far as the smaller leaves repay the further trees that keep the recall.
 """
 
 import math
@@ -11,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else
 from tillwise.llm.classes import class_leaders, union_find
+from tillwise.llm.matrices import sum_matrices
 from tillwise.llm.tables import open_table
 from tillwise.llm.text import scramble
 from tillwise.operators.joins import salted_join
@@ -28,34 +33,60 @@ from tillwise.sources.scratch import materialize, materialize_measured
 _DIRECTIONS = 2048
 _COMPONENTS_AT_ONCE = 1 << 15
 _FEWEST_TREES = 8
+# Sending a vector to a leaf costs about as much as comparing this many pairs.
+_PAIRS_PER_VISIT = 2000
+
+
+class Cone(NamedTuple):
+    """The mean of some unit vectors, and the largest inner product that any of them has with it."""
+
+    mean: np.ndarray = np.zeros(0)
+    closest: float = 0.0
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees of equal depth. ``spill`` is the half-width of the overlap, in standard deviations of a projection."""
+    """Trees of equal depth. ``spill`` is the half-width of the overlap around a plane.
+
+    The planes pass through ``centre``, or through the origin for vectors of another length.
+    """
 
     trees: int
     depth: int
     spill: float
     seed: int
+    centre: tuple[float, ...] = ()
 
     @classmethod
-    def sized(cls, vectors: int, leaf_size: int, min_cosine: float, recall: float, spill: float, seed: int) -> "Forest":
-        """Deep enough for leaves of about ``leaf_size``, with enough trees to find the weakest link with ``recall``."""
-        depth = math.ceil(math.log2(max(1, vectors / leaf_size)))
+    def sized(
+        cls, size: int, leaf_size: int, min_cosine: float, recall: float, spill: float, seed: int, cone: Cone = Cone()
+    ) -> "Forest":
+        """The cheapest forest that brings ``size`` vectors down to about ``leaf_size`` and keeps the ``recall``.
+
+        The recall holds for the weakest link in the worst place, which is nearest to the centre. Here ``spill``
+        is given in standard deviations of a projection.
+        """
+        depth = math.ceil(math.log2(max(1, size / leaf_size)))
         if not depth:
             return cls(1, 0, spill, seed)
-        # A plane parts two vectors if their projections lie beyond the overlap on opposite sides.
-        normal, gap = NormalDist(), math.sqrt(max(2 - 2 * min_cosine, 1e-12))
-        margin = 2 * spill / gap
-        excess = 2 * gap * (normal.pdf(margin) - margin * normal.cdf(-margin))
-        parted = excess * normal.pdf(0) / math.sqrt((1 + min_cosine) / 2)
-        missed = max(1 - (1 - parted) ** depth, 1e-12)
-        return cls(max(_FEWEST_TREES, math.ceil(math.log(1 - recall, missed))), depth, spill, seed)
+        mean_square, visits = float(cone.mean @ cone.mean), (2 * NormalDist().cdf(spill)) ** depth
+
+        def centred(pull: float) -> tuple[float, "Forest"]:
+            variance = max(1 - pull * (2 - pull) * mean_square, 1e-12)
+            nearest = max((1 + min_cosine) / 2 - 2 * pull * cone.closest + pull**2 * mean_square, 1e-12)
+            overlap = spill * math.sqrt(variance)
+            found = (1 - _parting_chance(min_cosine, overlap, math.sqrt(nearest))) ** depth
+            trees = max(_FEWEST_TREES, math.ceil(math.log(1 - recall) / math.log1p(-np.clip(found, 1e-30, 1 - 1e-12))))
+            same_side = 1 - math.acos(min(1, (1 - pull) ** 2 * mean_square / variance)) / math.pi
+            work = trees * (_PAIRS_PER_VISIT + size * visits * same_side**depth)
+            return work, cls(trees, depth, overlap, seed, tuple((pull * cone.mean).tolist()))
+
+        return min((centred(tenths / 10) for tenths in range(11)), key=lambda option: option[0])[1]
 
     def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of unit vectors and the leaves that they reach. Node ``n`` has children ``2n`` and ``2n + 1``."""
         directions = _directions(units.shape[1], self.seed)
+        units = units - self.centre if len(self.centre) == units.shape[1] else units
         reached = []
         for part in np.array_split(np.arange(len(units)), 1 + units.size // _COMPONENTS_AT_ONCE):
             rows, nodes = np.repeat(part, self.trees), np.tile(np.arange(self.trees) + self.trees, len(part))
@@ -89,20 +120,22 @@ def near_duplicate_vectors(
     link. A leaf of more than ``block_size`` vectors is compared in full, block against block, in separate tasks.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing; nor do vectors
-    of different lengths. A null id names a class only if it has no other, and is never kept. Other columns are
-    ignored.
+    of different lengths. Different vectors with the same id are judged each on its own. A null id names a class
+    only if it has no other, and is never kept. Other columns are ignored.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine and recall must lie between 0 and 1")
     vector = F.col("embedding")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    digest = F.when(usable, F.struct(F.xxhash64(vector).alias("node"), F.xxhash64(F.lit(1), vector).alias("check")))
+    digest = F.when(usable, F.struct(F.xxhash64(vector).alias("hash"), F.xxhash64(F.lit(1), vector).alias("check")))
     keyed = vectors.select(F.col("vec_id").cast("long"), vector, digest.alias("digest"))
     merged = keyed.where(F.isnotnull("digest")).groupBy("digest")
     merged = merged.agg(F.min("vec_id").alias("name"), F.count("*").alias("copies"), F.first(vector).alias("embedding"))
-    distinct, found = materialize_measured(merged.withColumn("node", F.coalesce("name", "digest.node")), n=F.count("*"))
+    distinct, found = materialize_measured(
+        merged.withColumn("node", F.monotonically_increasing_id()), n=F.count("*"), width=F.mode(F.size(vector), True)
+    )
 
-    forest = Forest.sized(found["n"], leaf_size, min_cosine, recall, spill, seed)
+    forest = Forest.sized(found["n"], leaf_size, min_cosine, recall, spill, seed, _cone(distinct, found["width"]))
     reports = materialize(_search(distinct.select("node", "copies", "embedding"), forest, min_cosine, block_size))
     links = reports.selectExpr("node AS a", "representative AS b").where("a != b")
     classes = (
@@ -121,6 +154,37 @@ def near_duplicate_vectors(
     )
 
 
+def _cone(distinct: DataFrame, width: int | None) -> Cone:
+    """The cone of all vectors of one length, if there are any."""
+    if width is None:
+        return Cone()
+    alike = distinct.select("embedding").where(F.size("embedding") == width)
+
+    def sums(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield np.append(_units(batch["embedding"]).sum(axis=0), len(batch))
+
+    total = sum_matrices(alike, sums, (width + 1,))
+    # Rounding keeps the order of summation, and so the partitioning, out of the planes.
+    mean = np.round(total[:-1] / total[-1], 4)
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"product": [(_units(batch["embedding"]) @ mean).max()]})
+
+    return Cone(mean, alike.mapInArrow(closest, "product double").agg(F.max("product")).first()[0])
+
+
+def _parting_chance(cosine: float, overlap: float, distance: float) -> float:
+    """At most how often a plane leaves two unit vectors beyond the overlap on opposite sides.
+
+    ``distance`` is that of their midpoint from the point through which the planes pass.
+    """
+    normal, gap = NormalDist(), math.sqrt(max(2 - 2 * cosine, 1e-12))
+    margin = 2 * overlap / gap
+    excess = 2 * gap * (normal.pdf(margin) - margin * normal.cdf(-margin))
+    return min(1.0, excess * normal.pdf(0) / distance)
+
+
 def _search(distinct: DataFrame, forest: Forest, min_cosine: float, block_size: int) -> DataFrame:
     """``(node, links, representative)`` from every pair of blocks of every leaf."""
     leaf = ["width", "leaf"]
