@@ -69,3 +69,24 @@ def test_ties_and_repeats_are_all_turns_and_parts_add_up(spark):
     parts = render(messages, turns_per_part=2).orderBy(F.asc_nulls_last("part")).collect()
     assert len(parts) == 3
     assert "".join(part.formatted for part in parts) == whole.formatted
+
+
+def test_a_busy_conversation_is_formatted_in_parts_and_audited_as_one(spark):
+    said = [(1, turn, "assistant", f"<turn> {turn}") for turn in range(-3, 40)] + [(1, None, "assistant", "last")]
+    said += [(2, 0, "user", "a"), (2, 0, "user", "a"), (2, 1, "assistant", None), (3, None, "user", "b")]
+    said += [(4, 0, "user", "c"), (4, None, "user", "d"), (None, 0, None, "e"), (None, 1, "assistant", "f")]
+    events = [(conv_id, turn, 0, "message", role, text, at) for at, (conv_id, turn, role, text) in enumerate(said)]
+    log = spark.createDataFrame(events * 2, f"{EVENTS}, uid long").selectExpr("*", "uid AS part", "1 AS is_whole")
+    parts = format_chats(log, turns_per_part=8, message_id="uid")
+
+    assert parts.where("conv_id = 1").count() == 7
+    assert parts.where("is_whole").select("conv_id").collect() == [(2,)]
+    undivided = render(spark.createDataFrame(said, MESSAGES))
+    assert set(audit_chats(parts).collect()) == set(audit_chats(undivided).collect())
+
+
+def test_formatting_shuffles_the_texts_once(spark, like_a_cluster):
+    log = spark.createDataFrame([(1, 0, 0, "message", "user", "a")], EVENTS)
+    assert plan_of(format_chats(log)).count("Exchange") == 1
+    # The other two carry only conversation ids and part numbers.
+    assert plan_of(format_chats(log, turns_per_part=8)).count("Exchange") == 3

@@ -19,45 +19,41 @@ OPEN, CONTENT, CLOSE = "<turn>", "<text>", "</turn>\n"
 RESTARTS = ["message", "edit", "regenerate", "delete"]
 
 
-def format_chats(events: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """One training text per conversation of an event log: :func:`replay`, then :func:`render`."""
-    return render(replay(events), loss_roles)
+def format_chats(
+    events: DataFrame,
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int | None = None,
+    message_id: str | None = None,
+) -> DataFrame:
+    """Training texts from an event log: the result of :func:`replay`, then :func:`render`, in a single shuffle.
+
+    With ``turns_per_part``, no task folds or renders more of a busy conversation than one part. ``is_whole`` then
+    marks the parts that are known to be all of their conversation; one with a null key never is.
+    """
+    parted, keys = _in_parts(events, turns_per_part)
+    chats = _rendered(_folded(parted.repartition(*keys), keys, message_id), keys, loss_roles)
+    if not turns_per_part:
+        return chats
+    # Unlike a bare value, a struct that holds null counts for min and max.
+    extents = parted.groupBy("conv_id").agg(F.min(F.struct("part")).alias("low"), F.max(F.struct("part")).alias("high"))
+    whole = extents.where("low.part = high.part").select("conv_id", "low.part", F.lit(True).alias("is_whole"))
+    return chats.join(whole.hint("shuffle_hash"), keys, "left").fillna({"is_whole": False})
 
 
-def replay(events: DataFrame) -> DataFrame:
+def replay(events: DataFrame, message_id: str | None = None) -> DataFrame:
     """The final ``(conv_id, turn, role, text)`` messages of ``events (conv_id, turn, seq, kind, role, text)``.
 
-    ``turn``, of any sortable type, tells a conversation's messages apart. In order of ``seq``, a ``message``,
-    ``edit`` or ``regenerate`` event starts the content anew from its text, a ``delta`` appends its text, and a
-    ``delete`` removes the message until it is started anew. The last role named holds.
+    ``turn``, of any sortable type, tells a conversation's messages apart; where several share one, ``message_id``
+    names a further column that does. In order of ``seq``, a ``message``, ``edit`` or ``regenerate`` event starts the
+    content anew from its text, a ``delta`` appends its text, and a ``delete`` removes the message until it is
+    started anew. The last role named holds.
 
     An event that was delivered twice counts once. Ties in ``seq`` put restarts first and then go by kind and
     text; a null ``seq`` is earliest. Null text is empty, a null key is a key like any other, and events of other
     kinds and extra columns are ignored. The log is partitioned by conversation and turn, so a busy conversation is
     spread over all tasks and only one message's history is held at a time.
     """
-    event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "text", "role")
-    histories = (
-        events.where(F.col("kind").isin("delta", *RESTARTS))
-        .groupBy("conv_id", "turn")
-        .agg(F.sort_array(F.collect_set(event)).alias("history"))
-    )
-
-    def state(seen: Column, since: Column, deleted: Column, role: Column) -> Column:
-        return F.struct(seen.alias("seen"), since.alias("since"), deleted.alias("deleted"), role.alias("role"))
-
-    def step(before: Column, event: Column) -> Column:
-        seen, role = before["seen"] + 1, F.coalesce(event["role"], before["role"])
-        appended = state(seen, before["since"], before["deleted"], role)
-        return F.when(event["appends"], appended).otherwise(state(seen, seen, event["kind"] == "delete", role))
-
-    def message(final: Column) -> Column:
-        # The fold only tracks where the live events begin; joining them once keeps a long stream linear.
-        text = F.array_join(F.slice("history.text", final["since"], final["seen"]), "")
-        return F.when(~final["deleted"], F.array(F.struct(final["role"].alias("role"), text.alias("text"))))
-
-    blank = state(F.lit(0), F.lit(1), F.lit(False), F.lit(None).cast("string"))
-    return histories.select("conv_id", "turn", F.inline(F.aggregate("history", blank, step, message)))
+    return _folded(events, ["conv_id"], message_id)
 
 
 def render(
@@ -70,48 +66,44 @@ def render(
     is empty. A result row holds its whole conversation. For endless ones, ``turns_per_part`` cuts an integer
     ``turn`` into ranges and gives a row per conversation and ``part``; the parts in order make the same text.
     """
-    parts = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
-    turn = F.struct(F.isnull("turn"), "turn", or_else("role", "").alias("role"), or_else("text", "").alias("text"))
-    gathered = messages.groupBy("conv_id", *parts).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-
-    def written(turn: Column) -> Column:
-        return let(
-            escape(turn["text"]),
-            lambda content: F.struct(
-                F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(CONTENT), content, F.lit(CLOSE)).alias("text"),
-                F.when(turn["role"].isin(*loss_roles), F.length(content)).alias("loss_chars"),
-            ),
-        )
-
-    def loss_span(chars: Column, end: Column) -> Column:
-        return F.when(chars.isNotNull(), span_of(end - len(CLOSE) - chars, end - len(CLOSE)))
-
-    ends = running(F.transform("turns.text", lambda text: F.length(text)), add)
-    rendered = {
-        "formatted": F.array_join("turns.text", ""),
-        "loss_spans": F.array_compact(F.zip_with("turns.loss_chars", ends, loss_span)),
-    }
-    return gathered.withColumn("turns", F.transform("turns", written)).withColumns(rendered).drop("turns")
+    return _rendered(*_in_parts(messages, turns_per_part), loss_roles)
 
 
 def audit_chats(chats: DataFrame) -> DataFrame:
-    """Counts and digests of the turns and the masked text, read back from rendered chats alone.
+    """Per conversation, counts and digests of the turns and the masked text, read back from rendered chats alone.
 
-    They can be compared with those of the source to prove that formatting lost and invented nothing.
+    They can be compared with those of the source to prove that formatting lost and invented nothing. Each part is
+    read where it lies, and a whole conversation is reduced to its digests there. SHA-256 cannot be put together
+    from pieces, so the texts read from the parts of any other conversation meet in one row to be hashed.
     """
+    unstated = {"part": F.lit(0), "is_whole": F.lit("part" not in chats.columns)}
     read = chats.select(
         "conv_id",
+        *[name if name in chats.columns else value.alias(name) for name, value in unstated.items()],
         parse_turns(F.col("formatted")).alias("turns"),
         unescape(F.array_join(substrings(F.col("formatted"), F.col("loss_spans")), "")).alias("loss_text"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.length("formatted").alias("formatted_chars"),
     )
+    is_whole = F.col("is_whole")
+
+    def hashed(condition: Column, text: Column) -> Column:
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
+    texts = {"lines": F.array_join(lines, ""), "loss": F.col("loss_text")}
+    piece = F.struct(F.isnull("part"), "part", *[hashed(is_whole, text).alias(name) for name, text in texts.items()])
+    gathered = read.groupBy("conv_id", "is_whole").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
+    )
+    return gathered.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "n_turns",
+        hashed(~is_whole, F.array_join("pieces.lines", "")).alias("turns_sha256"),
+        "loss_chars",
+        hashed(~is_whole, F.array_join("pieces.loss", "")).alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -134,3 +126,59 @@ def escape(text: Column) -> Column:
 def unescape(text: Column) -> Column:
     """The inverse of :func:`escape`."""
     return F.regexp_replace(text, r"\\(.)", "$1")
+
+
+def _in_parts(rows: DataFrame, turns_per_part: int | None) -> tuple[DataFrame, list[str]]:
+    """The rows, and the columns on which those of one training text agree."""
+    if not turns_per_part:
+        return rows, ["conv_id"]
+    return rows.withColumn("part", F.floor(F.col("turn") / turns_per_part)), ["conv_id", "part"]
+
+
+def _folded(events: DataFrame, keys: Sequence[str], message_id: str | None) -> DataFrame:
+    event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", "text", "role")
+    histories = (
+        events.where(F.col("kind").isin("delta", *RESTARTS))
+        .groupBy(*keys, "turn", *([message_id] if message_id else []))
+        .agg(F.sort_array(F.collect_set(event)).alias("history"))
+    )
+
+    def state(seen: Column, since: Column, deleted: Column, role: Column) -> Column:
+        return F.struct(seen.alias("seen"), since.alias("since"), deleted.alias("deleted"), role.alias("role"))
+
+    def step(before: Column, event: Column) -> Column:
+        seen, role = before["seen"] + 1, F.coalesce(event["role"], before["role"])
+        appended = state(seen, before["since"], before["deleted"], role)
+        return F.when(event["appends"], appended).otherwise(state(seen, seen, event["kind"] == "delete", role))
+
+    def message(final: Column) -> Column:
+        # The fold only tracks where the live events begin; joining them once keeps a long stream linear.
+        text = F.array_join(F.slice("history.text", final["since"], final["seen"]), "")
+        return F.when(~final["deleted"], F.array(F.struct(final["role"].alias("role"), text.alias("text"))))
+
+    blank = state(F.lit(0), F.lit(1), F.lit(False), F.lit(None).cast("string"))
+    return histories.select(*keys, "turn", F.inline(F.aggregate("history", blank, step, message)))
+
+
+def _rendered(messages: DataFrame, keys: Sequence[str], loss_roles: Sequence[str]) -> DataFrame:
+    turn = F.struct(F.isnull("turn"), "turn", or_else("role", "").alias("role"), or_else("text", "").alias("text"))
+    gathered = messages.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    def written(turn: Column) -> Column:
+        return let(
+            escape(turn["text"]),
+            lambda content: F.struct(
+                F.concat(F.lit(OPEN), escape(turn["role"]), F.lit(CONTENT), content, F.lit(CLOSE)).alias("text"),
+                F.when(turn["role"].isin(*loss_roles), F.length(content)).alias("loss_chars"),
+            ),
+        )
+
+    def loss_span(chars: Column, end: Column) -> Column:
+        return F.when(chars.isNotNull(), span_of(end - len(CLOSE) - chars, end - len(CLOSE)))
+
+    ends = running(F.transform("turns.text", lambda text: F.length(text)), add)
+    rendered = {
+        "formatted": F.array_join("turns.text", ""),
+        "loss_spans": F.array_compact(F.zip_with("turns.loss_chars", ends, loss_span)),
+    }
+    return gathered.withColumn("turns", F.transform("turns", written)).withColumns(rendered).drop("turns")
