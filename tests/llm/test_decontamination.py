@@ -76,9 +76,9 @@ def test_the_answer_decides_a_loose_match_and_odd_rows_stay(spark):
 def test_the_report_judges_rows_with_null_or_shared_ids_by_their_own_text(spark):
     random = Random(16)
     item, clean = prose(random, 30), prose(random, 30)
-    benchmark = spark.createDataFrame([(8, item), (7, item)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(8, item), (-(2**63), item)], "item_id long, text string")
     rows = [(None, item), (None, clean), (1, item), (1, item), (1, clean), (2, None)]
     report = report_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    leaked, spared = (True, 2, 7, 1.0, True), (False, 0, None, 0.0, False)
+    leaked, spared = (True, 2, -(2**63), 1.0, True), (False, 0, None, 0.0, False)
     expected = [(doc_id, *(leaked if text == item else spared)) for doc_id, text in rows]
     assert sorted(map(tuple, report), key=str) == sorted(expected, key=str)

@@ -64,7 +64,7 @@ def report_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = R
     text, also where its id is null or was given to other texts too.
     """
     leaks = find_leaks(docs, benchmark, retrieval).withColumn("identity", F.struct("doc_id", "text_hash"))
-    clearest = F.max(F.struct("overlap", -F.col("item_id"), "item_id", "answer_found"))
+    clearest = F.max(F.struct("overlap", F.bitwise_not("item_id"), "item_id", "answer_found"))
     found = leaks.groupBy("identity").agg(F.count_distinct("item_id").alias("n_items"), clearest.alias("clearest"))
     return docs.select(identity(docs).alias("identity")).join(found, "identity", "left").select(
         "identity.doc_id",
