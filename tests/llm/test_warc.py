@@ -82,3 +82,18 @@ def test_a_damaged_folder_is_salvaged_and_its_gap_logged(spark, tmp_path, caplog
 def test_no_pages_give_no_records(spark, tmp_path):
     spark.createDataFrame([], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert archive_pages(spark, str(tmp_path)).collect() == []
+
+
+def test_a_file_divided_among_tasks_reads_as_it_does_whole(spark, tmp_path):
+    random = Random(17)
+    inner_archive = b"".join(record(100 + number, b"inner") for number in range(12))
+    blocks = [inner_archive if number % 7 == 3 else prose(random, 40).encode() for number in range(20)]
+    for name, pack in {"plain.warc": bytes, "stored.warc.gz": lambda data: gzip.compress(data, 0)}.items():
+        members = [pack(record(number, block)) for number, block in enumerate(blocks)]
+        members[0], members[8], members[19] = b"junk", b"?" * 2000, members[19][:-30]
+        (tmp_path / name).write_bytes(b"".join(members))
+
+    whole = sorted(scan_archives(spark, str(tmp_path)).collect())
+    assert [entry.damage is None for entry in whole] == [number not in (0, 8, 19) for number in range(20)] * 2
+    for split_bytes in (97, whole[1].end):
+        assert sorted(scan_archives(spark, str(tmp_path), split_bytes=split_bytes).collect()) == whole

@@ -6,7 +6,7 @@ Tasks stream the files themselves, so a folder must be on a file system that bot
 import base64
 import gzip
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
@@ -16,7 +16,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else, sum_or_zero
@@ -24,6 +24,7 @@ from tillwise.llm.rows import map_rows
 from tillwise.llm.tables import open_table
 from tillwise.llm.warc_format import Gap, encode_record, salvage
 from tillwise.operators.joins import salted_join
+from tillwise.session import shuffle_partitions
 from tillwise.sources import files
 from tillwise.sources.scratch import materialize, materialize_measured, new_folder
 
@@ -84,15 +85,21 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000,
     return materialize(decided.mapInArrow(write, "file string, records long"))
 
 
-def scan_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 28) -> DataFrame:
+def scan_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 1 << 28, split_bytes: int = 1 << 31
+) -> DataFrame:
     """Every record and quarantined gap in the ``.warc`` and ``.warc.gz`` files of a folder.
 
     A row has its ``file`` and byte range ``start`` to ``end``. For a gap, ``damage`` names the check that failed;
     for a record it is null and ``record_id, record_type, url, date, refers_to, payload`` are set. Damage costs only
-    the records that it touches. A file is streamed by one task, and an empty file or folder gives no rows.
+    the records that it touches. An empty file or folder gives no rows. A file of more than ``split_bytes`` is
+    divided among tasks at record boundaries, which takes a second pass over it.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return map_rows(listing.select("path"), partial(_read_file, max_bytes=max_record_bytes), _ENTRY)
+    read = partial(_read_part, max_bytes=max_record_bytes)
+    parts = listing.where(F.col("length") <= split_bytes).selectExpr("path", "0L AS begin", "length AS stop")
+    large = listing.where(F.col("length") > split_bytes).select("path", "length")
+    return map_rows(parts if large.isEmpty() else parts.unionByName(_divided(large, read, split_bytes)), read, _ENTRY)
 
 
 def quarantine(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,11 +164,31 @@ def _record(page: dict, date: str) -> bytes:
     return encode_record(fields, head)
 
 
-def _read_file(listed: dict, max_bytes: int) -> Iterator[dict]:
-    store, path = _locate(listed["path"])
+def _divided(listing: DataFrame, read: Callable[[dict], Iterator[dict]], split_bytes: int) -> DataFrame:
+    """Parts ``(path, begin, stop)`` of files ``(path, length)``, each beginning where the earlier ones end.
+
+    The first record after a cut will not do for that, as it may belong to an archive inside another's payload.
+    """
+
+    def reach(part: dict) -> Iterator[dict]:
+        yield part | {"reach": max(entry["end"] for entry in read(part))}
+
+    def spread(parts: DataFrame) -> DataFrame:
+        return parts.repartition(shuffle_partitions(parts.sparkSession), "path", "stop")
+
+    begins = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
+    cuts = listing.select("path", begins.alias("begin")).withColumn("stop", F.col("begin") + split_bytes)
+    reached = materialize(map_rows(spread(cuts), reach, "path string, stop long, reach long"))
+    earlier = Window.partitionBy("path").orderBy("stop").rowsBetween(Window.unboundedPreceding, -1)
+    parts = reached.select("path", or_else(F.max("reach").over(earlier), 0).alias("begin"), "stop")
+    return spread(parts.where(F.col("begin") < F.col("stop")))
+
+
+def _read_part(part: dict, max_bytes: int) -> Iterator[dict]:
+    store, path = _locate(part["path"])
     with store.open_input_file(path) as file:
-        for entry in salvage(file.read_at, file.size(), max_bytes):
-            row = {"file": listed["path"], "start": entry.start, "end": entry.end}
+        for entry in salvage(file.read_at, file.size(), max_bytes, part["begin"], part["stop"]):
+            row = {"file": part["path"], "start": entry.start, "end": entry.end}
             if isinstance(entry, Gap):
                 yield row | {"damage": entry.damage}
             else:

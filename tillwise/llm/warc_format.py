@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -53,13 +54,17 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def salvage(read_at: Callable[[int, int], bytes], size: int, max_bytes: int) -> Iterator[Record | Gap]:
+def salvage(
+    read_at: Callable[[int, int], bytes], size: int, max_bytes: int, begin: int = 0, stop: float = math.inf
+) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped file and the gaps between them, which together cover all its bytes.
 
     ``read_at(count, offset)`` reads the file. After a failed check the search goes on from the next byte, since
     no length in a damaged record can be trusted, to the next gzip member or version line that passes. A member
     or record of more than ``max_bytes`` when inflated is a gap too, which bounds memory even for a gzip bomb.
     What lies inside a gzip member is reported with the range of that member.
+
+    To read a part of the file, give its ``begin`` and ``stop``. It ends before the first record from ``stop`` on.
     """
     file = _Buffer(read_at, size)
 
@@ -73,7 +78,7 @@ def salvage(read_at: Callable[[int, int], bytes], size: int, max_bytes: int) ->
             raise _Damage(inside[0].damage if inside else "empty gzip member")
         return [entry._replace(start=start, end=end) for entry in inside]
 
-    return _scan(file, entries_at)
+    return _scan(file, entries_at, begin, stop)
 
 
 class _Buffer:
@@ -96,8 +101,10 @@ class _Buffer:
         return self.size
 
 
-def _scan(file: _Buffer, entries_at: Callable[[int], list[Record | Gap]]) -> Iterator[Record | Gap]:
-    offset, gap = 0, None
+def _scan(
+    file: _Buffer, entries_at: Callable[[int], list[Record | Gap]], offset: int = 0, stop: float = math.inf
+) -> Iterator[Record | Gap]:
+    gap = None
     while offset < file.size:
         try:
             entries = entries_at(offset)
@@ -107,6 +114,8 @@ def _scan(file: _Buffer, entries_at: Callable[[int], list[Record | Gap]]) -> Ite
             continue
         if gap:
             yield gap._replace(end=offset)
+        if offset >= stop:
+            return
         yield from entries
         offset, gap = entries[-1].end, None
     if gap:
