@@ -5,6 +5,9 @@ lost executor never sets the run back beyond the current stage. All stages but t
 documents table and leave out any others. No rows give no rows.
 """
 
+import logging
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,10 @@ from tillwise.llm.secret_scan import mask_secrets
 from tillwise.llm.simhash import drop_near_duplicates
 from tillwise.llm.tables import open_table, ship_library
 from tillwise.llm.tokens import Tokenizer
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import temporary_space
+from tillwise.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +59,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of a data folder through all stages, and return the plan of training batches."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Take the documents of a data folder through all stages, and return the plan of training batches.
+
+    Each result is published in ``output_dir`` under its stage's name, and the stage's working tables then go.
+    With ``resume``, a stopped run on the same input goes on after the last stage that it finished.
+    """
+    warehouse, names = Warehouse(spark, output_dir), [name for name, _ in STAGES]
+    finished = list(takewhile(warehouse.has, names)) if resume else []
+    # Results of an older run must not pass for finished stages if this one is stopped and resumed.
+    for name in names[len(finished) :]:
+        warehouse.withdraw(name)
+
     docs = open_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in finished:
+            with temporary_space(spark):
+                warehouse.write(name, stage(spark, docs, sf_dir))
+        docs = warehouse.read(name)
+        log.info("Stage %s gave %d rows", name, docs.count())
     return docs
 
 
