@@ -2,8 +2,10 @@
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 from tillwise.sources.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,3 +47,28 @@ def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     write_benchmark(spark, tmp_path, prose(Random(0), 30))
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_own_last_stage(spark, tmp_path, monkeypatch):
+    called = []
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, sf_dir):
+            called.append(doc_id)
+            return materialize(docs).where(f"doc_id != {doc_id}")
+
+        return stage
+
+    def stopping(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def run(*stages, resume: bool = False) -> list[int]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "second"], stages)))
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, tmp_path, tmp_path / "out", resume).collect())
+
+    documents(spark, list("abcd")).write.parquet(str(tmp_path / "documents.parquet"))
+    assert run(dropping(0), dropping(1)) == [2, 3]
+    with pytest.raises(InterruptedError):
+        run(dropping(2), stopping)
+    assert run(dropping(2), dropping(3), resume=True) == [0, 1]
+    assert called == [0, 1, 2, 3]
