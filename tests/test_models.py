@@ -76,12 +76,15 @@ def test_a_small_catalog_is_recommended_in_full(spark, odd_dir):
     assert rows_of(personal_recommendations(spark, odd_dir), "user_id", "product_id") == sorted(everything - history)
 
 
-def test_recommending_from_candidates_equals_scoring_the_whole_catalog(spark):
+@pytest.mark.parametrize("faint_boosts", [0, 9000])
+def test_recommending_from_candidates_equals_scoring_the_whole_catalog(spark, faint_boosts):
     draw = random.Random(8)
     popularity = {f"p{rank:03d}": 1 / (rank + 9) for rank in range(1, 121)}
     products = list(popularity)
     boosts = {(draw.choice(products), draw.choice(products)): draw.random() for _ in range(60)}
     seen = {"few": products[50:53], "the head": products[:90], "nearly all": products[4:], "all": products}
+    boosts |= {(draw.choice(products), draw.choice(products)): draw.random() ** 3 / 8 for _ in range(faint_boosts)}
+    seen |= {f"drawn {length}": draw.sample(products, length) for length in range(1, 60, 3)}
     expected = []
     for user_id, history in seen.items():
         scores = {
