@@ -84,3 +84,19 @@ def test_twins_are_found_inside_a_narrow_cone(spark):
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     found = sorted(near_duplicate_vectors(table).collect())
     assert found == [(at, int(at % 400 < 100), at % 400, at < 400) for at in range(500)]
+
+
+def test_leaves_stay_near_their_size_although_vectors_spill():
+    forest = Forest.sized(10**9, 128, 0.95, 0.95, 0.1, 0)
+    vectors = units(np.random.default_rng(6).normal(size=(300, 64)))
+    visits = len(forest.leaves(vectors)[0]) / len(vectors) / forest.trees
+    assert 50 < 10**9 * visits / 2**forest.depth < 150
+
+
+def test_the_result_does_not_depend_on_how_the_work_is_divided(spark, like_a_cluster):
+    random = np.random.default_rng(7)
+    lone = units(random.normal(size=(300, 16)))
+    vectors = np.vstack([lone, turned(np.tile(lone[0], (150, 1)), 0.99, random)])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = sorted(near_duplicate_vectors(table, leaf_size=4, block_size=40, trees_at_once=5).collect())
+    assert [row.n_links for row in found] == ((vectors @ vectors.T >= 0.95).sum(axis=1) - 1).tolist()

@@ -11,7 +11,6 @@ of the full passage length. In the end no run of ``min_words`` words is left who
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import or_else
 from tillwise.llm.chaining import align_chain, chain_anchors, minimizers
 from tillwise.llm.rows import map_rows
-from tillwise.llm.tables import identity, open_table
+from tillwise.llm.tables import identity, open_table, releasing_shuffles
 from tillwise.llm.text import chunks, gram_hashes, split_words
 from tillwise.operators.joins import stack
 from tillwise.sources.scratch import materialize
@@ -63,7 +62,7 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     ``n_passages``, ``removed_words`` and ``removed_chars`` are added or replaced; passages that touch count as one.
     Other columns stay, as does a null text. A text that only repeats becomes empty.
     """
-    with _releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         involved, passages = _search(docs, matching)
     spans = passages.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
     schema = "doc_id long, text_hash long, text string, n_passages long, removed_words long, removed_chars long"
@@ -84,22 +83,10 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     words from 0, exclude the end and may overlap. Repeats within one document do not count. Rows with a null id or
     text take no part. Rows with the same id are one document; if their texts differ, only the least is aligned.
     """
-    with _releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession):
         return _search(docs, matching)[1]
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a step's shuffle files once its result is written, not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _search(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
     """The documents that had to be looked at closely, and the passages found in them.
 

@@ -5,6 +5,9 @@ Vectors are compared only within leaves. The planes follow from a seed and a cen
 leaves of a vector and count a pair only in the first leaf that it shares. Pairs therefore never leave a task: a leaf
 reports each vector's number of links and one representative to unite it with.
 
+The leaves of a small branch are searched by one task, which receives a vector once however often it spills there.
+Trees are searched a few at a time, so the disk needed does not grow with their number.
+
 Embeddings often crowd into a narrow cone, which planes through the origin seldom cut. The centre is therefore moved
 towards their mean, as far as the smaller leaves repay the further trees that keep the recall.
 """
@@ -12,27 +15,28 @@ towards their mean, as far as the smaller leaves repay the further trees that ke
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import or_else
 from tillwise.llm.classes import class_leaders, union_find
 from tillwise.llm.matrices import sum_matrices
-from tillwise.llm.tables import open_table
+from tillwise.llm.tables import open_table, releasing_shuffles
 from tillwise.llm.text import scramble
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import salted_join, stack
 from tillwise.sources.scratch import materialize, materialize_measured
 
 _DIRECTIONS = 2048
 _COMPONENTS_AT_ONCE = 1 << 15
 _FEWEST_TREES = 8
+_BRANCH_LEVELS = 5
 # Sending a vector to a leaf costs about as much as comparing this many pairs.
 _PAIRS_PER_VISIT = 2000
 
@@ -66,10 +70,11 @@ class Forest:
         The recall holds for the weakest link in the worst place, which is nearest to the centre. Here ``spill``
         is given in standard deviations of a projection.
         """
-        depth = math.ceil(math.log2(max(1, size / leaf_size)))
+        inherited = NormalDist().cdf(spill)
+        depth = round(math.log(max(1, size / leaf_size), 1 / inherited))
         if not depth:
             return cls(1, 0, spill, seed)
-        mean_square, visits = float(cone.mean @ cone.mean), (2 * NormalDist().cdf(spill)) ** depth
+        mean_square, visits = float(cone.mean @ cone.mean), (2 * inherited) ** depth
 
         def centred(pull: float) -> tuple[float, "Forest"]:
             variance = max(1 - pull * (2 - pull) * mean_square, 1e-12)
@@ -83,13 +88,14 @@ class Forest:
 
         return min((centred(tenths / 10) for tenths in range(11)), key=lambda option: option[0])[1]
 
-    def leaves(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def leaves(self, units: np.ndarray, trees: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of unit vectors and the leaves that they reach. Node ``n`` has children ``2n`` and ``2n + 1``."""
+        roots = np.arange(self.trees, 2 * self.trees)[trees]
         directions = _directions(units.shape[1], self.seed)
         units = units - self.centre if len(self.centre) == units.shape[1] else units
         reached = []
         for part in np.array_split(np.arange(len(units)), 1 + units.size // _COMPONENTS_AT_ONCE):
-            rows, nodes = np.repeat(part, self.trees), np.tile(np.arange(self.trees) + self.trees, len(part))
+            rows, nodes = np.repeat(part, len(roots)), np.tile(roots, len(part))
             for _ in range(self.depth):
                 side = np.einsum("ij,ij->i", units[rows], directions[scramble(nodes) % np.uint64(_DIRECTIONS)])
                 left, right = side < self.spill, side >= -self.spill
@@ -98,6 +104,26 @@ class Forest:
             reached.append([rows, nodes])
         return tuple(np.hstack(reached))
 
+    def route(self, vector: Column, trees: slice = slice(None)) -> Column:
+        """The list of the leaves that a vector reaches."""
+
+        @F.arrow_udf("array<long>")
+        def reached(vectors: pa.Array) -> pa.Array:
+            widths, found = pc.list_value_length(vectors).to_numpy(), [np.zeros((2, 0), np.int64)]
+            for width in np.unique(widths):
+                alike = np.flatnonzero(widths == width)
+                rows, leaves = self.leaves(_units(vectors.take(alike)), trees)
+                found.append([alike[rows], leaves])
+            rows, leaves = np.hstack(found)
+            order = np.argsort(rows, kind="stable")
+            return pa.ListArray.from_arrays(rows[order].searchsorted(np.arange(len(vectors) + 1)), leaves[order])
+
+        return reached(vector)
+
+    def branch(self, leaf: Column) -> Column:
+        """The node a few levels above a leaf."""
+        return F.shiftright(leaf, min(self.depth, _BRANCH_LEVELS))
+
 
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings that point in almost the same direction, and mark one of each group to keep."""
@@ -112,6 +138,7 @@ def near_duplicate_vectors(
     spill: float = 0.1,
     block_size: int = 512,
     seed: int = 0,
+    trees_at_once: int = 2,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors (vec_id, embedding)``.
 
@@ -123,20 +150,20 @@ def near_duplicate_vectors(
     of different lengths. Different vectors with the same id are judged each on its own. A null id names a class
     only if it has no other, and is never kept. Other columns are ignored.
     """
-    if not (0 < min_cosine <= 1 and 0 < recall < 1):
-        raise ValueError("min_cosine and recall must lie between 0 and 1")
+    if not (0 < min_cosine <= 1 and 0 < recall < 1 and trees_at_once > 0):
+        raise ValueError("min_cosine and recall must lie between 0 and 1, and trees_at_once must be positive")
     vector = F.col("embedding")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     digest = F.when(usable, F.struct(F.xxhash64(vector).alias("hash"), F.xxhash64(F.lit(1), vector).alias("check")))
     keyed = vectors.select(F.col("vec_id").cast("long"), vector, digest.alias("digest"))
     merged = keyed.where(F.isnotnull("digest")).groupBy("digest")
     merged = merged.agg(F.min("vec_id").alias("name"), F.count("*").alias("copies"), F.first(vector).alias("embedding"))
-    distinct, found = materialize_measured(
-        merged.withColumn("node", F.monotonically_increasing_id()), n=F.count("*"), width=F.mode(F.size(vector), True)
-    )
+    numbered = merged.withColumn("node", F.monotonically_increasing_id())
 
-    forest = Forest.sized(found["n"], leaf_size, min_cosine, recall, spill, seed, _cone(distinct, found["width"]))
-    reports = materialize(_search(distinct.select("node", "copies", "embedding"), forest, min_cosine, block_size))
+    with releasing_shuffles(vectors.sparkSession):
+        distinct, found = materialize_measured(numbered, n=F.count("*"), width=F.mode(F.size(vector), True))
+        forest = Forest.sized(found["n"], leaf_size, min_cosine, recall, spill, seed, _cone(distinct, found["width"]))
+        reports = _search(distinct, forest, min_cosine, block_size, trees_at_once)
     links = reports.selectExpr("node AS a", "representative AS b").where("a != b")
     classes = (
         distinct.drop("embedding")
@@ -185,59 +212,92 @@ def _parting_chance(cosine: float, overlap: float, distance: float) -> float:
     return min(1.0, excess * normal.pdf(0) / distance)
 
 
-def _search(distinct: DataFrame, forest: Forest, min_cosine: float, block_size: int) -> DataFrame:
-    """``(node, links, representative)`` from every pair of blocks of every leaf."""
-    leaf = ["width", "leaf"]
-    members = materialize(distinct.mapInArrow(partial(_route, forest=forest), "node long, width long, leaf long"))
-    sizes = members.groupBy(*leaf).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = or_else("blocks", 1)
-    tiles = (
-        salted_join(members, sizes.where("blocks > 1"), leaf, ["node"], "left")
-        .withColumn("block", F.pmod(F.xxhash64("node", "leaf"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .selectExpr("node", *leaf, "block", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
+def _search(distinct: DataFrame, forest: Forest, min_cosine: float, block_size: int, trees_at_once: int) -> DataFrame:
+    """``(node, links, representative)`` from every tile of every tree.
+
+    The crowded leaves are written down first. They are then broadcast only if they prove to be few, and otherwise
+    adaptive execution splits the join on a crowded branch.
+    """
+    vectors = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
+    sizes = vectors.select("width", F.explode(forest.route(F.col("embedding"))).alias("leaf")).groupBy("width", "leaf")
+    large = sizes.count().where(F.col("count") > block_size).withColumn("branch", forest.branch(F.col("leaf")))
+    blocks = F.map_from_entries(F.collect_list(F.struct("leaf", F.ceil(F.col("count") / block_size))))
+    crowded = materialize(large.groupBy("width", "branch").agg(blocks.alias("blocks")))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, forest, min_cosine)
 
-    grouped = tiles.join(distinct, "node").groupBy(*leaf, "low", "high")
-    return grouped.applyInArrow(compare, "node long, links long, representative long")
+    def search(trees: slice) -> DataFrame:
+        routed = vectors.withColumn("leaves", forest.route(F.col("embedding"), trees))
+        tiles = _tiles(routed, crowded, forest).groupBy("width", "home", "low", "high")
+        return materialize(tiles.applyInArrow(compare, "node long, links long, representative long"))
+
+    return stack([search(slice(first, first + trees_at_once)) for first in range(0, forest.trees, trees_at_once)])
 
 
-def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        widths = pc.list_value_length(batch["embedding"]).to_numpy()
-        for width in np.unique(widths).tolist():
-            alike = batch.filter(widths == width)
-            rows, leaves = forest.leaves(_units(alike["embedding"]))
-            nodes = alike["node"].to_numpy()[rows]
-            yield pa.record_batch({"node": nodes, "width": np.full(len(rows), width), "leaf": leaves})
+def _tiles(routed: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """Each vector once per tile that it is compared in, with the ``leaves`` that it has there.
+
+    A tile holds the ordinary leaves of a branch, or the blocks ``low`` and ``high`` of one crowded leaf.
+    """
+
+    def home_of(leaf: Column) -> Column:
+        return F.when(F.map_contains_key("blocks", leaf), leaf).otherwise(F.col("branch"))
+
+    blocks = or_else(F.try_element_at("blocks", "home"), 1)
+    return (
+        routed.withColumn("branch", F.explode(F.array_distinct(F.transform("leaves", forest.branch))))
+        .withColumn("leaves", F.filter("leaves", lambda leaf: forest.branch(leaf) == F.col("branch")))
+        .join(crowded, ["width", "branch"], "left")
+        .withColumn("home", F.explode(F.array_distinct(F.transform("leaves", home_of))))
+        .withColumn("leaves", F.filter("leaves", lambda leaf: home_of(leaf) == F.col("home")))
+        .withColumn("block", F.pmod(F.xxhash64("node", "home"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("branch", "blocks", "other")
+    )
 
 
 def _compare(tile: pa.Table, forest: Forest, min_cosine: float) -> pa.Table:
-    leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    units = _units(tile["embedding"])
-    lower, higher = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    close = units[lower] @ units[higher].T >= min_cosine
-    left, right = np.nonzero(np.triu(close, 1) if low == high else close)
-    left, right = lower[left], higher[right]
-
-    if len(left):
-        involved = np.flatnonzero(np.bincount(np.concatenate([left, right])))
-        rows, leaves = forest.leaves(units[involved])
-        earlier, columns = np.unique(leaves[leaves < leaf], return_inverse=True)
-        visited = np.zeros((len(nodes), len(earlier)), np.float32)
-        visited[involved[rows[leaves < leaf]], columns] = 1
+    """Count and unite the links of a tile, leaving out each pair that also shares a leaf of a smaller number."""
+    nodes, copies, units = tile["node"].to_numpy(), tile["copies"].to_numpy(), _units(tile["embedding"])
+    close = list(_close_pairs(tile, units, min_cosine))
+    is_linked = np.zeros(len(nodes), bool)
+    for _, members, _, _ in close:
+        is_linked[members] = True
+    rows, leaves = forest.leaves(units[is_linked])
+    rows = np.flatnonzero(is_linked)[rows]
+
+    counted = [np.zeros((2, 0), np.int64)]
+    for leaf, members, left, right in close:
+        before = np.isin(rows, members) & (leaves < leaf)
+        earlier, columns = np.unique(leaves[before], return_inverse=True)
+        visited = np.zeros((len(members), len(earlier)), np.float32)
+        visited[members.searchsorted(rows[before]), columns] = 1
         first_met = (visited @ visited.T)[left, right] == 0
-        left, right = left[first_met], right[first_met]
+        counted.append([members[left[first_met]], members[right[first_met]]])
 
+    left, right = np.hstack(counted)
     links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
     representatives = nodes[union_find(len(nodes), left, right)]
     return pa.table({"node": nodes, "links": links.astype("i8"), "representative": representatives}).filter(links > 0)
 
 
+def _close_pairs(tile: pa.Table, units: np.ndarray, min_cosine: float) -> Iterator[tuple]:
+    """Per leaf with links: its number, its linked rows in ascending order, and the two places among them of each."""
+    low, high, block = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["block"].to_numpy()
+    listed = tile["leaves"].combine_chunks()
+    rows, leaves = pc.list_parent_indices(listed).to_numpy(), pc.list_flatten(listed).to_numpy()
+    for leaf in np.unique(leaves):
+        inside = rows[leaves == leaf]
+        lower, higher = inside[block[inside] == low], inside[block[inside] == high]
+        left, right = np.divmod(np.flatnonzero(units[lower] @ units[higher].T >= min_cosine), len(higher))
+        ends = np.array([lower[left], higher[right]])[:, (left < right) | (low != high)]
+        if ends.size:
+            is_linked = np.bincount(ends.ravel()) > 0
+            yield leaf, np.flatnonzero(is_linked), *(np.cumsum(is_linked) - 1)[ends]
+
+
 def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     # Scaling by the largest component first keeps the squares from overflowing or vanishing.
