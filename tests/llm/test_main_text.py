@@ -7,7 +7,7 @@ import pytest
 
 from tillwise.llm.crf import ChainModel, expectations
 from tillwise.llm.html_blocks import leaf_blocks
-from tillwise.llm.main_text import extract_main_text, fit_extractor
+from tillwise.llm.main_text import extract_articles, extract_main_text, fit_extractor, label_by_markup
 from tillwise.llm.page_layouts import labelled_layouts
 
 LONG = "The river rose all night, and by morning the lower meadows had become a lake that reached the church."
@@ -80,3 +80,25 @@ def test_hand_written_and_odd_pages(spark, model):
 def test_a_model_without_labels_keeps_nothing(spark):
     pages = spark.createDataFrame([(STORY, None)], "html string, main_text string")
     assert extract_main_text(pages, fit_extractor(pages)).first().text == ""
+
+
+def test_only_pages_whose_markup_explains_every_block_label_themselves(spark):
+    marked = f"<nav>{MENU}</nav><div class=ad>Buy.</div><article>{STORY}</article>"
+    bare = f"<div>{MENU}</div><div data-class=ad>Buy.</div><div>{STORY}</div>"
+    with_inset = f"<article>{STORY}<div class=ad>Buy.</div></article>"
+    unclear = [f"<div>{LONG}</div><article>{STORY}</article>", f"<article>{STORY}{MENU}</article>", STORY, "", None]
+    pages = spark.createDataFrame([(html, 1) for html in [marked, marked, with_inset, *unclear]], "html string, draw int")
+    assert sorted(label_by_markup(pages).collect()) == sorted((html, STORY_TEXT) for html in (marked, bare, with_inset))
+    assert label_by_markup(pages.limit(0)).collect() == []
+
+
+def test_learning_from_a_crawl_of_one_layout_does_not_unlearn_the_others(spark, sample_dir, tmp_path):
+    crawl = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    written = spark.createDataFrame([(-1, "", html) for html in LAYOUTS], crawl.schema)
+    crawl.union(written).write.parquet(f"{tmp_path}/pages.parquet")
+    found = extract_articles(spark, str(tmp_path)).collect()
+    assert [row.text for row in found if row.page_id == -1] == [STORY_TEXT] * len(LAYOUTS)
+
+    articles = {row.page_id: row.html.partition("<article>")[2].partition("</article>")[0] for row in crawl.collect()}
+    expected = {page_id: "\n".join(block.text for block in leaf_blocks(html)) for page_id, html in articles.items()}
+    assert {row.page_id: row.text for row in found if row.page_id != -1} == expected

@@ -1,5 +1,6 @@
 """The main text of web pages: a conditional random field labels each leaf block as article or clutter."""
 
+import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -9,24 +10,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.crf import ChainModel, Example, fit_chain
-from tillwise.llm.html_blocks import leaf_blocks
+from tillwise.llm.html_blocks import Block, leaf_blocks
 from tillwise.llm.page_layouts import labelled_layouts
 from tillwise.llm.rows import map_rows
 from tillwise.llm.tables import open_table
 from tillwise.llm.text import chunks
+from tillwise.sources.scratch import materialize
+
+_DRAWS = 1 << 40
+_SEMANTIC_TAG = re.compile(r"<(/?)(?:article|aside|footer|header|main|nav|section)(?=[\s>])", re.IGNORECASE)
+_NAMING_ATTRIBUTE = re.compile(r"\s(class|id|role|itemprop)(?=\s*=)", re.IGNORECASE)
 
 
 def extract_articles(spark: SparkSession, data_dir: str, labelled_path: str | None = None) -> DataFrame:
-    """Reduce every page to its article, after learning from a Parquet table of labelled pages or common layouts."""
+    """Reduce every page to its article.
+
+    The model learns from a Parquet table of labelled pages. Without one, it learns from those of the pages
+    themselves that their markup labels, and from common layouts, which supply the kinds of clutter that they lack.
+    """
     pages = open_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    labelled = spark.read.parquet(labelled_path) if labelled_path else labelled_layouts(spark)
+    if labelled_path:
+        labelled = spark.read.parquet(labelled_path)
+    else:
+        labelled = materialize(label_by_markup(pages).unionByName(labelled_layouts(spark)))
     return extract_main_text(pages, fit_extractor(labelled)).drop("html")
 
 
+def label_by_markup(pages: DataFrame, max_pages: int = 300, max_bytes: int = 200_000) -> DataFrame:
+    """``(html, main_text)`` from those of a sample of pages whose tags and class names account for every block.
+
+    Such a page is given a second time without those marks, so that a model learns to do without them. The sample is
+    at most ``max_pages`` distinct pages of up to ``max_bytes``, drawn by their hash. Null and empty pages give no row.
+    """
+
+    def in_article(block: Block) -> bool:
+        return "article" in block.traits.ancestors and not block.traits.clutter and block.traits.links <= 2
+
+    def labelled(page: dict) -> Iterator[dict]:
+        blocks = leaf_blocks(page["html"])
+        kept = [block.text for block in blocks if in_article(block) and not block.traits.steps_from_core]
+        if kept and len(kept) == sum(not block.traits.clutter for block in blocks):
+            yield page | {"main_text": "\n".join(kept)}
+            bare = _NAMING_ATTRIBUTE.sub(r" data-\1", _SEMANTIC_TAG.sub(r"<\1div", page["html"]))
+            # Where only a mark sets some clutter apart from the article, the bare page would teach noise.
+            if kept == [block.text for block in leaf_blocks(bare) if not block.traits.steps_from_core]:
+                yield {"html": bare, "main_text": "\n".join(kept)}
+
+    small = _thinned(pages.select("html"), 2 * max_pages).where(F.octet_length("html") <= max_bytes)
+    return map_rows(small.distinct().orderBy("draw").limit(max_pages), labelled, "html string, main_text string")
+
+
 def fit_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int = 1000) -> ChainModel:
     """Learn from ``(html, main_text)`` pages, in which ``main_text`` has the article's blocks as lines.
 
-    The sample is at most ``max_pages`` pages, chosen by their hash among those of at most ``max_blocks`` blocks.
+    The sample is at most ``max_pages`` distinct pages of at most ``max_blocks`` blocks, drawn by their hash.
     Rows with a null in either column teach nothing, and a model that has learned nothing keeps no text.
     """
 
@@ -41,7 +78,7 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int =
             features = ["|".join(block.traits.features()) for block in blocks]
             yield page | {"features": features, "edges": [block.follows_sibling for block in blocks], "labels": labels}
 
-    pages = labelled.select("html", "main_text").dropna().withColumn("draw", F.xxhash64("html", "main_text"))
+    pages = _thinned(labelled.select("html", "main_text").dropna(), 2 * max_pages).distinct()
     examples = map_rows(pages, example, "draw long, features array<string>, edges array<boolean>, labels array<int>")
     sample = examples.orderBy("draw").limit(max_pages).collect()
     return fit_chain([Example([item.split("|") for item in row.features], row.edges, row.labels) for row in sample])
@@ -67,3 +104,9 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
         return pa.array((main_text(html) for _, chunk in chunks(htmls) for html in chunk), pa.string())
 
     return pages.withColumn("text", main_texts("html")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _thinned(rows: DataFrame, about: int) -> DataFrame:
+    """About so many rows and their ``draw``, a hash, so that choosing a sample sorts and parses only a few."""
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)))
+    return drawn.where(F.col("draw") < _DRAWS * about / max(rows.count(), 1))
