@@ -66,6 +66,20 @@ def test_generated_keys_are_found_and_written_tokens_are_not(spark):
     assert [row.text for row in rows if row.secrets and row.doc_id >= len(keys)] == []
 
 
+def test_a_key_inside_a_path_or_after_a_name_is_masked(spark):
+    random = Random(3)
+    frames = ["😀 https://example.org/services/incoming/webhooks/{}/messages", "production_database_access_{} ok"]
+    keys = ["".join(random.choices(ENCODINGS[name], k=32)) for name in ["upper hex", "base32", "base62"] * 20]
+    clean = [frame.format("AbstractSingletonProxyFactoryBean") for frame in frames]
+    texts = [frames[at % 2].format(key) for at, key in enumerate(keys)] + clean
+    masked = [row.text for row in mask_secrets(documents(spark, texts), "*").orderBy("doc_id").collect()]
+    hidden = [text for key, text in zip(keys, masked) if key not in text]
+    assert len(hidden) >= 0.85 * len(keys)
+    # A name goes with its key where the two together still look random.
+    assert set(hidden) <= {"* ok", *(frame.format("*") for frame in frames)}
+    assert masked[len(keys) :] == clean
+
+
 def test_the_battery_gives_the_textbook_statistics(spark):
     token = "00ff3a9c1b77e0d4aa58c2"
     scores = spark.range(1).select(battery(F.lit(token))).first()[0]
