@@ -60,6 +60,14 @@ def test_copies_and_paraphrases_are_recalled_among_more_items_than_dimensions(sp
     assert len(leaks) - len(copies) >= 95
 
 
+def test_a_short_item_in_a_third_of_all_documents_is_found_in_each(spark):
+    random = Random(17)
+    items = [prose(random, 10), *(prose(random, 60) for _ in range(150))]
+    texts = [f"{prose(random, 25)} {'' if at % 3 else items[0]} {prose(random, 25)}" for at in range(900)]
+    leaks = find_leaks(documents(spark, texts), documents(spark, items).toDF("item_id", "text")).collect()
+    assert sorted((leak.doc_id, leak.item_id) for leak in leaks) == [(at, 0) for at in range(0, 900, 3)]
+
+
 def test_the_answer_decides_a_loose_match_and_odd_rows_stay(spark):
     question = words(Random(15), 30)
     loose = " ".join(question[:8] + ["so", "to", "speak"] + question[22:])

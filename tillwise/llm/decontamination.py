@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.functions.columns import or_else
-from tillwise.llm.latent import BLOCK_BYTES, Passages, fit_space
+from tillwise.llm.latent import BLOCK_BYTES, Passages, Points, fit_space
 from tillwise.llm.rows import map_rows
 from tillwise.llm.tables import identity, open_table
 from tillwise.llm.text import Words, chunks, gram_hashes, split_words
@@ -28,7 +28,7 @@ from tillwise.sources.scratch import materialize, materialize_measured
 
 _LEAK = """doc_id long, text_hash long, item_id long, overlap double, cosine double, answer_found boolean,
     start int, end int"""
-_QUERY = "item_id long, words binary, vector binary, answer_hash long, answer_words int"
+_QUERY = "item_id long, words binary, vector binary, weight float, answer_hash long, answer_words int"
 _SCORES_AT_ONCE = 1 << 22
 # An item that states no answer is read as a text to complete, and this many closing words are its answer.
 _CLOSING_WORDS = 4
@@ -41,11 +41,15 @@ class Retrieval:
     Passages have ``2 * stride`` words and the space has ``rank`` dimensions. Overlap is the share of an item's
     passage that the common subsequence covers; it must also have ``min_words`` words. The corpus is read once for
     about every ``block_size`` passages of the benchmark, which is as much of it as is ever held in one place.
+
+    A short item, or one that has leaked so widely that its terms weigh little, cannot reach ``min_cosine`` with a
+    passage of heavier terms. There, ``min_copy_share`` of the cosine that an exact copy would reach is enough.
     """
 
     stride: int = 32
     rank: int = 112
     min_cosine: float = 0.3
+    min_copy_share: float = 0.6
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
@@ -96,7 +100,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
     items = materialize(items)
     space = spark.sparkContext.broadcast(fit_space(docs, items, retrieval.stride, retrieval.rank))
-    queries, found = materialize_measured(map_rows(items, partial(_queries, space=space), _QUERY), n=F.count("*"))
+    placed = map_rows(items, partial(_queries, space=space, min_words=retrieval.min_words), _QUERY)
+    queries, found = materialize_measured(placed, n=F.count("*"))
 
     texts = docs.select(identity(docs).alias("identity"), "text").select("identity.*", "text")
     schema = to_arrow_schema(StructType.fromDDL(_LEAK))
@@ -133,17 +138,20 @@ def common_subsequence(item: list[int], words: list[int]) -> tuple[int, int]:
     return length, needed
 
 
-def _queries(item: dict, space: Broadcast) -> Iterator[dict]:
+def _queries(item: dict, space: Broadcast, min_words: int) -> Iterator[dict]:
     words = split_words([item["text"] or ""])
+    if len(words.hashes) < min_words:
+        return
     stated = split_words([item["answer"] or ""]).hashes
     answer = stated if len(stated) else words.hashes[-_CLOSING_WORDS:]
     passages = space.value.vocabulary.passages(words)
-    for start, end, vector in zip(passages.starts, passages.ends, space.value.project(passages)):
+    for start, end, vector, weight in zip(passages.starts, passages.ends, *space.value.project(passages)):
         yield {
             "item_id": item["item_id"],
             "words": words.hashes[start:end].tobytes(),
             # The space holds only part of a passage's length. Making up for that lets an exact copy score 1.
             "vector": (vector / max(vector @ vector, np.float32(1e-12))).tobytes(),
+            "weight": weight,
             "answer_hash": int(gram_hashes(answer, len(answer)).view(np.int64)[0]),
             "answer_words": len(answer),
         }
@@ -154,11 +162,12 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     queries, rank = block.value, space.value.basis.shape[1]
     vectors = np.frombuffer(b"".join(query["vector"] for query in queries), np.float32).reshape(len(queries), rank)
+    wanted = Points(vectors, np.array([query["weight"] for query in queries], np.float32))
     for batch in batches:
         for first, texts in chunks(batch["text"], BLOCK_BYTES):
             words, leaks = split_words(texts), []
             passages = space.value.vocabulary.passages(words)
-            candidates = sorted(_candidates(space.value.project(passages), vectors, retrieval.min_cosine))
+            candidates = sorted(_candidates(space.value.project(passages), wanted, retrieval))
             for query, owner, start, end, cosine in _regions(candidates, passages):
                 if leak := _verify(queries[query], words, owner, start, end, retrieval):
                     doc = {name: batch[name][first + owner].as_py() for name in ("doc_id", "text_hash")}
@@ -167,12 +176,13 @@ def _search(
                 yield pa.RecordBatch.from_pylist(leaks, schema)
 
 
-def _candidates(points: np.ndarray, vectors: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
-    """Every query, passage and cosine that reaches the threshold."""
-    step = 1 + _SCORES_AT_ONCE // (1 + len(vectors))
-    for first in range(0, len(points), step):
-        cosines = points[first : first + step] @ vectors.T
-        passages, queries = np.unravel_index(np.flatnonzero(cosines >= min_cosine), (step, max(len(vectors), 1)))
+def _candidates(points: Points, wanted: Points, retrieval: Retrieval) -> Iterator[tuple[int, int, float]]:
+    """Every query, passage and cosine that reaches its threshold. A copy's cosine is the ratio of the two weights."""
+    step = 1 + _SCORES_AT_ONCE // (1 + len(wanted.weights))
+    for first in range(0, len(points.weights), step):
+        cosines = points.coordinates[first : first + step] @ wanted.coordinates.T
+        like_copy = cosines * points.weights[first : first + step, None] >= retrieval.min_copy_share * wanted.weights
+        passages, queries = np.divmod(np.flatnonzero(like_copy | (cosines >= retrieval.min_cosine)), cosines.shape[1])
         yield from zip(queries.tolist(), (first + passages).tolist(), cosines[passages, queries].tolist())
 
 

@@ -34,6 +34,13 @@ class Passages(NamedTuple):
     ends: np.ndarray
 
 
+class Points(NamedTuple):
+    """Per passage, the coordinates of its unit TF-IDF vector and its weight, the length of that vector unscaled."""
+
+    coordinates: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Cuts texts into passages of ``2 * stride`` words, ``stride`` apart, and counts their terms."""
@@ -73,10 +80,11 @@ class Space:
     idf: np.ndarray
     basis: np.ndarray
 
-    def project(self, passages: Passages) -> np.ndarray:
-        """The coordinates of each passage's unit TF-IDF vector."""
-        common, dense, sparse = _weighted(passages.counts, self.idf).split_dense()
-        return dense @ self.basis[common] + sparse.times(self.basis)
+    def project(self, passages: Passages) -> Points:
+        """The places of passages in the space."""
+        weighted = _weighted(passages.counts, self.idf)
+        common, dense, sparse = weighted.normalised().split_dense()
+        return Points(dense @ self.basis[common] + sparse.times(self.basis), weighted.norms())
 
 
 def fit_space(corpus: DataFrame, queries: DataFrame, stride: int, rank: int, seed: int = 0) -> Space:
@@ -144,7 +152,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[SparseRows]:
 
 
 def _weighted(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    return counts._replace(values=np.sqrt(counts.values, dtype=np.float32) * idf.take(counts.columns)).normalised()
+    return counts._replace(values=np.sqrt(counts.values, dtype=np.float32) * idf.take(counts.columns))
 
 
 def _mean_gram_product(matrix: DataFrame, idf: np.ndarray, probe: np.ndarray) -> np.ndarray:
@@ -155,7 +163,7 @@ def _mean_gram_product(matrix: DataFrame, idf: np.ndarray, probe: np.ndarray) ->
     def products(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         total = np.zeros((width + 1, shared.value.shape[1]), np.float32)
         for block in _blocks(batch):
-            common, dense, sparse = _weighted(block, idf).split_dense()
+            common, dense, sparse = _weighted(block, idf).normalised().split_dense()
             projected = dense @ shared.value[common] + sparse.times(shared.value)
             rare, transposed = sparse.transposed()
             total[common] += dense.T @ projected

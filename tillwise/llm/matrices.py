@@ -25,11 +25,16 @@ class SparseRows(NamedTuple):
         """For each entry, the number of its row."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def norms(self) -> np.ndarray:
+        """The Euclidean length of each row."""
+        is_filled = np.diff(self.bounds) > 0
+        squares = np.zeros(len(is_filled), self.values.dtype)
+        squares[is_filled] = np.add.reduceat(self.values**2, self.bounds[:-1][is_filled])
+        return np.sqrt(squares)
+
     def normalised(self) -> "SparseRows":
         """Every row that has entries scaled to unit length."""
-        lengths = np.diff(self.bounds)
-        norms = np.sqrt(np.add.reduceat(self.values**2, self.bounds[:-1][lengths > 0]))
-        return self._replace(values=self.values / np.repeat(norms, lengths[lengths > 0]))
+        return self._replace(values=self.values / np.repeat(self.norms(), np.diff(self.bounds)))
 
     def transposed(self) -> tuple[np.ndarray, "SparseRows"]:
         """The columns that have entries, and a matrix with those columns as its rows."""
