@@ -73,6 +73,7 @@ def test_a_rebuild_stores_what_the_single_jobs_return_and_replaces_it(
 ):
     counts = dict(rows_of(full_rebuild(spark, delivery_dir, warehouse.root), "output_name", "row_count"))
     assert len(counts) == 13
+    assert not [name for name in warehouse.names() if warehouse.superseded(name)]
     states = len(sql_rows(odd_dir, plain_sql.statement("top_state_revenue")))
     assert counts.pop("batch_analytics_run") == 5 + 5 + 3 * states
     assert counts == {job: len(sql_rows(odd_dir, plain_sql.statement(job))) for job in counts}

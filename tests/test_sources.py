@@ -13,6 +13,7 @@ from tillwise.clickstream.sessions import export_session_chunks
 from tillwise.sources import files, scratch
 from tillwise.sources.delivery import PATTERNS, Delivery
 from tillwise.sources.tables import read_table
+from tillwise.sources.warehouse import Warehouse
 
 
 def local(path: str) -> Path:
@@ -27,6 +28,20 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, warehouse):
     assert list(map(local, warehouse.superseded("numbers"))) == [local(first)]
 
 
+def test_a_run_reclaims_what_it_replaced_but_nothing_of_another_run(spark, warehouse):
+    Warehouse(spark, warehouse.root).write("numbers", spark.range(9))
+    (foreign,) = warehouse.locations("numbers")
+    for size in (3, 2, 1):
+        warehouse.write("numbers", spark.range(size))
+    warehouse.reclaim(keep_versions=2)
+    assert len(warehouse.superseded("numbers")) == 2
+    warehouse.reclaim()
+    assert list(map(local, warehouse.superseded("numbers"))) == [local(foreign)]
+    assert rows_of(warehouse.read("numbers")) == [(0,)]
+    with pytest.raises(ValueError):
+        warehouse.reclaim(keep_versions=0)
+
+
 def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     warehouse.write("numbers", spark.range(2))
     with pytest.raises(PySparkException):

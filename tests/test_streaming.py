@@ -91,6 +91,17 @@ def test_a_streams_memory_lies_inside_its_output(spark, data_dir, warehouse, mon
     assert ["/state/" in path for path in warehouse.superseded(LIVE_VISITS)] == [False, True]
 
 
+def test_a_running_stream_reclaims_the_folders_that_it_has_merged(spark, data_dir, warehouse, monkeypatch):
+    monkeypatch.setattr(micro_batch, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(micro_batch, "KEPT_VERSIONS", 2)
+    folder = data_dir(page_events=[event(0, "page_view", 0)])
+    for number in range(1, 5):
+        add_file(folder, "page_events", [event(number, "page_view", number)])
+    visits = stream_gap_sessions(spark, folder, warehouse.root, Pace(files_per_batch=1))
+    assert rows_of(visits) == [("u1", datetime(2026, 1, 5, 12), datetime(2026, 1, 5, 12, 4), 5, 5)]
+    assert warehouse.superseded(LIVE_VISITS) == []
+
+
 def test_an_event_out_of_order_joins_two_visits(spark, data_dir, warehouse):
     folder = data_dir(page_events=[event(1, "page_view", 0), event(2, "payment", 60)])
     assert stream_gap_sessions(spark, folder, warehouse.root).count() == 2

@@ -74,4 +74,5 @@ def load_document_store(spark: SparkSession, delivery_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, output_dir)
     load_documents(Delivery(spark, delivery_dir), warehouse)
+    warehouse.reclaim()
     return audit_documents(warehouse)

@@ -147,6 +147,7 @@ class _Journal:
 def _run_stage(number: int, delivery: Delivery, warehouse: Warehouse) -> None:
     with temporary_space(warehouse.spark):
         STAGES[number].run(delivery, warehouse)
+    warehouse.reclaim()
 
 
 def _account_for(number: int, warehouse: Warehouse) -> DataFrame:

@@ -6,7 +6,8 @@ table it is about to replace. Here every write goes to a new folder and becomes
     <root>/<name>/data-<id>/part-*
     <root>/<name>/_versions/0000000001.json
 
-Nothing is ever deleted; :meth:`Warehouse.superseded` lists what a retention policy may remove.
+A run can :meth:`~Warehouse.reclaim` the folders that it both wrote and replaced. Those of other runs are never
+deleted; :meth:`Warehouse.superseded` lists them for a retention policy.
 """
 
 import json
@@ -64,6 +65,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch.new_folder(spark, "warehouse")
+        # Per output, the folders made here, each with the last version published here that uses it, if any does.
+        self._own: dict[str, dict[str, int | None]] = {}
+        self._published: dict[str, int] = {}
 
     def write(
         self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), partition_by: Sequence[str] = ()
@@ -97,7 +101,7 @@ class Warehouse:
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Replace a saved model and return the path to load it from."""
-        folder = self.new_folder()
+        folder = self.new_folder(name)
         model.save(self.path(name, folder))
         self._publish_next(name, Version([folder], "model"))
         return self.path(name, folder)
@@ -144,14 +148,29 @@ class Warehouse:
             unused += self.superseded(state_table(name, part.name))
         return unused
 
+    def reclaim(self, keep_versions: int = 1) -> None:
+        """Remove the folders that this object wrote and that its last ``keep_versions`` of each output do not use.
+
+        DataFrames that were opened on an older version stop working.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept.")
+        for name, own in self._own.items():
+            for folder, last_used in list(own.items()):
+                if last_used is not None and last_used <= self._published[name] - keep_versions:
+                    file_system, location = files.resolve(self.spark, self.path(name, folder))
+                    file_system.delete(location, True)
+                    del own[folder]
+
     def path(self, name: str, folder: str) -> str:
         """The full path of one of an output's folders."""
         return f"{self.root}/{name}/{folder}"
 
-    @staticmethod
-    def new_folder() -> str:
-        """A folder name that no earlier attempt has used."""
-        return f"data-{uuid4().hex[:16]}"
+    def new_folder(self, name: str) -> str:
+        """A name for a folder of an output that no earlier attempt has used."""
+        folder = f"data-{uuid4().hex[:16]}"
+        self._own.setdefault(name, {})[folder] = None
+        return folder
 
     def current(self, name: str) -> Version | None:
         """An output's newest version, if it has any."""
@@ -167,6 +186,9 @@ class Warehouse:
     def publish(self, name: str, number: int, version: Version) -> None:
         """Make fully written folders visible to readers."""
         files.write_note(self.spark, self._note_path(name, number), json.dumps(asdict(version)))
+        own = self._own.get(name, {})
+        own.update({folder: number for folder in version.folders if folder in own})
+        self._published[name] = number
 
     def scan(self, name: str, version: Version) -> DataFrame:
         """Everything in a version's folders, read with the schema it was written with."""
@@ -178,7 +200,7 @@ class Warehouse:
     def _replace(
         self, name: str, rows: DataFrame, file_format: str, options: dict, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        folder = self.new_folder()
+        folder = self.new_folder(name)
         writer = rows.write.format(file_format).options(**options).partitionBy(*partition_by)
         writer.save(self.path(name, folder))
         version = Version([folder], file_format, rows.schema.jsonValue())

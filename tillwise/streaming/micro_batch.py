@@ -21,6 +21,8 @@ from tillwise.streaming.pace import Pace
 
 # Every 8 batches become one folder, every 8 of those one folder, and so on.
 MERGE_FACTOR = 8
+# Merged folders stay for this many versions, for a batch that is replayed and for readers that are under way.
+KEPT_VERSIONS = 64
 
 # State that has no time bound is sorted by this many buckets of its key, which then serve as its periods.
 BUCKET = "bucket"
@@ -117,7 +119,7 @@ class MicroBatch:
             if keys:
                 rows = latest_per_key(rows, keys, precedence)
 
-        folder = self.warehouse.new_folder()
+        folder = self.warehouse.new_folder(name)
         (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(self.warehouse.path(name, folder))
         version = Version([*folders[:kept], folder], "parquet", rows.schema.jsonValue(), keys, precedence)
         self.warehouse.publish(name, self.number, version)
@@ -153,6 +155,7 @@ def run_stream(
     def process(rows: DataFrame, batch_id: int) -> None:
         with temporary_space(warehouse.spark):
             apply(MicroBatch(warehouse, batch_id + 1), rows)
+        warehouse.reclaim(KEPT_VERSIONS)
 
     writer = source.writeStream.foreachBatch(process).trigger(**pace.trigger)
     writer.option("checkpointLocation", warehouse.path(name, "_checkpoint")).start().awaitTermination()
