@@ -87,7 +87,8 @@ def test_only_pages_whose_markup_explains_every_block_label_themselves(spark):
     bare = f"<div>{MENU}</div><div data-class=ad>Buy.</div><div>{STORY}</div>"
     with_inset = f"<article>{STORY}<div class=ad>Buy.</div></article>"
     unclear = [f"<div>{LONG}</div><article>{STORY}</article>", f"<article>{STORY}{MENU}</article>", STORY, "", None]
-    pages = spark.createDataFrame([(html, 1) for html in [marked, marked, with_inset, *unclear]], "html string, draw int")
+    rows = [(html, 1) for html in [marked, marked, with_inset, *unclear]]
+    pages = spark.createDataFrame(rows, "html string, draw int")
     assert sorted(label_by_markup(pages).collect()) == sorted((html, STORY_TEXT) for html in (marked, bare, with_inset))
     assert label_by_markup(pages.limit(0)).collect() == []
 
