@@ -41,6 +41,12 @@ def test_an_alignment_bridges_edits_but_not_a_long_insertion():
     assert list(align_chain(parted, source, [10, 90], [10, 60])) == [(0, 50, 0, 50, 0), (80, 130, 50, 100, 0)]
 
 
+def test_a_short_alignment_does_not_hide_an_anchor_on_another_diagonal():
+    text = list(range(70))
+    source = [*text[:12], *range(-30, 0), *text[5:]]
+    assert list(align_chain(text, source, [0, 5], [0, 42], 50)) == [(0, 12, 0, 12, 0), (5, 70, 42, 107, 0)]
+
+
 def test_exact_and_fuzzy_passages_are_traced_to_their_source(spark):
     random = Random(5)
     passage, short, late = words(random, 120), prose(random, 49), words(random, 52)
@@ -52,6 +58,26 @@ def test_exact_and_fuzzy_passages_are_traced_to_their_source(spark):
     assert sorted(found) == [(1, 0, 1, 121, 2, 122, 6), (7, 6, 2, 54, 1, 53, 0)]
 
 
+def test_a_near_copy_of_a_repeated_line_is_cut_whole(spark):
+    # Made up for the test: lines of 1 to 12 words over and over, and copies with one word in 40 replaced.
+    originals = [[f"line{size}word{at % size}" for at in range(1015)] for size in range(1, 13)]
+    copies = [[f"edit{at}" if at % 40 == 20 else word for at, word in enumerate(text)] for text in originals]
+    texts = [" ".join(text) for text in originals + copies]
+    left = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed_words for row in left] == [0] * 12 + [1015] * 12
+    assert [row.text for row in left] == texts[:12] + [""] * 12
+
+
+def test_a_fuzzy_passage_is_found_from_a_single_short_run(spark):
+    random = Random(8)
+    # Made up for the test: the edits leave one run of 15 words, and no other that is as long as a seed.
+    edits = {5, 11, 17, 33, 39, 45, 51}
+    originals = [words(random, 57) for _ in range(20)]
+    copies = [[f"edit{n}" if at in edits else word for at, word in enumerate(text)] for n, text in enumerate(originals)]
+    found = find_repeats(documents(spark, [" ".join(text) for text in originals + copies])).collect()
+    assert sorted(found) == [(20 + n, n, 0, 57, 0, 57, len(edits)) for n in range(20)]
+
+
 def test_no_long_run_is_left_in_two_documents_and_clean_ones_stay(spark, like_a_cluster):
     random = Random(6)
     pool, hot = words(random, 1500), prose(random, 55)

@@ -11,6 +11,8 @@ from tillwise.llm.text import Words, gram_hashes
 _EDIT_COST = 3
 # It is given up once it has fallen this far below its best score.
 _DROP = 21
+# To make up for its first edit it needs more than _EDIT_COST matches, and must find them within this many words.
+_HORIZON = _DROP // _EDIT_COST + _EDIT_COST + 3
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
@@ -75,24 +77,41 @@ def chain_anchors(here: Sequence[int], there: Sequence[int], gap_cost: float) ->
     return chains
 
 
-def align_chain(words: list[int], source: list[int], here: Sequence[int], there: Sequence[int]) -> Iterator[Alignment]:
-    """Local alignments along a chain. Each grows both ways from the first anchor that the last one did not reach."""
-    reached = 0
+def align_chain(
+    words: Sequence[int], source: Sequence[int], here: Sequence[int], there: Sequence[int], min_words: int = 0
+) -> Iterator[Alignment]:
+    """Local alignments along a chain. Each grows both ways from the first anchor that the last one did not reach.
+
+    One of fewer than ``min_words`` words only reaches anchors on its own diagonal, as another may lead further.
+    """
+    reached, diagonal, is_short = 0, 0, False
     for x, y in zip(here, there):
-        if x >= reached and y < len(source) and words[x : x + 1] == source[y : y + 1]:
+        is_reached = x < reached and (not is_short or y - x == diagonal)
+        if not is_reached and x < len(words) and y < len(source) and words[x] == source[y]:
             back, source_back, early = _extend(words, source, x - 1, y - 1, -1)
             ahead, source_ahead, late = _extend(words, source, x, y, 1)
-            reached = x + ahead
+            reached, diagonal, is_short = x + ahead, y - x, back + ahead < min_words
             yield Alignment(x - back, reached, y - source_back, y + source_ahead, early + late)
 
 
-def _extend(words: list[int], source: list[int], x: int, y: int, step: int) -> tuple[int, int, int]:
+def _horizon(words: Sequence[int], at: int, step: int) -> Sequence[int]:
+    return words[at : at + _HORIZON] if step > 0 else words[max(0, at + 1 - _HORIZON) : at + 1]
+
+
+def _extend(words: Sequence[int], source: Sequence[int], x: int, y: int, step: int) -> tuple[int, int, int]:
     """Words of each text, and edits, in the best alignment from ``(x, y)`` on in one direction.
 
     For each number of edits, this keeps the farthest point on every diagonal (Zhang et al., 2000).
     """
     room, source_room = (len(words) - x, len(source) - y) if step > 0 else (x + 1, y + 1)
-    best, best_score, edits, lowest, front = (0, 0, 0), 0, 0, 0, [0]
+    taken, limit = 0, min(room, source_room)
+    while taken < limit and words[x + step * taken] == source[y + step * taken]:
+        taken += 1
+    offered = set(_horizon(source, y + step * taken, step))
+    if sum(map(offered.__contains__, _horizon(words, x + step * taken, step))) <= _EDIT_COST:
+        return taken, taken, 0
+
+    best, best_score, edits, lowest, front = (0, 0, 0), 0, 0, 0, [taken]
     while True:
         alive = []
         for diagonal, taken in enumerate(front, lowest):

@@ -2,13 +2,14 @@
 
 Documents are joined on shared k-mer seeds. Every occurrence of a seed is anchored to its first occurrence, so a
 passage in a million documents gives a million anchors per seed, not a million squared. Anchors that advance
-together in two documents are chained, and the chains are aligned on the words themselves.
+together in two documents are chained, and the chains, down to a lone anchor, are aligned on the words themselves.
 
 A passage can escape this if its seeds first occur in scraps that are too short to count. Stretches that consist
-of repeated seeds but stay unexplained, and the surroundings of those scraps, are therefore joined again on seeds
-of the full passage length. In the end no run of ``min_words`` words is left whole in two documents.
+of repeated seeds but stay unexplained are therefore joined again, word for word, on seeds of the full passage length.
+In the end no run of ``min_words`` words is left whole in two documents.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ from tillwise.llm.rows import map_rows
 from tillwise.llm.tables import identity, open_table, releasing_shuffles
 from tillwise.llm.text import chunks, gram_hashes, split_words
 from tillwise.operators.joins import stack
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, release
 
 _PASSAGE = "source_id long, start int, end int, source_start int, source_end int, edits int"
 _CHAINS = "source_id long, here array<array<int>>, there array<array<int>>"
@@ -36,14 +37,13 @@ _CHAINS = "source_id long, here array<array<int>>, there array<array<int>>"
 class Matching:
     """What counts as a repeat. Words are runs of letters and digits, compared without regard to case.
 
-    Any ``seed_words + window - 1`` words in a row hold a seed. Chains are aligned if they span ``min_chain`` words,
+    Any ``seed_words + window - 1`` words in a row hold a seed. One shared seed is enough to start an alignment,
     and two lone anchors chain across a gap of up to ``max_gap`` words.
     """
 
     min_words: int = 50
     seed_words: int = 6
     window: int = 10
-    min_chain: int = 16
     max_gap: int = 64
 
     def __post_init__(self):
@@ -100,6 +100,7 @@ def _search(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
     listed = anchored.select("doc_id", "all.position", "all.source_id", "all.source_position")
     schema = f"doc_id long, stretches array<array<int>>, {_CHAINS}"
     chained = materialize(map_rows(listed, partial(_chain, matching=matching), schema))
+    release(seeds)
 
     wanted = chained.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
     involved = texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
@@ -107,7 +108,7 @@ def _search(docs: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
 
     sources = involved.selectExpr("doc_id AS source_id", "text")
     requests = chained.drop("stretches").join(sources, "source_id")
-    schema = f"doc_id long, {_CHAINS}, offsets array<int>, excerpts array<binary>"
+    schema = f"doc_id long, {_CHAINS}, offsets array<int>, excerpts array<string>"
     excerpts = map_rows(requests, _Excerpts(matching), schema).select("doc_id", F.struct("*").alias("source"))
     gathered = stack([excerpts, chained.select("doc_id", F.explode("stretches").alias("stretch"))]).groupBy("doc_id")
     work = gathered.agg(F.collect_list("source").alias("sources"), F.collect_set("stretch").alias("stretches"))
@@ -156,47 +157,41 @@ def _seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa
 
 
 def _chain(doc: dict, matching: Matching) -> Iterator[dict]:
-    """Rows with a document's chains to one source, and rows with stretches, of it or a source, to join again."""
+    """Rows with a document's chains to one source, and a row with its stretches of repeated seeds."""
     anchors = sorted(set(zip(doc["position"], doc["source_id"], doc["source_position"])))
     length = matching.min_words
     runs = _merged([position, position + matching.window] for position, _, _ in anchors)
     stretches = [[max(start - matching.window + 1, 0), end - 1 + matching.seed_words] for start, end in runs]
     if stretches := [[start, end] for start, end in stretches if end - start >= length]:
         yield {"doc_id": doc["doc_id"], "stretches": stretches}
-    dense = {position for start, end in stretches for position in range(start, end)}
 
     by_source = defaultdict(list)
     for position, source_id, source_position in anchors:
         if source_id != doc["doc_id"]:
             by_source[source_id].append((position, source_position))
     for source_id, pairs in by_source.items():
-        chains, scraps = [], set()
-        for numbers in chain_anchors(*zip(*pairs), gap_cost=1 / (2 * matching.max_gap + 1)):
-            here, there = zip(*(pairs[number] for number in numbers))
-            if here[-1] - here[0] + matching.seed_words >= matching.min_chain:
-                chains.append((here, there))
-            elif not dense.isdisjoint(here):
-                scraps.update(position // length * length for position in there)
-        if chains:
-            yield {"doc_id": doc["doc_id"], "source_id": source_id} | dict(zip(("here", "there"), zip(*chains)))
-        if scraps:
-            # On a fixed grid, a source has few distinct stretches however many documents name them.
-            yield {"doc_id": source_id, "stretches": [[max(at - length, 0), at + 2 * length] for at in scraps]}
+        chains = chain_anchors(*zip(*pairs), gap_cost=1 / (2 * matching.max_gap + 1))
+        here, there = ([[pairs[number][side] for number in chain] for chain in chains] for side in (0, 1))
+        yield {"doc_id": doc["doc_id"], "source_id": source_id, "here": here, "there": there}
 
 
 class _Excerpts:
-    """Swaps a source's text for the hashes of its words around each chain. A source is split once per run of rows."""
+    """Swaps a source's text for its excerpts around the chains. A source is split once per run of rows.
+
+    Chains that lie close in the source share an excerpt, so a line that a document repeats is sent only once.
+    """
 
     def __init__(self, matching: Matching):
         self.margin = matching.min_words + matching.max_gap
-        self.source_id = self.hashes = None
+        self.source_id = self.edges = None
 
     def __call__(self, row: dict) -> Iterator[dict]:
         if row["source_id"] != self.source_id:
-            self.source_id, self.hashes = row["source_id"], split_words([row["text"]]).hashes
-        offsets = [max(0, there[0] - self.margin) for there in row["there"]]
-        excerpts = [self.hashes[at : there[-1] + self.margin].tobytes() for at, there in zip(offsets, row["there"])]
-        yield row | {"offsets": offsets, "excerpts": excerpts}
+            self.source_id = row["source_id"]
+            self.edges = np.append(split_words([row["text"]]).starts, len(row["text"]))
+        spans = _merged(sorted((max(0, there[0] - self.margin), there[-1] + self.margin) for there in row["there"]))
+        excerpts = [row["text"][slice(*self.edges.take(span, mode="clip"))] for span in spans]
+        yield row | {"offsets": [start for start, _ in spans], "excerpts": excerpts}
 
 
 def _align(doc: dict, matching: Matching) -> Iterator[dict]:
@@ -204,18 +199,20 @@ def _align(doc: dict, matching: Matching) -> Iterator[dict]:
 
     Long chains go first, and a chain that lies deep inside passages already found has nothing to add.
     """
-    hashes, length = split_words([doc["text"]]).hashes, matching.min_words
+    split = split_words([doc["text"], *(excerpt for source in doc["sources"] for excerpt in source["excerpts"])])
+    parts = (split.hashes[start:end] for start, end in pairwise(split.bounds))
+    hashes, length = next(parts), matching.min_words
     words, passages, is_covered = hashes.tolist(), set(), np.zeros(len(hashes), bool)
-    chains = [
-        (-len(chain[0]), source["source_id"], *chain)
-        for source in doc["sources"]
-        for chain in zip(source["here"], source["there"], source["offsets"], source["excerpts"])
-    ]
+    chains = []
+    for source in doc["sources"]:
+        excerpts = [next(parts).data for _ in source["excerpts"]]
+        for here, there in zip(source["here"], source["there"]):
+            number = bisect_right(source["offsets"], there[0]) - 1
+            chains.append((-len(here), source["source_id"], here, there, source["offsets"][number], excerpts[number]))
     for _, source_id, here, there, offset, excerpt in sorted(chains):
         if is_covered[max(0, here[0] - length) : here[-1] + length].all():
             continue
-        source = np.frombuffer(excerpt, np.uint64).tolist()
-        for found in align_chain(words, source, here, [position - offset for position in there]):
+        for found in align_chain(words, excerpt, here, [position - offset for position in there], length):
             if found.end - found.start >= length:
                 in_source = (found.source_start + offset, found.source_end + offset)
                 passages.add((source_id, found.start, found.end, *in_source, found.edits))
