@@ -90,3 +90,40 @@ def test_the_report_judges_rows_with_null_or_shared_ids_by_their_own_text(spark)
     leaked, spared = (True, 2, -(2**63), 1.0, True), (False, 0, None, 0.0, False)
     expected = [(doc_id, *(leaked if text == item else spared)) for doc_id, text in rows]
     assert sorted(map(tuple, report), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("stride", [32, 16])
+def test_a_long_quotation_is_a_leak_however_little_of_the_item_it_covers(spark, stride):
+    random = Random(18)
+    items = [words(random, 59), *(words(random, 150) for _ in range(200))]
+    quoted = [" ".join(items[0][:35]), *(" ".join(items[at + 1][at : at + 20]) for at in range(131))]
+    texts = [f"{prose(random, 40 + at)} xx {part} yy {prose(random, 70)}" for at, part in enumerate(quoted)]
+    # In another language, no word around the quotation adds to its overlap by chance.
+    texts[0] = f"{prose(random, 40, 'ru')} {quoted[0]} {prose(random, 70, 'ru')}"
+    # Neither holds 20 words of the item, though the two together do.
+    texts += [" ".join(items[150][:19]), " ".join(items[150][19:38])]
+    benchmark = documents(spark, [" ".join(item) for item in items]).toDF("item_id", "text")
+    leaks = sorted(find_leaks(documents(spark, texts), benchmark, Retrieval(stride=stride)).collect())
+
+    assert [(leak.doc_id, leak.item_id) for leak in leaks] == [(at, at) for at in range(len(quoted))]
+    covered = min(35, 2 * stride)
+    assert texts[0][leaks[0].start : leaks[0].end] == " ".join(items[0][:covered])
+    assert (leaks[0].overlap, leaks[0].answer_found) == (covered / min(59, 2 * stride), False)
+
+
+def test_a_short_item_leaks_only_word_for_word_and_with_its_answer(spark):
+    # The questions, answers and documents are made up for the test.
+    items = [(1, "Who founded Zorland?", "Mira Quell"), (2, "Salt or sand?", "sand"), (3, "Name the moon", None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    filler = prose(Random(19), 100)
+    leaked = [
+        "WHO founded Zorland? Mira Quell",
+        f"Who founded Zorland? {filler} Who founded Zorland? The answer is Mira Quell. {filler}",
+        "Salt or sand? Sand.",
+    ]
+    clean = ["Who founded Zorland?", "Mira Quell", "Who left Zorland? Mira Quell", "Salt or sand?", "Name the moon"]
+    clean.append(f"Who founded Zorland? {filler} Mira Quell")
+    docs = documents(spark, leaked + clean).coalesce(1)
+    flagged = sorted(report_leaks(docs, benchmark).where("contaminated").collect())
+    assert flagged == [(at, True, 1, item_id, 1.0, True) for at, item_id in enumerate([1, 1, 2])]
+    assert [row.text for row in sorted(drop_contaminated(docs, benchmark).collect())] == clean

@@ -3,6 +3,9 @@
 Documents and items are cut into passages and placed in one latent semantic space. Passages whose cosine with an
 item's is high are candidates. A candidate is a leak if the longest common subsequence of words covers most of the
 item's passage, or a good part of it while the item's answer stands close by.
+
+Quotations are looked up by hash, whatever their cosine: a long unbroken run of an item's words is a leak, and so is
+the whole of a short item that its answer follows.
 """
 
 from collections.abc import Iterator
@@ -28,7 +31,8 @@ from tillwise.sources.scratch import materialize, materialize_measured
 
 _LEAK = """doc_id long, text_hash long, item_id long, overlap double, cosine double, answer_found boolean,
     start int, end int"""
-_QUERY = "item_id long, words binary, vector binary, weight float, answer_hash long, answer_words int"
+_QUERY = """item_id long, words binary, vector binary, weight float, answer_hash long, answer_words int,
+    is_short boolean, runs binary, run_words int"""
 _SCORES_AT_ONCE = 1 << 22
 # An item that states no answer is read as a text to complete, and this many closing words are its answer.
 _CLOSING_WORDS = 4
@@ -44,6 +48,9 @@ class Retrieval:
 
     A short item, or one that has leaked so widely that its terms weigh little, cannot reach ``min_cosine`` with a
     passage of heavier terms. There, ``min_copy_share`` of the cosine that an exact copy would reach is enough.
+
+    ``min_run`` words of an item in a row are a leak at any overlap. An item of fewer than ``min_words`` words must
+    stand word for word, with at most ``min_words`` words between it and its stated answer.
     """
 
     stride: int = 32
@@ -54,6 +61,7 @@ class Retrieval:
     min_overlap_with_answer: float = 0.4
     min_words: int = 8
     block_size: int = 20_000
+    min_run: int = 20
 
 
 def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,16 +99,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Ret
     """The best match of each item of ``benchmark (item_id, text[, answer])`` in each row of ``docs (doc_id, text)``.
 
     The columns are ``doc_id, text_hash, item_id, overlap, cosine, answer_found`` and the match's ``start`` and
-    ``end`` in code points. Null and empty texts match nothing, nor do items of fewer than ``min_words`` words,
-    which any text may hold by chance. Repeated documents are each reported; items with the same or a null id count
-    as one. The earliest of equal matches is given. Other columns are ignored. No document is shuffled.
+    ``end`` in code points. Null and empty texts match nothing, nor do items of fewer than ``min_words`` words that
+    state no answer, which any text may hold by chance. Repeated documents are each reported; items with the same or
+    a null id count as one. The earliest of equal matches is given. Other columns are ignored. No document is shuffled.
     """
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")).distinct()
     items = materialize(items)
     space = spark.sparkContext.broadcast(fit_space(docs, items, retrieval.stride, retrieval.rank))
-    placed = map_rows(items, partial(_queries, space=space, min_words=retrieval.min_words), _QUERY)
+    placed = map_rows(items, partial(_queries, space=space, retrieval=retrieval), _QUERY)
     queries, found = materialize_measured(placed, n=F.count("*"))
 
     texts = docs.select(identity(docs).alias("identity"), "text").select("identity.*", "text")
@@ -138,11 +146,13 @@ def common_subsequence(item: list[int], words: list[int]) -> tuple[int, int]:
     return length, needed
 
 
-def _queries(item: dict, space: Broadcast, min_words: int) -> Iterator[dict]:
-    words = split_words([item["text"] or ""])
-    if len(words.hashes) < min_words:
+def _queries(item: dict, space: Broadcast, retrieval: Retrieval) -> Iterator[dict]:
+    words, stated = split_words([item["text"] or ""]), split_words([item["answer"] or ""]).hashes
+    is_short = len(words.hashes) < retrieval.min_words
+    if not len(words.hashes) or (is_short and not len(stated)):
         return
-    stated = split_words([item["answer"] or ""]).hashes
+    run_words = len(words.hashes) if is_short else retrieval.min_run
+    runs = gram_hashes(words.hashes, run_words)
     answer = stated if len(stated) else words.hashes[-_CLOSING_WORDS:]
     passages = space.value.vocabulary.passages(words)
     for start, end, vector, weight in zip(passages.starts, passages.ends, *space.value.project(passages)):
@@ -154,24 +164,37 @@ def _queries(item: dict, space: Broadcast, min_words: int) -> Iterator[dict]:
             "weight": weight,
             "answer_hash": int(gram_hashes(answer, len(answer)).view(np.int64)[0]),
             "answer_words": len(answer),
+            "is_short": is_short,
+            # A run that fits in no passage goes with the last one that it starts in.
+            "runs": np.unique(runs[start : max(end - run_words + 1, start + retrieval.stride)]).tobytes(),
+            "run_words": run_words,
         }
 
 
 def _search(
     batches: Iterator[pa.RecordBatch], space: Broadcast, block: Broadcast, retrieval: Retrieval, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    queries, rank = block.value, space.value.basis.shape[1]
+    queries, rank = sorted(block.value, key=lambda query: query["is_short"]), space.value.basis.shape[1]
     vectors = np.frombuffer(b"".join(query["vector"] for query in queries), np.float32).reshape(len(queries), rank)
-    wanted = Points(vectors, np.array([query["weight"] for query in queries], np.float32))
+    weights = np.array([query["weight"] for query in queries if not query["is_short"]], np.float32)
+    wanted, runs = Points(vectors[: len(weights)], weights), list(_index_runs(queries))
     for batch in batches:
         for first, texts in chunks(batch["text"], BLOCK_BYTES):
-            words, leaks = split_words(texts), []
+            words, matches = split_words(texts), []
             passages = space.value.vocabulary.passages(words)
-            candidates = sorted(_candidates(space.value.project(passages), wanted, retrieval))
-            for query, owner, start, end, cosine in _regions(candidates, passages):
+            points = space.value.project(passages)
+            for query, owner, start, end, cosine in _regions(sorted(_candidates(points, wanted, retrieval)), passages):
                 if leak := _verify(queries[query], words, owner, start, end, retrieval):
-                    doc = {name: batch[name][first + owner].as_py() for name in ("doc_id", "text_hash")}
-                    leaks.append(doc | leak | {"cosine": cosine})
+                    matches.append((owner, leak | {"cosine": cosine}))
+            for query, owner, start, end in _quotations(runs, words):
+                if leak := _verify_quotation(queries[query], words, owner, start, end, retrieval):
+                    touched = slice(passages.ends.searchsorted(start, "right"), passages.starts.searchsorted(end))
+                    cosine = float((points.coordinates[touched] @ vectors[query]).max())
+                    matches.append((owner, leak | {"cosine": min(cosine, 1)}))
+            leaks = [
+                {name: batch[name][first + owner].as_py() for name in ("doc_id", "text_hash")} | leak
+                for owner, leak in matches
+            ]
             if leaks:
                 yield pa.RecordBatch.from_pylist(leaks, schema)
 
@@ -219,9 +242,51 @@ def _verify(query: dict, words: Words, owner: int, start: int, end: int, retriev
 
     first = start + last - common_subsequence(item[::-1], region[max(0, last - 2 * len(item)) : last][::-1])[1]
     last += start
-    nearby = words.hashes[first : min(high, last + 2 * retrieval.stride + query["answer_words"])]
-    answer_found = query["answer_hash"] in gram_hashes(nearby, query["answer_words"]).view(np.int64)
+    answer_found = _holds_answer(query, words.hashes[:high], first, last + 2 * retrieval.stride)
     if length / len(item) < retrieval.min_overlap and not answer_found:
         return None
     place = {"start": int(words.starts[first]), "end": int(words.ends[last - 1])}
     return place | {"item_id": query["item_id"], "overlap": length / len(item), "answer_found": answer_found}
+
+
+def _index_runs(queries: list[dict]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length of run, with the sorted hashes of such runs and the queries that they belong to."""
+    for size in {query["run_words"] for query in queries if query["runs"]}:
+        runs = [np.frombuffer(query["runs"] if query["run_words"] == size else b"", np.uint64) for query in queries]
+        hashes, numbers = np.concatenate(runs), np.repeat(np.arange(len(runs)), [len(run) for run in runs])
+        order = hashes.argsort()
+        yield size, hashes[order], numbers[order]
+
+
+def _quotations(runs: list[tuple[int, np.ndarray, np.ndarray]], words: Words) -> Iterator[tuple[int, int, int, int]]:
+    """Query, text and range of words for each stretch in which runs of one query follow each other word by word."""
+    owners = words.owners()
+    for size, hashes, numbers in runs:
+        grams = gram_hashes(words.hashes, size)
+        lows = hashes.searchsorted(grams)
+        places = np.flatnonzero(hashes.take(lows, mode="clip") == grams)
+        places = places[owners[places] == owners[places + size - 1]]
+        found = np.column_stack([owners[places], places, lows[places], hashes.searchsorted(grams[places], "right")])
+        starts = {}
+        for owner, place, low, high in found.tolist():
+            for query in numbers[low:high].tolist():
+                starts[query, owner, place] = starts.pop((query, owner, place - 1), place)
+        yield from ((query, owner, start, last + size) for (query, owner, last), start in starts.items())
+
+
+def _verify_quotation(query: dict, words: Words, owner: int, start: int, end: int, retrieval: Retrieval) -> dict | None:
+    """The leak that a quoted range of words makes. A short item makes none unless its answer follows."""
+    item, text = np.frombuffer(query["words"], np.uint64).tolist(), words.hashes[: words.bounds[owner + 1]]
+    near = (start + len(item), end + retrieval.min_words) if query["is_short"] else (start, end + 2 * retrieval.stride)
+    answer_found = _holds_answer(query, text, *near)
+    if query["is_short"] and not answer_found:
+        return None
+    length, needed = common_subsequence(item, text[start:end].tolist())
+    place = {"start": int(words.starts[start]), "end": int(words.ends[start + needed - 1])}
+    return place | {"item_id": query["item_id"], "overlap": length / len(item), "answer_found": answer_found}
+
+
+def _holds_answer(query: dict, hashes: np.ndarray, first: int, last: int) -> bool:
+    """Whether the item's answer begins at one of the words from ``first`` to ``last``."""
+    nearby = hashes[first : last + query["answer_words"]]
+    return query["answer_hash"] in gram_hashes(nearby, query["answer_words"]).view(np.int64)
