@@ -21,7 +21,7 @@ PLAIN_PATTERNS = [
 
 def plain_spans(text: str) -> list[str]:
     found = [
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, shortest) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= shortest
@@ -46,6 +46,15 @@ def test_pattern_spans_match_a_plain_search(spark, tmp_path):
         assert [row.n_assign, row.n_access, row.n_hex] == [str(expected).count(kind) for kind, _, _ in PLAIN_PATTERNS]
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    docs = documents(spark, [f'😀 Token = "{"ab12" * 6}" password=short'])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = scan_secrets(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:35,hex:11:35")
+    assert row.base_sha256 == sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert mask_secrets(docs, "*").first().text == '😀 Token = "*" password=short'
+
+
 def test_generated_keys_are_found_and_written_tokens_are_not(spark):
     random = Random(2)
     encodings = ["upper hex", "base32", "base36", "base62", "base64", "base64url"] * 25
