@@ -1,18 +1,12 @@
 """The corpus tables of a data folder, and what every job on them needs first."""
 
-import io
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources import files
-from tillwise.sources.scratch import shared_folder
+from tillwise.sources.library import ship_library
 from tillwise.sources.tables import table_path
 
 
@@ -37,23 +31,3 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
-
-
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per session, by way of the shared folder."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has already sent.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder(spark).rstrip('/')}/tillwise/library-{uuid4().hex}.zip"
-    file_system, location = files.resolve(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path)
