@@ -1,12 +1,14 @@
 """Plans read only what they need, and a hot key does not end up in one task."""
 
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import event, line, order, session, view, viewing
+from tests.traffic import shuffled_by
 from tillwise.clickstream.cell_writer import sessions_to_cells
 from tillwise.jobs import TABLE_JOBS
 from tillwise.sources.tables import read_table
@@ -110,3 +112,14 @@ def test_whole_sessions_are_shuffled_once_and_crowded_rows_not_at_all(spark, dat
     assert sorted(named) == ["a"] * 10 + ["b"] * 5 + [f"s{ROWS - 1}"]
     final_plan = cells._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert sorted(re.findall(r"- Exchange (\w+)", final_plan)) == ["hashpartitioning", "rangepartitioning"]
+
+
+def test_the_views_of_sessions_without_an_order_are_not_shuffled(spark, data_dir, like_a_cluster):
+    # The product ids are made up for the test: long and random, so that they cannot be compressed.
+    draw, id_bytes = Random(1), 500
+    sessions = [session(f"s{n}", page_views=[view(product_id=draw.randbytes(id_bytes).hex())]) for n in range(ROWS)]
+    orders = [order(f"t{number}", session_id=f"s{number}") for number in range(0, ROWS, 100)]
+    folder, found = data_dir(shop_sessions=sessions, shop_transactions=orders), []
+    traffic = shuffled_by(spark, lambda: found.extend(TABLE_JOBS["purchase_journeys"](spark, folder).collect()))
+    assert sorted(row.transaction_id for row in found) == sorted(placed["transaction_id"] for placed in orders)
+    assert 0 < traffic.size < ROWS * id_bytes / 4

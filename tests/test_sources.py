@@ -1,5 +1,6 @@
 """Stored outputs, deliveries and scratch space."""
 
+import gzip
 import json
 from pathlib import Path
 from urllib.parse import urlparse
@@ -95,6 +96,16 @@ def test_a_table_survives_a_delivery(spark, odd_dir, tmp_path, table):
     assert_same_rows(rows_of(delivery.read(table)), rows_of(rows))
 
 
+@pytest.mark.parametrize("count, sizes", [(1, [1]), (8, [4, 4]), (9, [1, 4, 4])])
+def test_a_compressed_delivery_holds_whole_arrays(spark, tmp_path, count, sizes):
+    rows = spark.range(count, numPartitions=1).selectExpr("string(id) AS state", "'North' AS region_name")
+    delivery = Delivery(spark, tmp_path)
+    delivery.write("region_names", rows, records_per_file=4, compression="gzip")
+    assert sorted(len(json.loads(gzip.decompress(path.read_bytes()))) for path in tmp_path.glob("*/part-*")) == sizes
+    delivery.require_whole("region_names")
+    assert_same_rows(rows_of(delivery.read("region_names")), rows_of(rows))
+
+
 def test_a_delivery_may_mix_arrays_and_lines_and_hold_wrong_types(spark, tmp_path):
     # The wrongly typed values are made up for the test.
     records = [{"session_id": "a", "duration_seconds": "long", "more": [1]}, {"session_id": "b", "duration_seconds": 5}]

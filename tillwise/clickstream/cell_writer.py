@@ -50,7 +50,11 @@ def sessions_to_cells(raw: DataFrame) -> DataFrame:
         "is_copy": F.lag("session_id").over(in_order).eqNullSafe(F.col("session_id")),
         "is_shared": F.first("session_id").over(whole_row) != F.last("session_id").over(whole_row),
     }
-    ranged = keyed.where(~is_crowded).repartitionByRange("row_key").withColumns(marks).where(~F.col("is_copy"))
+    # Nested text is a third smaller in a shuffle as JSON than as rows, which pad and index every field.
+    details = keyed.drop("row_key", "session_id", "cart_contents").schema
+    packed = keyed.where(~is_crowded).withColumn("details", F.to_json(F.struct(*details.names))).drop(*details.names)
+    ranged = packed.repartitionByRange("row_key").withColumns(marks).where(~F.col("is_copy"))
+    ranged = ranged.withColumn("details", F.from_json("details", details)).select("*", "details.*").drop("details")
 
     shared = ranged.where("is_shared").drop(*marks).unionByName(keyed.where(is_crowded))
     merged = _written_cells(shared).groupBy(*CELL_KEY).agg(F.max_by("cell_value", "session_id").alias("cell_value"))

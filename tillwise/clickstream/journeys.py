@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.clickstream.sessions import SESSION_KEY, UNKNOWN, cart_items, in_time_order, referrer, unique_sessions
 from tillwise.functions.columns import is_filled, length_of, numbered_entries, or_else, sum_or_zero
 from tillwise.functions.money import amounts_as_doubles, exact
-from tillwise.operators.joins import salted_join
+from tillwise.operators.joins import likely_matches, salted_join
 from tillwise.operators.ranking import top
 from tillwise.sales.orders import find_orders, is_completed, read_completed_orders, read_linked_orders, read_orders
 from tillwise.sources.scratch import materialize, materialize_measured
@@ -24,8 +24,9 @@ _CART_PAGES = ["CART", "CHECKOUT", "CONFIRMATION"]
 
 def _sessions_of(orders: DataFrame, sessions: DataFrame, *columns: str) -> DataFrame:
     """Wide columns of the few sessions that have an order. Copies are dropped only among those."""
-    ordered = sessions.select(*SESSION_KEY, *columns).join(orders.select(*SESSION_KEY).distinct(), SESSION_KEY, "semi")
-    return ordered.dropDuplicates(SESSION_KEY)
+    wanted = orders.select(*SESSION_KEY).distinct()
+    likely = likely_matches(sessions.select(*SESSION_KEY, *columns), wanted, SESSION_KEY)
+    return likely.join(wanted, SESSION_KEY, "semi").dropDuplicates(SESSION_KEY)
 
 
 def _order_heads(orders: DataFrame) -> DataFrame:

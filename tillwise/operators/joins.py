@@ -10,6 +10,7 @@ from tillwise.session import shuffle_partitions
 
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
+_FILTER_WORDS = 1 << 19
 
 
 def salted_join(
@@ -27,6 +28,21 @@ def salted_join(
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is wanted and a few others, so that a join need not shuffle wide rows just to drop them.
+
+    The wanted keys, which must be of the same types, are broadcast as a Bloom filter of bounded size. Beyond some
+    millions of keys it lets more and more other rows through, but it never loses one.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_FILTER_WORDS))
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return rows.join(words, (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask), "left_semi")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -5,7 +5,9 @@ record per line and can be split, so it is the better form for large exports.
 """
 
 import logging
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,16 @@ class Delivery:
         if broken:
             raise BrokenDelivery(f"Nothing was loaded, because these files are broken: {', '.join(sorted(broken))}")
 
-    def write(self, table: str, rows: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> None:
-        """Add a table to the delivery as JSON array files. Fails rather than replace existing files."""
+    def write(
+        self, table: str, rows: DataFrame, records_per_file: int = RECORDS_PER_FILE, compression: str = "none"
+    ) -> None:
+        """Add a table to the delivery as JSON array files. Fails rather than replace existing files.
+
+        An array is parsed by one task anyway, so a ``compression`` such as ``gzip`` costs no parallelism.
+        """
         lines = _array_lines(rows, records_per_file)
         writer = lines.write.option("maxRecordsPerFile", records_per_file + 1)
-        writer.text(self._pattern(table).replace("*", "0"))
+        writer.text(self._pattern(table).replace("*", "0"), compression)
 
     def fingerprint(self) -> str:
         """A digest of file names, sizes and times, which changes whenever the delivery does."""
@@ -117,19 +124,22 @@ def usable_sessions(delivered: DataFrame) -> DataFrame:
 def _array_lines(rows: DataFrame, records_per_file: int) -> DataFrame:
     """Lines of text in which each run of ``records_per_file + 1`` is one JSON array.
 
-    A task cannot tell which of its rows is the last, so the first record of each array also emits the
-    closing bracket and a local sort moves that to the end. Nothing is shuffled or held as a list.
+    No expression can tell which of a task's rows is the last, so the lines stream through a counter that closes
+    the last array. Nothing is shuffled, sorted or held as a list.
     """
+
+    def closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = 0
+        for batch in batches:
+            passed += batch.num_rows
+            yield batch
+        if passed % (records_per_file + 1):
+            yield pa.record_batch([["]"]], schema=batch.schema)
+
     numbered = rows.select(
         F.to_json(F.struct("*")).alias("record"), F.monotonically_increasing_id().alias("row_id")
     )
     place = F.col("row_id") % _IDS_PER_PARTITION % records_per_file
     text = F.concat(F.when(place == 0, "[").otherwise(","), F.col("record"))
-    record = F.struct(place.alias("place"), text.alias("text"))
-    bracket = F.struct(F.lit(records_per_file).cast("long").alias("place"), F.lit("]").alias("text"))
-    lines = F.when(place == 0, F.array(record, bracket)).otherwise(F.array(record))
-    return (
-        numbered.select((F.col("row_id") - place).alias("array_id"), F.inline(lines))
-        .sortWithinPartitions("array_id", "place")
-        .select("text")
-    )
+    lines = F.when(place == records_per_file - 1, F.array(text, F.lit("]"))).otherwise(F.array(text))
+    return numbered.select(F.explode(lines).alias("text")).mapInArrow(closed, "text STRING")

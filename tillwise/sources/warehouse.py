@@ -33,6 +33,8 @@ DELETED = "_deleted"
 _CSV = {"header": "true", "escape": '"', "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _CSV_READ = {**_CSV, "multiLine": "true", "nullValue": "\uffff"}
+# The tables are mostly text, which takes far less room this way than with the default codec.
+_PARQUET = {"compression": "zstd"}
 
 
 def state_table(output: str, part: str) -> str:
@@ -75,7 +77,7 @@ class Warehouse:
         """Replace a Parquet table and return it as stored. Filters on ``sort_by`` can skip row groups."""
         if sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-        return self._replace(name, rows, "parquet", {}, partition_by)
+        return self._replace(name, rows, "parquet", _PARQUET, partition_by)
 
     def write_ranged(
         self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
@@ -86,7 +88,7 @@ class Warehouse:
         """
         order = [*partition_by, *keys]
         filters = {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys[1:]}
-        options = {**filters, "parquet.bloom.filter.adaptive.enabled": "true"}
+        options = {**_PARQUET, **filters, "parquet.bloom.filter.adaptive.enabled": "true"}
         ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return self._replace(name, ranged, "parquet", options, partition_by)
 
